@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
+BROADCAST_ROW_LIMIT = 500_000
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
@@ -79,10 +79,13 @@ def salted_join(
     return big_salted.join(dim_salted, on=[key, "_salt"], how=how).drop("_salt")
 
 
-def null_safe_on(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    """Join condition equating `columns` of two frames, NULL equal to NULL."""
+def null_safe_join(left: DataFrame, right: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:
+    """Join on `columns` with NULL equal to NULL; the right side's copies are dropped."""
+    renamed = right.select(
+        *[F.col(c).alias(f"_r_{c}") for c in columns], *[c for c in right.columns if c not in columns]
+    )
     cond = None
     for c in columns:
-        term = left[c].eqNullSafe(right[c])
+        term = F.col(c).eqNullSafe(F.col(f"_r_{c}"))
         cond = term if cond is None else cond & term
-    return cond
+    return left.join(renamed, cond, how).drop(*[f"_r_{c}" for c in columns])

@@ -136,13 +136,19 @@ def rfm_labels(
     ).orderBy(F.col("monetary").desc_nulls_last(), "customer_id")
 
 
-def rfm_base_cleaned(star: Star, as_of=None, with_attributes: bool = False) -> DataFrame:
-    """Recency, Frequency and Monetary per customer over the cleaned sales rows.
+def rfm_base_cleaned(
+    star: Star, as_of=None, with_attributes: bool = False, before=None
+) -> DataFrame:
+    """Recency, Frequency and Monetary per customer over the cleaned sales rows
+    (only rows dated before `before`, when given).
 
     Aggregates before joining: the customer filter of the cleaning (name, city
     and state present) is applied to one row per customer, not to every line.
     """
-    agg = per_customer(clean_lines_by_customer(star))
+    lines = clean_lines_by_customer(star)
+    if before is not None:
+        lines = lines.where(F.col("order_date") < F.lit(str(before)).cast("date"))
+    agg = per_customer(lines)
     cols = ["customer_id", "customer_name", "city", "state"] if with_attributes else ["customer_id"]
     customers = complete_customers(star).select(*cols)
     joined = agg.join(customers, "customer_id", "inner")
@@ -176,7 +182,8 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
     return _with_score_code(scored)
 
 
-def _scored(star: Star, as_of, bins: int = 5) -> DataFrame:
+def scored_customers(star: Star, as_of=None, bins: int = 5) -> DataFrame:
+    """Materialized per-customer scores with name, city and state (memoised per as-of date)."""
     key = ("scored", str(as_of), bins)
     if key not in star.memo:
         base = materialize(rfm_base_cleaned(star, as_of, with_attributes=True))
@@ -187,7 +194,7 @@ def _scored(star: Star, as_of, bins: int = 5) -> DataFrame:
 def rfm_scores(star: Star, as_of=None, bins: int = 5) -> DataFrame:
     """Quintile R, F and M scores per customer, falling back to equal-width bins
     wherever quantile edges collide, with the score code and total."""
-    return _scored(star, as_of, bins).select(*SCORE_COLUMNS)
+    return scored_customers(star, as_of, bins).select(*SCORE_COLUMNS)
 
 
 def profile_columns(scored: DataFrame, months: int = 12) -> DataFrame:
@@ -208,7 +215,7 @@ def profile_columns(scored: DataFrame, months: int = 12) -> DataFrame:
 def customer_profiles(star: Star, as_of=None, months: int = 12) -> DataFrame:
     """The 16-column customer profile: RFM values and scores, six-way segment, basic and
     projected lifetime value, and the customer's name, city and state."""
-    return profile_columns(_scored(star, as_of), months)
+    return profile_columns(scored_customers(star, as_of), months)
 
 
 def equal_width_scores(star: Star, as_of=None, bins: int = 5) -> DataFrame:
