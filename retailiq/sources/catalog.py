@@ -16,11 +16,25 @@ def save_star(star: Star, database: str = "retail_star") -> DataFrame:
     """
     spark = star.spark
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    location = database_location(spark, database)
     for name in SCHEMAS:
-        star.table(name).write.mode("overwrite").format("parquet").saveAsTable(f"`{database}`.`{name}`")
+        # An explicit location lets a re-run replace the table even when the catalog
+        # was recreated but the files of an earlier run are still there.
+        (
+            star.table(name)
+            .write.mode("overwrite")
+            .format("parquet")
+            .option("path", f"{location.rstrip('/')}/{name}")
+            .saveAsTable(f"`{database}`.`{name}`")
+        )
     return written_counts(spark, database)
 
 
+def database_location(spark: SparkSession, database: str) -> str:
+    rows = spark.sql(f"DESCRIBE DATABASE `{database}`").collect()
+    return next(r["info_value"] for r in rows if r["info_name"] == "Location")
+
+
 def written_counts(spark: SparkSession, database: str) -> DataFrame:
     parts = [
         spark.table(f"`{database}`.`{name}`").agg(
