@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailiq.operators.joins import bounded_broadcast
-from retailiq.operators.ranking import row_positions, value_ranks
+from retailiq.operators.ranking import materialize, row_positions, value_ranks
 
 
 @dataclass
@@ -86,15 +86,18 @@ def quantile_bin(rank: Column, n_rows: int, bins: int = 5) -> Column:
     return F.greatest(F.lit(1), _int_div(num, F.lit(n_rows - 1).cast("long"))).cast("int")
 
 
-def plan_value_bins(ranks: DataFrame, value: str, bins: int = 5) -> BinPlan:
-    """Decide the method for `value` from its per-value rank table (see value_ranks)."""
-    stats = ranks.agg(
-        F.sum("rows").alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")
-    ).collect()[0]
-    n_rows = int(stats["n"] or 0)
+def plan_value_bins(
+    ranks: DataFrame, value: str, bins: int = 5, n_rows: int | None = None, lo=None, hi=None
+) -> BinPlan:
+    """Decide the method for `value` from its per-value rank table (see value_ranks).
+    N, min and max are read from the table unless given."""
+    if n_rows is None:
+        stats = ranks.agg(
+            F.sum("rows").alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")
+        ).collect()[0]
+        n_rows, lo, hi = int(stats["n"] or 0), stats["lo"], stats["hi"]
     if n_rows == 0:
         return BinPlan(0, None, None, "middle")
-    lo, hi = stats["lo"], stats["hi"]
     if n_rows == 1 or lo == hi:
         return BinPlan(n_rows, lo, hi, "middle")
     pairs = edge_positions(n_rows, bins)
@@ -113,11 +116,20 @@ def plan_value_bins(ranks: DataFrame, value: str, bins: int = 5) -> BinPlan:
     return BinPlan(n_rows, lo, hi, "width" if collide else "quantile")
 
 
-def add_value_bin(df: DataFrame, value: str, out: str, bins: int = 5) -> DataFrame:
-    """Add the bin of `value` (non-NULL) as column `out`."""
+def add_value_bin(
+    df: DataFrame,
+    value: str,
+    out: str,
+    bins: int = 5,
+    stats: tuple | None = None,
+    bounds: list[float] | None = None,
+) -> DataFrame:
+    """Add the bin of `value` (non-NULL) as column `out`. `stats` = (N, min, max) and the
+    bucket `bounds` may come from one aggregate shared with other columns."""
     dtype = df.schema[value].dataType
-    ranks = value_ranks(df, value, descending=False).persist()
-    plan = plan_value_bins(ranks, value, bins)
+    ranks = materialize(value_ranks(df, value, descending=False, bounds=bounds))
+    n_rows, lo, hi = stats if stats is not None else (None, None, None)
+    plan = plan_value_bins(ranks, value, bins, n_rows, lo, hi)
     if plan.method == "middle":
         result = df.withColumn(out, F.lit((bins + 1) // 2))
     elif plan.method == "width":
@@ -133,12 +145,21 @@ def add_value_bin(df: DataFrame, value: str, out: str, bins: int = 5) -> DataFra
     return result
 
 
-def add_position_bin(df: DataFrame, major: str, minor: str, out: str, bins: int = 5) -> DataFrame:
+def add_position_bin(
+    df: DataFrame,
+    major: str,
+    minor: str,
+    out: str,
+    bins: int = 5,
+    n_rows: int | None = None,
+    bounds: list[float] | None = None,
+) -> DataFrame:
     """Add the bin of each row's position 1..N in (`major`, `minor`) order as column `out`."""
-    n_rows = df.count()
+    if n_rows is None:
+        n_rows = df.count()
     if n_rows <= 1:
         return df.withColumn(out, F.lit((bins + 1) // 2))
-    positioned = row_positions(df, major, minor, "_position")
+    positioned = row_positions(df, major, minor, "_position", bounds=bounds)
     # Positions are 1..N, all distinct: v[p] = p + 1.
     collide = any(a == b for a, b in edge_positions(n_rows, bins))
     if collide:

@@ -11,35 +11,61 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailiq.operators.joins import bounded_broadcast, shuffle_partitions
+from retailiq.operators.joins import BROADCAST_ROW_LIMIT, shuffle_partitions
 
 TWO_64 = 18446744073709551616.0
 TWO_63 = 9223372036854775808.0
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut the lineage of a result that is read several times.
+def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
+    """Keep a result that is read several times.
 
-    Uses a reliable checkpoint when the session names a checkpoint folder
-    (shared storage on a cluster), otherwise a recomputable persist.
+    By default the rows are persisted (memory, spilling to disk); a lost block is
+    recomputed from a deterministic lineage. With `reliable`, and a checkpoint
+    folder named on the session (shared storage on a cluster), the rows are
+    written there and the lineage is cut: use it when the rows carry values that
+    must not change on recomputation, such as partition numbers.
     """
     sc = df.sparkSession.sparkContext
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist()
+    if reliable and sc.getCheckpointDir():
+        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def default_buckets(df: DataFrame) -> int:
+    return max(1, shuffle_partitions(df))
+
+
+def quantile_probs(buckets: int) -> list[float]:
+    return [i / buckets for i in range(1, buckets)]
+
+
+def bounds_aggregate(key: Column, buckets: int) -> Column:
+    """An aggregate giving approximate quantiles of a DOUBLE key, for `clean_bounds`."""
+    if buckets <= 1:
+        return F.array().cast("array<double>")
+    return F.percentile_approx(key.cast("double"), quantile_probs(buckets), 4 * buckets)
+
+
+def clean_bounds(raw) -> list[float]:
+    """Strictly increasing finite boundaries from raw quantile values."""
+    return sorted({float(b) for b in (raw or []) if b is not None and not math.isnan(b) and not math.isinf(b)})
 
 
 def bucket_bounds(df: DataFrame, key: Column, buckets: int | None = None) -> list[float]:
     """Up to `buckets - 1` increasing boundaries at approximate quantiles of `key`."""
-    buckets = buckets or max(1, shuffle_partitions(df))
+    buckets = buckets or default_buckets(df)
     if buckets <= 1:
         return []
-    probs = [i / buckets for i in range(1, buckets)]
-    raw = df.select(key.cast("double").alias("_k")).approxQuantile("_k", probs, 1.0 / (4 * buckets))
-    return sorted({b for b in raw if b is not None and not math.isnan(b) and not math.isinf(b)})
+    raw = df.select(key.cast("double").alias("_k")).approxQuantile("_k", quantile_probs(buckets), 1.0 / (4 * buckets))
+    return clean_bounds(raw)
 
 
 def bucket_of(key: Column, bounds: list[float]) -> Column:
@@ -60,14 +86,17 @@ def ordered_prefix(
     bucket_key: Column,
     weights: dict[str, Column],
     buckets: int | None = None,
+    bounds: list[float] | None = None,
 ) -> DataFrame:
     """Add, for each weight, the sum of that weight over all rows strictly before the row.
 
     `order` gives the exact row order and must be unique (no two rows equal in
     it). `bucket_key` is a DOUBLE that never decreases along `order` (use
-    +/-infinity for NULLs placed last/first).
+    +/-infinity for NULLs placed last/first). `bounds` may be given when they
+    were computed together with other statistics.
     """
-    bounds = bucket_bounds(df, bucket_key, buckets)
+    if bounds is None:
+        bounds = bucket_bounds(df, bucket_key, buckets)
     with_b = df.withColumn("_bucket", bucket_of(bucket_key, bounds))
     within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     local = with_b
@@ -102,22 +131,45 @@ def ascending_key(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(float("-inf")))
 
 
-def value_ranks(df: DataFrame, value: str, descending: bool = True) -> DataFrame:
+# A table of at most this many rows is ordered in one task; larger ones are bucketed.
+SINGLE_TASK_ROWS = 100_000
+
+
+def _ordering(value: str, descending: bool):
+    v = F.col(value)
+    if descending:
+        return [v.desc_nulls_last()], descending_key(v)
+    return [v.asc_nulls_first()], ascending_key(v)
+
+
+def value_histogram(df: DataFrame, value: str, descending: bool = True):
+    """Rows per distinct `value` (a partial aggregate, so a value shared by a huge number
+    of rows costs one row), persisted, with its size and bucket bounds from one job."""
+    _, key = _ordering(value, descending)
+    hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")))
+    buckets = default_buckets(df)
+    stats = hist.agg(F.count(F.lit(1)).alias("n"), bounds_aggregate(key, buckets).alias("b")).collect()[0]
+    n = int(stats["n"])
+    bounds = [] if n <= SINGLE_TASK_ROWS else clean_bounds(stats["b"])
+    return hist, n, bounds
+
+
+def value_ranks(
+    df: DataFrame, value: str, descending: bool = True, bounds: list[float] | None = None
+) -> DataFrame:
     """One row per distinct `value` (NULL included) with `rows_before` (rows holding a
     strictly better value), `distinct_before` (distinct better values) and `rows`.
 
     "Better" means larger when `descending`, smaller otherwise; NULL counts as
-    below every value. The histogram is built with a partial aggregate, so a
-    value shared by a huge number of rows costs one row here.
+    below every value.
     """
-    v = F.col(value)
-    hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
-    if descending:
-        order, key = [v.desc_nulls_last()], descending_key(v)
+    order, key = _ordering(value, descending)
+    if bounds is None:
+        hist, _, bounds = value_histogram(df, value, descending)
     else:
-        order, key = [v.asc_nulls_first()], ascending_key(v)
+        hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
     return ordered_prefix(
-        hist, order, key, {"rows_before": F.col("rows"), "distinct_before": F.lit(1)}
+        hist, order, key, {"rows_before": F.col("rows"), "distinct_before": F.lit(1)}, bounds=bounds
     )
 
 
@@ -130,14 +182,20 @@ def attach_ranks(
 ) -> DataFrame:
     """Add competition rank (`rank`) and/or dense rank (`dense_rank`) of `value` over the
     whole frame. The per-value ranks join back on the value (NULL-safe); the table of
-    values is broadcast when its size check passes."""
-    ranks = value_ranks(df, value, descending)
+    values is broadcast when it is small enough, else shuffle-joined."""
+    order, key = _ordering(value, descending)
+    hist, n, bounds = value_histogram(df, value, descending)
+    ranks = ordered_prefix(
+        hist, order, key, {"rows_before": F.col("rows"), "distinct_before": F.lit(1)}, bounds=bounds
+    )
     cols = [F.col(value).alias("_rank_value")]
     if rank:
         cols.append((F.col("rows_before") + 1).alias(rank))
     if dense_rank:
         cols.append((F.col("distinct_before") + 1).alias(dense_rank))
-    ranks = bounded_broadcast(ranks.select(*cols))
+    ranks = ranks.select(*cols)
+    if n <= BROADCAST_ROW_LIMIT:
+        ranks = F.broadcast(ranks)
     out = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "inner")
     return out.drop("_rank_value")
 
@@ -147,10 +205,12 @@ def composite_key(major: Column, minor: Column) -> Column:
     return major.cast("double") * F.lit(TWO_64) + (minor.cast("double") + F.lit(TWO_63))
 
 
-def row_positions(df: DataFrame, major: str, minor: str, out: str = "position") -> DataFrame:
+def row_positions(
+    df: DataFrame, major: str, minor: str, out: str = "position", bounds: list[float] | None = None
+) -> DataFrame:
     """1-based position of each row ordered by (`major`, `minor`) ascending, which must be
     unique: an exact, distributed ROW_NUMBER."""
     order = [F.col(major).asc_nulls_first(), F.col(minor).asc_nulls_first()]
     key = composite_key(F.col(major), F.col(minor))
-    with_before = ordered_prefix(df, order, key, {"_pos_before": F.lit(1)})
+    with_before = ordered_prefix(df, order, key, {"_pos_before": F.lit(1)}, bounds=bounds)
     return with_before.withColumn(out, F.col("_pos_before") + 1).drop("_pos_before")

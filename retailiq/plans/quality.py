@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retailiq.functions.columns import MICROS_PER_DAY, utc_date, utc_midnight_micros
 from retailiq.operators.joins import null_safe_join, salted_join
+from retailiq.operators.ranking import materialize
 from retailiq.plans.sales import dimension, hot_customers
 from retailiq.sources.star import LINE_COLUMNS, PRIMARY_KEYS, SALES_SCHEMA, Star
 
@@ -173,7 +174,7 @@ def write_quarantine(checked: DataFrame, fact_path: str, quarantine_path: str) -
 def sales_quarantine_load(star: Star, output_dir: str) -> DataFrame:
     """Validate, write both tables under `output_dir`, and return all rows with reasons
     as read back from the two written tables."""
-    checked = sales_quarantine(star)
+    checked = materialize(sales_quarantine(star))
     fact_path = os.path.join(output_dir, "fact_sales")
     quarantine_path = os.path.join(output_dir, "sales_quarantine")
     write_quarantine(checked, fact_path, quarantine_path)

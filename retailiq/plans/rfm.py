@@ -29,7 +29,15 @@ from retailiq.operators.binning import (
     equal_width_bins as add_equal_width_bin,
     width_bin,
 )
-from retailiq.operators.ranking import composite_key, materialize
+from retailiq.operators.ranking import (
+    SINGLE_TASK_ROWS,
+    ascending_key,
+    bounds_aggregate,
+    clean_bounds,
+    composite_key,
+    default_buckets,
+    materialize,
+)
 from retailiq.plans.sales import clean_lines_by_customer, complete_customers
 from retailiq.sources.star import Star, sales_lines
 
@@ -173,12 +181,34 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
     """Add R, F, M, RFM_Score and RFM_Total to a materialized per-customer table.
 
     R bins Recency with labels reversed, M bins Monetary, and F bins each
-    customer's position in (Frequency, customer_id) order.
+    customer's position in (Frequency, customer_id) order. One aggregate gives
+    N, the ranges and the bucket boundaries of all three columns.
     """
-    scored = add_value_bin(base, "Recency", "_r_bin", bins)
+    buckets = default_buckets(base)
+    fkey = composite_key(F.col("Frequency"), F.col("customer_id"))
+    stats = base.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("Recency").alias("r_lo"),
+        F.max("Recency").alias("r_hi"),
+        F.min("Monetary").alias("m_lo"),
+        F.max("Monetary").alias("m_hi"),
+        bounds_aggregate(ascending_key(F.col("Recency")), buckets).alias("r_b"),
+        bounds_aggregate(ascending_key(F.col("Monetary")), buckets).alias("m_b"),
+        bounds_aggregate(fkey, buckets).alias("f_b"),
+    ).collect()[0]
+    n = int(stats["n"])
+
+    def bounds(name):
+        return [] if n <= SINGLE_TASK_ROWS else clean_bounds(stats[name])
+
+    scored = add_value_bin(
+        base, "Recency", "_r_bin", bins, (n, stats["r_lo"], stats["r_hi"]), bounds("r_b")
+    )
     scored = scored.withColumn("R", (F.lit(bins + 1) - F.col("_r_bin")).cast("int")).drop("_r_bin")
-    scored = add_value_bin(scored, "Monetary", "M", bins)
-    scored = add_position_bin(scored, "Frequency", "customer_id", "F", bins)
+    scored = add_value_bin(
+        scored, "Monetary", "M", bins, (n, stats["m_lo"], stats["m_hi"]), bounds("m_b")
+    )
+    scored = add_position_bin(scored, "Frequency", "customer_id", "F", bins, n, bounds("f_b"))
     return _with_score_code(scored)
 
 
