@@ -15,10 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailiq.operators.joins import BROADCAST_ROW_LIMIT, shuffle_partitions
+from retailiq.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, shuffle_partitions
 
-TWO_64 = 18446744073709551616.0
-TWO_63 = 9223372036854775808.0
 
 
 def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
@@ -200,17 +198,37 @@ def attach_ranks(
     return out.drop("_rank_value")
 
 
-def composite_key(major: Column, minor: Column) -> Column:
-    """DOUBLE bucket key that never decreases along (major, minor) for BIGINT columns."""
-    return major.cast("double") * F.lit(TWO_64) + (minor.cast("double") + F.lit(TWO_63))
-
-
 def row_positions(
     df: DataFrame, major: str, minor: str, out: str = "position", bounds: list[float] | None = None
 ) -> DataFrame:
-    """1-based position of each row ordered by (`major`, `minor`) ascending, which must be
-    unique: an exact, distributed ROW_NUMBER."""
-    order = [F.col(major).asc_nulls_first(), F.col(minor).asc_nulls_first()]
-    key = composite_key(F.col(major), F.col(minor))
-    with_before = ordered_prefix(df, order, key, {"_pos_before": F.lit(1)}, bounds=bounds)
-    return with_before.withColumn(out, F.col("_pos_before") + 1).drop("_pos_before")
+    """1-based position of each row ordered by (`major`, `minor`) ascending: an exact,
+    distributed ROW_NUMBER. Both columns are numeric, non-NULL, and unique together.
+
+    position = rows with a smaller `major` + rank of `minor` within its `major`.
+    Rows are cut into slices by (major, bucket of minor), with bucket boundaries
+    at approximate quantiles of `minor` (`bounds`), so a `major` value shared by
+    most rows is still spread over many tasks. Per-slice counts, prefix-summed in
+    tiny tables, give every slice its offset.
+    """
+    if bounds is None:
+        bounds = bucket_bounds(df, F.col(minor))
+    sliced = df.withColumn("_slice", bucket_of(F.col(minor), bounds))
+    within = Window.partitionBy(major, "_slice").orderBy(F.col(minor))
+    local = sliced.withColumn("_local", F.row_number().over(within))
+    counts = sliced.groupBy(major, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    # Rows of smaller slices of the same major value: a window over at most
+    # len(bounds) + 1 rows per major value.
+    in_major = Window.partitionBy(major).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("_slice_before", F.coalesce(F.sum("_n").over(in_major), F.lit(0)))
+    per_major = counts.groupBy(major).agg(F.sum("_n").alias("_major_rows"))
+    majors = ordered_prefix(
+        per_major, [F.col(major).asc()], F.col(major).cast("double"), {"_major_before": F.col("_major_rows")}
+    ).select(major, "_major_before")
+    offsets = counts.join(majors, major).select(
+        major, "_slice", (F.col("_major_before") + F.col("_slice_before")).alias("_offset")
+    )
+    offsets = bounded_broadcast(offsets)
+    positioned = local.join(offsets, [major, "_slice"])
+    return positioned.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
+        "_slice", "_local", "_offset"
+    )

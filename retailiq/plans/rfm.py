@@ -10,6 +10,8 @@ reads it several times.
 from __future__ import annotations
 
 import datetime as dt
+import math
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,9 +36,9 @@ from retailiq.operators.ranking import (
     ascending_key,
     bounds_aggregate,
     clean_bounds,
-    composite_key,
     default_buckets,
     materialize,
+    value_ranks,
 )
 from retailiq.plans.sales import clean_lines_by_customer, complete_customers
 from retailiq.sources.star import Star, sales_lines
@@ -185,7 +187,6 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
     N, the ranges and the bucket boundaries of all three columns.
     """
     buckets = default_buckets(base)
-    fkey = composite_key(F.col("Frequency"), F.col("customer_id"))
     stats = base.agg(
         F.count(F.lit(1)).alias("n"),
         F.min("Recency").alias("r_lo"),
@@ -194,7 +195,7 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
         F.max("Monetary").alias("m_hi"),
         bounds_aggregate(ascending_key(F.col("Recency")), buckets).alias("r_b"),
         bounds_aggregate(ascending_key(F.col("Monetary")), buckets).alias("m_b"),
-        bounds_aggregate(fkey, buckets).alias("f_b"),
+        bounds_aggregate(F.col("customer_id"), buckets).alias("f_b"),
     ).collect()[0]
     n = int(stats["n"])
 
@@ -265,23 +266,64 @@ def _approx_bin(df: DataFrame, value: Column, dtype, edges: list, lo, hi, bins:
     return edge_bin(value, edges)
 
 
+def _approx_position_bin(base: DataFrame, n: int, bins: int, accuracy: int) -> Column:
+    """F from approximate edges in (Frequency, customer_id) order.
+
+    Edge k sits at position P_k = 1 + (N-1)k/bins; a customer is above it when
+    its position exceeds P_k. The Frequency value at each edge, and the rows
+    before and within that value, come from the (small) Frequency histogram;
+    only the customer_id at which the edge falls inside its Frequency group is
+    estimated, by an approximate percentile over that group.
+    """
+    ranks = value_ranks(base, "Frequency", descending=False)
+    edges = [1 + Fraction(n - 1) * k / bins for k in range(1, bins)]
+    cond = None
+    for p in edges:
+        term = (F.col("rows_before") < F.lit(float(p))) & (F.col("rows_before") + F.col("rows") >= F.lit(float(p)))
+        cond = term if cond is None else cond | term
+    found = ranks.where(cond).select("Frequency", "rows_before", "rows").collect()
+    parts = []
+    for p in edges:
+        row = next(r for r in found if r["rows_before"] < p <= r["rows_before"] + r["rows"])
+        # Rows of the edge's Frequency group at or below the edge position.
+        inside = math.floor(p - row["rows_before"])
+        parts.append((row["Frequency"], inside, row["rows"]))
+    probes = [
+        F.percentile_approx(
+            F.when(F.col("Frequency") == F.lit(f), F.col("customer_id")), [inside / rows], accuracy
+        )[0].alias(f"_e{i}")
+        for i, (f, inside, rows) in enumerate(parts)
+        if inside >= 1
+    ]
+    ids = base.agg(*probes).collect()[0] if probes else {}
+    expr = F.lit(1)
+    for i, (f, inside, _rows) in enumerate(parts):
+        above = F.col("Frequency") > F.lit(f)
+        if inside >= 1:
+            above = above | ((F.col("Frequency") == F.lit(f)) & (F.col("customer_id") > F.lit(ids[f"_e{i}"])))
+        else:
+            above = above | (F.col("Frequency") == F.lit(f))
+        expr = expr + F.when(above, 1).otherwise(0)
+    return expr
+
+
 def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 10000) -> DataFrame:
-    """RFM scores whose quintile edges are approximate order statistics: one aggregate
-    pass and no rank join, at the price of rare off-by-one scores near an edge."""
+    """RFM scores whose quintile edges are approximate order statistics: aggregate passes
+    and no rank join or sort of customers, at the price of rare off-by-one scores near
+    an edge."""
     base = materialize(rfm_base_cleaned(star, as_of))
-    fkey = composite_key(F.col("Frequency"), F.col("customer_id"))
     probs = [k / bins for k in range(bins + 1)]
     stats = base.agg(
         F.percentile_approx("Recency", probs, accuracy).alias("r"),
         F.percentile_approx("Monetary", probs, accuracy).alias("m"),
-        F.percentile_approx(fkey, probs, accuracy).alias("f"),
         F.min("Recency").alias("r_lo"),
         F.max("Recency").alias("r_hi"),
         F.min("Monetary").alias("m_lo"),
         F.max("Monetary").alias("m_hi"),
         F.count(F.lit(1)).alias("n"),
     ).collect()[0]
-    if stats["n"] == 0:
+    n = int(stats["n"])
+    if n == 0:
         return base.select(*SCORE_COLUMNS[:4]).withColumns(
             {c: F.lit(None).cast("int") for c in ["R", "F", "M"]}
         ).transform(_with_score_code)
@@ -290,8 +332,7 @@ def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 100
                         stats["r_lo"], stats["r_hi"], bins)
     m_bin = _approx_bin(base, F.col("Monetary"), schema["Monetary"].dataType, list(stats["m"]),
                         stats["m_lo"], stats["m_hi"], bins)
-    n = stats["n"]
-    f_bin = F.lit((bins + 1) // 2) if n <= 1 else edge_bin(fkey, list(stats["f"]))
+    f_bin = F.lit((bins + 1) // 2) if n <= 1 else _approx_position_bin(base, n, bins, accuracy)
     scored = base.select(
         *SCORE_COLUMNS[:4],
         (F.lit(bins + 1) - r_bin).cast("int").alias("R"),
