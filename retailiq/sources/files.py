@@ -16,13 +16,22 @@ CSV_WRITE_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quoteAll": "false",
+    "quote": '"',
+    "escape": '"',
     "escapeQuotes": "true",
     "encoding": "UTF-8",
     "dateFormat": "yyyy-MM-dd",
 }
 
+# Read-side stand-in for a quoted empty field, so "" stays text while an empty
+# unquoted field reads as NULL.
+EMPTY_TEXT_MARK = "\u0000empty\u0000"
+
 CSV_READ_OPTIONS = {
     "header": "true",
+    "quote": '"',
+    "escape": '"',
+    "emptyValue": EMPTY_TEXT_MARK,
     "multiLine": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -41,7 +50,15 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV files written by `write_csv` with an explicit schema."""
-    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    df = spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
+    return df.select(
+        *[
+            F.when(F.col(f.name) == EMPTY_TEXT_MARK, F.lit("")).otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
+    )
 
 
 def export_profiles(profiles: DataFrame, path: str) -> DataFrame:
