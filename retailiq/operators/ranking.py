@@ -91,7 +91,8 @@ def ordered_prefix(
     `order` gives the exact row order and must be unique (no two rows equal in
     it). `bucket_key` is a DOUBLE that never decreases along `order` (use
     +/-infinity for NULLs placed last/first). `bounds` may be given when they
-    were computed together with other statistics.
+    were computed together with other statistics; with no bounds the frame is
+    ordered as one bucket, which callers use only for tables of checked size.
     """
     if bounds is None:
         bounds = bucket_bounds(df, bucket_key, buckets)
@@ -100,23 +101,28 @@ def ordered_prefix(
     local = with_b
     for name, w in weights.items():
         local = local.withColumn(f"_local_{name}", F.coalesce(F.sum(w).over(within), F.lit(0)))
-    totals = with_b.groupBy("_bucket").agg(
-        *[F.sum(w).alias(f"_tot_{name}") for name, w in weights.items()]
-    )
-    # At most `buckets + 1` rows: a single-task window over it is bounded.
-    before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_bucket",
-        *[
-            F.coalesce(F.sum(f"_tot_{name}").over(before), F.lit(0)).alias(f"_off_{name}")
-            for name in weights
-        ],
+    if not bounds:
+        out = local
+        for name in weights:
+            out = out.withColumn(name, F.col(f"_local_{name}").cast("long"))
+        return out.drop("_bucket", *[f"_local_{n}" for n in weights])
+    # One row per non-empty bucket (at most len(bounds) + 1): the offsets are
+    # prefix sums computed on the driver and applied as a literal map.
+    totals = (
+        with_b.groupBy("_bucket")
+        .agg(*[F.sum(w).alias(name) for name, w in weights.items()])
+        .orderBy("_bucket")
+        .collect()
     )
-    out = local.join(F.broadcast(offsets), "_bucket")
+    out = local
     for name in weights:
-        out = out.withColumn(name, (F.col(f"_off_{name}") + F.col(f"_local_{name}")).cast("long"))
-    drop = ["_bucket"] + [f"_local_{n}" for n in weights] + [f"_off_{n}" for n in weights]
-    return out.drop(*drop)
+        running, pairs = 0, []
+        for row in totals:
+            pairs += [F.lit(int(row["_bucket"])), F.lit(running).cast("long")]
+            running += int(row[name] or 0)
+        offset = F.try_element_at(F.create_map(*pairs), F.col("_bucket"))
+        out = out.withColumn(name, (offset + F.col(f"_local_{name}")).cast("long"))
+    return out.drop("_bucket", *[f"_local_{n}" for n in weights])
 
 
 def descending_key(value: Column) -> Column:
@@ -130,7 +136,7 @@ def ascending_key(value: Column) -> Column:
 
 
 # A table of at most this many rows is ordered in one task; larger ones are bucketed.
-SINGLE_TASK_ROWS = 100_000
+SINGLE_TASK_ROWS = 1_000
 
 
 def _ordering(value: str, descending: bool):

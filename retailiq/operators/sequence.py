@@ -5,8 +5,8 @@
 partitioned on (group, order...), which splits a big group across many
 buckets; each bucket is materialized once so its number is fixed. Neighbours
 are found inside each (bucket, group) slice with lag/lead, and the rows at the
-edge of a slice borrow from the adjacent bucket through a table of bucket
-edges, which has two rows per bucket.
+edge of a slice borrow from the adjacent bucket: the first and last row of
+every bucket (two rows per bucket) are collected and applied as literal maps.
 """
 
 from __future__ import annotations
@@ -47,37 +47,47 @@ def neighbours(
         *[F.lead(c).over(slice_w).alias(f"next_{c}") for c in carry],
     )
 
-    # First and last row of every bucket, and the neighbouring buckets' edges.
+    # First and last row of every non-empty bucket: at most two rows per bucket,
+    # collected and applied as literal maps from a bucket to its neighbours' edges.
     bucket_w = Window.partitionBy("_bucket").orderBy(*sort)
-    edges_src = bucketed.select(
-        "_bucket", group, *carry,
-        F.row_number().over(bucket_w).alias("_bi"),
-        F.count(F.lit(1)).over(Window.partitionBy("_bucket")).alias("_bn"),
+    edges = (
+        bucketed.select(
+            "_bucket", group, *carry,
+            F.row_number().over(bucket_w).alias("_bi"),
+            F.count(F.lit(1)).over(Window.partitionBy("_bucket")).alias("_bn"),
+        )
+        .where("_bi = 1 OR _bi = _bn")
+        .collect()
     )
-    first = edges_src.where("_bi = 1").select(
-        "_bucket", F.col(group).alias("_first_group"), *[F.col(c).alias(f"_first_{c}") for c in carry]
-    )
-    last = edges_src.where("_bi = _bn").select(
-        "_bucket", F.col(group).alias("_last_group"), *[F.col(c).alias(f"_last_{c}") for c in carry]
+    first = {r["_bucket"]: r for r in edges if r["_bi"] == 1}
+    last = {r["_bucket"]: r for r in edges if r["_bi"] == r["_bn"]}
+    order_ids = sorted(first)
+    dtypes = {f.name: f.dataType for f in bucketed.schema.fields}
+
+    def literal_map(pairs, dtype):
+        flat = []
+        for b, v in pairs:
+            flat += [F.lit(int(b)), F.lit(v).cast(dtype)]
+        return F.create_map(*flat) if flat else F.create_map().cast(f"map<int,{dtype.simpleString()}>")
+
+    prev_of = [(order_ids[i], last[order_ids[i - 1]]) for i in range(1, len(order_ids))]
+    next_of = [(order_ids[i], first[order_ids[i + 1]]) for i in range(len(order_ids) - 1)]
+    b = F.col("_bucket")
+    g = F.col(group)
+    prev_group = F.try_element_at(literal_map([(k, r[group]) for k, r in prev_of], dtypes[group]), b)
+    next_group = F.try_element_at(literal_map([(k, r[group]) for k, r in next_of], dtypes[group]), b)
+    from_prev = (F.col("_i") == 1) & prev_group.eqNullSafe(g) & F.array_contains(
+        F.array(*[F.lit(int(k)) for k, _ in prev_of] or [F.lit(-1)]), b
     )
-    edges = first.join(last, "_bucket")
-    # One row per non-empty bucket: a single-task window over it is bounded.
-    ew = Window.orderBy("_bucket")
-    edges = edges.select(
-        "_bucket",
-        F.lag("_last_group").over(ew).alias("_pg"),
-        *[F.lag(f"_last_{c}").over(ew).alias(f"_p_{c}") for c in carry],
-        F.lead("_first_group").over(ew).alias("_ng"),
-        *[F.lead(f"_first_{c}").over(ew).alias(f"_n_{c}") for c in carry],
+    to_next = (F.col("_i") == F.col("_n")) & next_group.eqNullSafe(g) & F.array_contains(
+        F.array(*[F.lit(int(k)) for k, _ in next_of] or [F.lit(-1)]), b
     )
-    joined = local.join(F.broadcast(edges), "_bucket")
-    g = F.col(group)
-    from_prev = (F.col("_i") == 1) & F.col("_pg").eqNullSafe(g)
-    to_next = (F.col("_i") == F.col("_n")) & F.col("_ng").eqNullSafe(g)
     fixes = {}
     for c in carry:
-        fixes[f"prev_{c}"] = F.when(from_prev, F.col(f"_p_{c}")).otherwise(F.col(f"prev_{c}"))
-        fixes[f"next_{c}"] = F.when(to_next, F.col(f"_n_{c}")).otherwise(F.col(f"next_{c}"))
+        prev_val = F.try_element_at(literal_map([(k, r[c]) for k, r in prev_of], dtypes[c]), b)
+        next_val = F.try_element_at(literal_map([(k, r[c]) for k, r in next_of], dtypes[c]), b)
+        fixes[f"prev_{c}"] = F.when(from_prev, prev_val).otherwise(F.col(f"prev_{c}"))
+        fixes[f"next_{c}"] = F.when(to_next, next_val).otherwise(F.col(f"next_{c}"))
+    joined = local
     out = joined.withColumns(fixes)
-    drop = ["_bucket", "_i", "_n", "_pg", "_ng"] + [f"_p_{c}" for c in carry] + [f"_n_{c}" for c in carry]
-    return out.drop(*drop)
+    return out.drop("_bucket", "_i", "_n")

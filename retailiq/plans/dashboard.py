@@ -98,25 +98,38 @@ def top_customers_by_clv(star: Star, as_of=None, k: int = 7) -> DataFrame:
 
 def kpi_summary(star: Star, as_of=None) -> DataFrame:
     """Customers, orders, revenue, average order value and the top customer by spend and
-    by projected lifetime value (lowest id wins a tie)."""
-    profiles = customer_profiles(star, as_of)
-    people = profiles.agg(
-        F.count(F.lit(1)).alias("total_customers"),
-        F.max_by("customer_name", F.struct(F.col("Monetary"), -F.col("customer_id"))).alias(
-            "top_customer_by_spend"
-        ),
-        F.max_by("customer_name", F.struct(F.col("CLV_Projected"), -F.col("customer_id"))).alias(
-            "top_customer_by_clv"
-        ),
-    )
-    orders = clean_sales(star).groupBy("order_id").agg(F.sum("total_amount").alias("_rev"))
-    money = orders.agg(
-        F.count(F.lit(1)).alias("total_orders"),
+    by projected lifetime value (lowest id wins a tie).
+
+    Profiles and cleaned orders are stacked into one frame and reduced by a single
+    aggregate, so the headline row needs no join.
+    """
+    profiles = customer_profiles(star, as_of).select(
+        F.lit(True).alias("_profile"),
+        "customer_id",
+        "customer_name",
+        "Monetary",
+        "CLV_Projected",
+        F.lit(None).cast("decimal(20,2)").alias("_rev"),
+    )
+    orders = clean_sales(star).groupBy("order_id").agg(F.sum("total_amount").alias("_rev")).select(
+        F.lit(False).alias("_profile"),
+        F.lit(None).cast("long").alias("customer_id"),
+        F.lit(None).cast("string").alias("customer_name"),
+        F.lit(None).cast("decimal(20,2)").alias("Monetary"),
+        F.lit(None).cast("decimal(38,2)").alias("CLV_Projected"),
+        F.col("_rev").cast("decimal(20,2)").alias("_rev"),
+    )
+    both = profiles.unionByName(orders)
+    by_spend = F.when(F.col("_profile"), F.struct(F.col("Monetary"), -F.col("customer_id")))
+    by_clv = F.when(F.col("_profile"), F.struct(F.col("CLV_Projected"), -F.col("customer_id")))
+    row = both.agg(
+        F.count_if(F.col("_profile")).alias("total_customers"),
+        F.count_if(~F.col("_profile")).alias("total_orders"),
         F.sum("_rev").cast("decimal(20,2)").alias("total_revenue"),
+        F.max_by("customer_name", by_spend).alias("top_customer_by_spend"),
+        F.max_by("customer_name", by_clv).alias("top_customer_by_clv"),
     )
-    # Both sides are single-row aggregates.
-    joined = people.join(money, how="inner")
-    return joined.select(
+    return row.select(
         "total_customers",
         "total_orders",
         "total_revenue",
