@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailiq.operators.joins import bounded_broadcast
+from retailiq.operators.joins import bounded_broadcast, fits_estimate
 from retailiq.operators.ranking import materialize, row_positions, value_ranks
 
 
@@ -123,9 +123,11 @@ def add_value_bin(
     bins: int = 5,
     stats: tuple | None = None,
     bounds: list[float] | None = None,
+    distinct_estimate: float | None = None,
 ) -> DataFrame:
-    """Add the bin of `value` (non-NULL) as column `out`. `stats` = (N, min, max) and the
-    bucket `bounds` may come from one aggregate shared with other columns."""
+    """Add the bin of `value` (non-NULL) as column `out`. `stats` = (N, min, max), the
+    bucket `bounds` and an estimate of the number of distinct values may come from one
+    aggregate shared with other columns."""
     dtype = df.schema[value].dataType
     ranks = materialize(value_ranks(df, value, descending=False, bounds=bounds))
     n_rows, lo, hi = stats if stats is not None else (None, None, None)
@@ -135,12 +137,14 @@ def add_value_bin(
     elif plan.method == "width":
         result = df.withColumn(out, width_bin(F.col(value), dtype, plan.minimum, plan.maximum, bins))
     else:
-        lookup = bounded_broadcast(
-            ranks.select(
-                F.col(value).alias("_bin_value"),
-                quantile_bin(F.col("rows_before") + 1, plan.n_rows, bins).alias(out),
-            )
+        lookup = ranks.select(
+            F.col(value).alias("_bin_value"),
+            quantile_bin(F.col("rows_before") + 1, plan.n_rows, bins).alias(out),
         )
+        if distinct_estimate is not None and fits_estimate(distinct_estimate):
+            lookup = F.broadcast(lookup)
+        elif distinct_estimate is None:
+            lookup = bounded_broadcast(lookup)
         result = df.join(lookup, df[value] == lookup["_bin_value"], "inner").drop("_bin_value")
     return result
 
@@ -153,13 +157,16 @@ def add_position_bin(
     bins: int = 5,
     n_rows: int | None = None,
     bounds: list[float] | None = None,
+    major_distinct_estimate: float | None = None,
 ) -> DataFrame:
     """Add the bin of each row's position 1..N in (`major`, `minor`) order as column `out`."""
     if n_rows is None:
         n_rows = df.count()
     if n_rows <= 1:
         return df.withColumn(out, F.lit((bins + 1) // 2))
-    positioned = row_positions(df, major, minor, "_position", bounds=bounds)
+    positioned = row_positions(
+        df, major, minor, "_position", bounds=bounds, major_distinct_estimate=major_distinct_estimate
+    )
     # Positions are 1..N, all distinct: v[p] = p + 1.
     collide = any(a == b for a, b in edge_positions(n_rows, bins))
     if collide:

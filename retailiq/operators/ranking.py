@@ -15,7 +15,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from retailiq.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, shuffle_partitions
+from retailiq.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_estimate, shuffle_partitions
 
 
 
@@ -205,7 +205,12 @@ def attach_ranks(
 
 
 def row_positions(
-    df: DataFrame, major: str, minor: str, out: str = "position", bounds: list[float] | None = None
+    df: DataFrame,
+    major: str,
+    minor: str,
+    out: str = "position",
+    bounds: list[float] | None = None,
+    major_distinct_estimate: float | None = None,
 ) -> DataFrame:
     """1-based position of each row ordered by (`major`, `minor`) ascending: an exact,
     distributed ROW_NUMBER. Both columns are numeric, non-NULL, and unique together.
@@ -214,7 +219,8 @@ def row_positions(
     Rows are cut into slices by (major, bucket of minor), with bucket boundaries
     at approximate quantiles of `minor` (`bounds`), so a `major` value shared by
     most rows is still spread over many tasks. Per-slice counts, prefix-summed in
-    tiny tables, give every slice its offset.
+    tiny tables, give every slice its offset. `major_distinct_estimate` (from an
+    aggregate the caller already ran) sizes those tables without another job.
     """
     if bounds is None:
         bounds = bucket_bounds(df, F.col(minor))
@@ -227,13 +233,22 @@ def row_positions(
     in_major = Window.partitionBy(major).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_slice_before", F.coalesce(F.sum("_n").over(in_major), F.lit(0)))
     per_major = counts.groupBy(major).agg(F.sum("_n").alias("_major_rows"))
+    few_majors = major_distinct_estimate is not None and major_distinct_estimate * 1.25 <= SINGLE_TASK_ROWS
     majors = ordered_prefix(
-        per_major, [F.col(major).asc()], F.col(major).cast("double"), {"_major_before": F.col("_major_rows")}
+        per_major,
+        [F.col(major).asc()],
+        F.col(major).cast("double"),
+        {"_major_before": F.col("_major_rows")},
+        bounds=[] if few_majors else None,
     ).select(major, "_major_before")
     offsets = counts.join(majors, major).select(
         major, "_slice", (F.col("_major_before") + F.col("_slice_before")).alias("_offset")
     )
-    offsets = bounded_broadcast(offsets)
+    if major_distinct_estimate is not None:
+        if fits_estimate(major_distinct_estimate * (len(bounds) + 1)):
+            offsets = F.broadcast(offsets)
+    else:
+        offsets = bounded_broadcast(offsets)
     positioned = local.join(offsets, [major, "_slice"])
     return positioned.withColumn(out, (F.col("_offset") + F.col("_local")).cast("long")).drop(
         "_slice", "_local", "_offset"

@@ -196,6 +196,9 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
         bounds_aggregate(ascending_key(F.col("Recency")), buckets).alias("r_b"),
         bounds_aggregate(ascending_key(F.col("Monetary")), buckets).alias("m_b"),
         bounds_aggregate(F.col("customer_id"), buckets).alias("f_b"),
+        F.approx_count_distinct("Recency").alias("r_d"),
+        F.approx_count_distinct("Monetary").alias("m_d"),
+        F.approx_count_distinct("Frequency").alias("f_d"),
     ).collect()[0]
     n = int(stats["n"])
 
@@ -203,13 +206,13 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
         return [] if n <= SINGLE_TASK_ROWS else clean_bounds(stats[name])
 
     scored = add_value_bin(
-        base, "Recency", "_r_bin", bins, (n, stats["r_lo"], stats["r_hi"]), bounds("r_b")
+        base, "Recency", "_r_bin", bins, (n, stats["r_lo"], stats["r_hi"]), bounds("r_b"), stats["r_d"]
     )
     scored = scored.withColumn("R", (F.lit(bins + 1) - F.col("_r_bin")).cast("int")).drop("_r_bin")
     scored = add_value_bin(
-        scored, "Monetary", "M", bins, (n, stats["m_lo"], stats["m_hi"]), bounds("m_b")
+        scored, "Monetary", "M", bins, (n, stats["m_lo"], stats["m_hi"]), bounds("m_b"), stats["m_d"]
     )
-    scored = add_position_bin(scored, "Frequency", "customer_id", "F", bins, n, bounds("f_b"))
+    scored = add_position_bin(scored, "Frequency", "customer_id", "F", bins, n, bounds("f_b"), stats["f_d"])
     return _with_score_code(scored)
 
 
