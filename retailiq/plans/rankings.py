@@ -54,17 +54,18 @@ def customer_rankings_by_id(star: Star) -> DataFrame:
 def order_sequence(star: Star) -> DataFrame:
     """Each known customer's orders in date order (NULL dates first, then order id) with
     the previous and next order amounts and days since the previous order."""
-    known = star.customers.select("customer_id")
     orders = (
         sales_lines(star)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "order_id", "order_date")
         .agg(F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))
     )
-    orders = orders.join(known, "customer_id", "left_semi")
-    seq = neighbours(orders, "customer_id", ["order_date", "order_id"], ["total_amount", "order_date"])
+    # Both joins are on order rows, where the guest account is a hot key: salted.
+    hot = hot_customers(star)
     names = star.customers.select("customer_id", "customer_name")
-    return seq.join(names, "customer_id", "inner").select(
+    orders = salted_join(orders, names, "customer_id", hot=hot)
+    seq = neighbours(orders, "customer_id", ["order_date", "order_id"], ["total_amount", "order_date"])
+    return seq.select(
         "customer_id",
         "customer_name",
         "order_id",

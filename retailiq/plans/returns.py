@@ -68,7 +68,6 @@ def net_customer_spend(star: Star) -> DataFrame:
     per_order = clean_lines_by_customer(star).groupBy("customer_id", "order_id").agg(
         F.sum("total_amount").alias("_rev")
     )
-    per_order = per_order.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
     flagged = per_order.join(returned_orders(star), "order_id", "left")
     is_returned = F.coalesce(F.col("_returned"), F.lit(False))
     agg = flagged.groupBy("customer_id").agg(
@@ -78,6 +77,8 @@ def net_customer_spend(star: Star) -> DataFrame:
         .alias("returned_spend"),
         F.count_if(is_returned).alias("returned_orders"),
     )
+    # One row per customer meets the customer table: no hot key left.
+    agg = agg.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
     return agg.select(
         "customer_id",
         "gross_spend",
