@@ -221,6 +221,14 @@ def segment_migration(spark, folder, from_date, to_date):
     return dashboard.segment_migration(read_star(spark, folder), from_date, to_date)
 
 
+def store_daily_sales(spark, folder):
+    return dashboard.store_daily_sales(read_star(spark, folder))
+
+
+def segment_order_gaps(spark, folder, as_of=None):
+    return dashboard.segment_order_gaps(read_star(spark, folder), as_of)
+
+
 def dashboard_refresh(spark, folder, as_of=None, output_dir=None):
     out = work_dir(spark, "dashboard", output_dir)
     return dashboard.dashboard_refresh(read_star(spark, folder), out, as_of)

@@ -22,7 +22,7 @@ from retailiq.plans.rfm import (
     scored_customers,
 )
 from retailiq.plans.sales import clean_lines_by_customer, clean_sales, complete_customers
-from retailiq.sources.star import Star
+from retailiq.sources.star import Star, sales_lines
 
 PANELS = [
     "segment_breakdown",
@@ -241,3 +241,41 @@ def dashboard_refresh(star: Star, output_dir: str, as_of=None, k: int = 7) -> Da
         df.write.mode("overwrite").parquet(os.path.join(output_dir, name))
     write_segment_points(segment_points(star, as_of), os.path.join(output_dir, "segment_points"))
     return kpi_summary(star, as_of)
+
+
+def store_daily_sales(star: Star) -> DataFrame:
+    """Revenue and lines per (store, order day) over every sales line (repeats collapsed,
+    no cleaning, no lateness cut): the batch figure the streaming daily store revenue
+    is reconciled against. NULL store ids and dates form groups of their own."""
+    return sales_lines(star).groupBy("store_id", "order_date").agg(
+        F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+        F.count(F.lit(1)).alias("lines"),
+    )
+
+
+def segment_order_gaps(star: Star, as_of=None) -> DataFrame:
+    """How often each profile segment buys again: per Segment, the profiled customers with
+    at least one gap between orders, their gaps, and the mean, smallest and largest gap."""
+    from retailiq.plans.rankings import purchase_interval_stats
+
+    gaps = purchase_interval_stats(star).select(
+        "customer_id", "gaps", (F.col("avg_gap_days") * F.col("gaps")).alias("_gap_days"), "min_gap_days",
+        "max_gap_days",
+    )
+    profiles = customer_profiles(star, as_of).select("customer_id", "Segment")
+    joined = profiles.join(gaps, "customer_id", "inner")
+    agg = joined.groupBy("Segment").agg(
+        F.count(F.lit(1)).alias("repeat_customers"),
+        F.sum("gaps").cast("long").alias("gaps"),
+        F.sum("_gap_days").alias("_days"),
+        F.min("min_gap_days").alias("min_gap_days"),
+        F.max("max_gap_days").alias("max_gap_days"),
+    )
+    return agg.select(
+        "Segment",
+        "repeat_customers",
+        "gaps",
+        (F.col("_days") / F.col("gaps")).alias("avg_gap_days"),
+        "min_gap_days",
+        "max_gap_days",
+    )
