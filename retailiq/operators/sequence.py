@@ -22,7 +22,7 @@ def range_buckets(df: DataFrame, order: list[Column], buckets: int | None = None
     """Add `_bucket`: the index of an order-preserving range partition, fixed by materializing."""
     buckets = buckets or max(1, shuffle_partitions(df))
     ranged = df.repartitionByRange(buckets, *order).withColumn("_bucket", F.spark_partition_id())
-    return materialize(ranged)
+    return materialize(ranged, reliable=True)
 
 
 def neighbours(
