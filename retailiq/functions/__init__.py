@@ -2,6 +2,8 @@
 
 from retailiq.functions.columns import (
     days_between,
+    money_text,
+    percent_text,
     month_index,
     monetary_label,
     normalise_reason,
@@ -15,6 +17,8 @@ from retailiq.functions.columns import (
 
 __all__ = [
     "days_between",
+    "money_text",
+    "percent_text",
     "month_index",
     "monetary_label",
     "normalise_reason",

@@ -92,3 +92,18 @@ def normalise_reason(reason: Column | str) -> Column:
     c = _col(reason)
     collapsed = F.lower(F.trim(F.regexp_replace(c, r"\s+", " ")))
     return F.when(c.isNull() | (collapsed == ""), F.lit("unknown")).otherwise(collapsed)
+
+
+# Currency symbol of printed amounts.
+CURRENCY_SYMBOL = "₹"
+
+
+def money_text(x: Column | str) -> Column:
+    """An amount as printed in summaries: currency symbol, thousands commas, no decimals,
+    rounded half to even."""
+    return F.concat(F.lit(CURRENCY_SYMBOL), F.format_number(F.bround(_col(x), 0), 0))
+
+
+def percent_text(x: Column | str) -> Column:
+    """A percentage as printed in summaries: whole percent, rounded half to even."""
+    return F.concat(F.format_number(F.bround(_col(x), 0), 0), F.lit("%"))

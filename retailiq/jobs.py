@@ -197,6 +197,10 @@ def kpi_summary(spark, folder, as_of=None):
     return dashboard.kpi_summary(read_star(spark, folder), as_of)
 
 
+def kpi_report(spark, folder, as_of=None):
+    return dashboard.kpi_report(read_star(spark, folder), as_of)
+
+
 def monthly_revenue(spark, folder):
     return dashboard.monthly_revenue(read_star(spark, folder))
 

@@ -13,6 +13,7 @@ import os
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retailiq.functions.columns import money_text, percent_text
 from retailiq.operators.ranking import attach_ranks, materialize
 from retailiq.plans.rfm import (
     customer_profiles,
@@ -279,3 +280,39 @@ def segment_order_gaps(star: Star, as_of=None) -> DataFrame:
         "min_gap_days",
         "max_gap_days",
     )
+
+
+def kpi_report(star: Star, as_of=None) -> DataFrame:
+    """The printed analysis summary as numbered lines: headline figures (amounts with
+    the currency symbol and thousands commas) followed by one line per segment with
+    its customers and whole-percent share, largest segment first."""
+    kpi = kpi_summary(star, as_of)
+    headline = kpi.select(
+        "total_customers",
+        "total_orders",
+        money_text("total_revenue").alias("_revenue_text"),
+        money_text("avg_order_value").alias("_aov_text"),
+        "top_customer_by_spend",
+        "top_customer_by_clv",
+    ).select(
+        F.expr(
+            "stack(6, "
+            "1, 'Total customers', cast(total_customers as string), "
+            "2, 'Total orders', cast(total_orders as string), "
+            "3, 'Total revenue', _revenue_text, "
+            "4, 'Average order value', _aov_text, "
+            "5, 'Top customer by spend', top_customer_by_spend, "
+            "6, 'Top customer by lifetime value', top_customer_by_clv"
+            ") as (line, label, value)"
+        )
+    )
+    # At most six segment rows: numbering them in one task is bounded.
+    w = Window.orderBy(F.col("customers").desc(), F.col("Segment"))
+    segments = segment_breakdown(star, as_of).select(
+        (F.row_number().over(w) + 6).alias("line"),
+        F.col("Segment").alias("label"),
+        F.concat(F.col("customers").cast("string"), F.lit(" ("), percent_text("share_pct"), F.lit(")")).alias("value"),
+    )
+    return headline.select(F.col("line").cast("int"), "label", "value").unionByName(
+        segments.select(F.col("line").cast("int"), "label", "value")
+    )

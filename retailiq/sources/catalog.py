@@ -59,3 +59,17 @@ def read_saved_star(spark: SparkSession, database: str = "retail_star") -> Star:
         sales=t["fact_sales"],
         returns=t["fact_returns"],
     )
+
+
+def register_views(star: Star, as_of=None, prefix: str = "") -> list[str]:
+    """Publish the six star tables and the single customer view as temporary views,
+    for SQL over the star. Returns the view names."""
+    from retailiq.plans.rankings import customer_single_view
+
+    names = []
+    for name in SCHEMAS:
+        star.table(name).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    customer_single_view(star, as_of, view_name=prefix + "customer_single_view")
+    names.append(prefix + "customer_single_view")
+    return names

@@ -161,6 +161,16 @@ def star_from_frames(
     )
 
 
+def load_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
+    """Rows of one star table given as plain values (dates as 'yyyy-MM-dd' text, amounts
+    as text or numbers), coerced to the declared column types; a value that does not
+    parse as its type raises."""
+    schema = SCHEMAS[name]
+    loose = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    text_rows = [tuple(None if v is None else str(v) for v in row) for row in rows]
+    return conform(spark.createDataFrame(text_rows, loose), schema)
+
+
 def sales_lines(star: Star) -> DataFrame:
     """Sales lines with repeated deliveries collapsed.
 

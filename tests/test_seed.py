@@ -99,3 +99,24 @@ def test_dashboard_panels(star):
     assert (kpi["total_customers"], kpi["total_orders"], kpi["total_revenue"], kpi["avg_order_value"]) == (
         7, 10, Decimal("194000.00"), 19400.0)
     assert kpi["top_customer_by_spend"] == kpi["top_customer_by_clv"] == "Amit Shah"
+
+
+def test_printed_summary(star):
+    lines = {r["label"]: r["value"] for r in dashboard.kpi_report(star, AS_OF).collect()}
+    assert lines["Total revenue"] == "₹194,000" and lines["Average order value"] == "₹19,400"
+    assert lines["Total customers"] == "7" and lines["Total orders"] == "10"
+    assert lines["Champions"] == "3 (43%)" and lines["Loyal Customers"] == "1 (14%)"
+
+
+def test_views_and_loaded_rows(spark, star):
+    from retailiq.sources import catalog
+    from retailiq.sources.star import load_rows
+
+    names = catalog.register_views(star, AS_OF, prefix="seed_")
+    assert "seed_customer_single_view" in names
+    assert spark.sql("SELECT count(*) FROM seed_fact_sales").collect()[0][0] == 10
+    rows = load_rows(spark, "fact_sales", [(1, 1, 101, 1, "2024-01-10", 1, "60000", "2024-01-11 06:00:00")])
+    r = rows.collect()[0]
+    assert str(r["order_date"]) == "2024-01-10" and r["total_amount"] == Decimal("60000.00")
+    with pytest.raises(Exception):
+        load_rows(spark, "fact_sales", [(1, 1, 101, 1, "not a date", 1, "1", "2024-01-11 06:00:00")]).collect()
