@@ -55,24 +55,26 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def hot_keys(
-    df: DataFrame, key: str, share: float = 0.01, limit: int = 64, fraction: float = 0.05
+    df: DataFrame, key: str, share: float = 0.01, limit: int = 64, sample_rows: int = 2_000_000
 ) -> list:
-    """Key values that hold at least `share` of the rows, estimated from a sample.
+    """Key values that hold at least `share` of the rows, estimated from a sample of about
+    `sample_rows` rows (enough to find such keys whatever the table size).
 
     At most `limit` values are returned, so the list stays bounded whatever the
     data. The sample only steers the physical plan; results never depend on it.
     """
-    return remembered(df, ("hot", key, share, limit, fraction), lambda: _sample_hot(df, key, share, limit, fraction))
+    return remembered(df, ("hot", key, share, limit, sample_rows), lambda: _sample_hot(df, key, share, limit, sample_rows))
 
 
-def _sample_hot(df: DataFrame, key: str, share: float, limit: int, fraction: float) -> list:
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
-    counts = sample.groupBy(key).count()
-    total = sample.count()
+def _sample_hot(df: DataFrame, key: str, share: float, limit: int, sample_rows: int) -> list:
+    total = df.count()
     if total == 0:
         return []
-    floor = max(1, int(total * share))
-    rows = counts.where(F.col("count") >= floor).orderBy(F.desc("count")).limit(limit).collect()
+    fraction = min(1.0, sample_rows / total)
+    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
+    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    floor = max(1, int(total * fraction * share))
+    rows = counts.where(F.col("n") >= floor).orderBy(F.desc("n")).limit(limit).collect()
     return [r[0] for r in rows]
 
 
