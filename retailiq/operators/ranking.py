@@ -135,8 +135,9 @@ def ascending_key(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(float("-inf")))
 
 
-# A table of at most this many rows is ordered in one task; larger ones are bucketed.
-SINGLE_TASK_ROWS = 1_000
+# A table of at most this many rows may be ordered in one task; larger ones are
+# bucketed. Zero: every table is bucketed, so no ordering ever funnels into one task.
+SINGLE_TASK_ROWS = 0
 
 
 def _ordering(value: str, descending: bool):
@@ -233,13 +234,11 @@ def row_positions(
     in_major = Window.partitionBy(major).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     counts = counts.withColumn("_slice_before", F.coalesce(F.sum("_n").over(in_major), F.lit(0)))
     per_major = counts.groupBy(major).agg(F.sum("_n").alias("_major_rows"))
-    few_majors = major_distinct_estimate is not None and major_distinct_estimate * 1.25 <= SINGLE_TASK_ROWS
     majors = ordered_prefix(
         per_major,
         [F.col(major).asc()],
         F.col(major).cast("double"),
         {"_major_before": F.col("_major_rows")},
-        bounds=[] if few_majors else None,
     ).select(major, "_major_before")
     offsets = counts.join(majors, major).select(
         major, "_slice", (F.col("_major_before") + F.col("_slice_before")).alias("_offset")
