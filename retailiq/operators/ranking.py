@@ -172,7 +172,7 @@ def value_ranks(
     if bounds is None:
         hist, _, bounds = value_histogram(df, value, descending)
     else:
-        hist = df.groupBy(value).agg(F.count(F.lit(1)).alias("rows"))
+        hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")))
     return ordered_prefix(
         hist, order, key, {"rows_before": F.col("rows"), "distinct_before": F.lit(1)}, bounds=bounds
     )
@@ -228,7 +228,7 @@ def row_positions(
     sliced = df.withColumn("_slice", bucket_of(F.col(minor), bounds))
     within = Window.partitionBy(major, "_slice").orderBy(F.col(minor))
     local = sliced.withColumn("_local", F.row_number().over(within))
-    counts = sliced.groupBy(major, "_slice").agg(F.count(F.lit(1)).alias("_n"))
+    counts = materialize(sliced.groupBy(major, "_slice").agg(F.count(F.lit(1)).alias("_n")))
     # Rows of smaller slices of the same major value: a window over at most
     # len(bounds) + 1 rows per major value.
     in_major = Window.partitionBy(major).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
