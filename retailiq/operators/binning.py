@@ -16,9 +16,7 @@ data reaches the driver only as N, min, max and at most 2n order statistics.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -57,8 +55,6 @@ def _as_integer(col: Column, dtype: T.DataType) -> Column:
 
 
 def _lit(value, dtype: T.DataType) -> Column:
-    if isinstance(value, Decimal) and isinstance(dtype, T.DecimalType):
-        return F.lit(value).cast(dtype)
     return F.lit(value).cast(dtype)
 
 
@@ -186,13 +182,6 @@ def equal_width_bins(df: DataFrame, value: str, out: str, bins: int = 5) -> Data
     return df.withColumn(out, width_bin(F.col(value), dtype, lo, hi, bins))
 
 
-def approx_edges(df: DataFrame, key: Column, bins: int = 5, accuracy: int = 10000) -> list:
-    """Approximate quantile edges at 0, 1/n, ..., 1 of `key` (actual values of the column)."""
-    probs = [k / bins for k in range(bins + 1)]
-    row = df.agg(F.percentile_approx(key, probs, accuracy).alias("e")).collect()[0]
-    return list(row["e"] or [])
-
-
 def edge_bin(x: Column, edges: list) -> Column:
     """Right-closed bin over inner edges: 1 + number of inner edges strictly below x."""
     inner = edges[1:-1]
@@ -200,7 +189,3 @@ def edge_bin(x: Column, edges: list) -> Column:
     for e in inner:
         expr = expr + F.when(x > F.lit(e), 1).otherwise(0)
     return expr.cast("int")
-
-
-def is_finite(x: float) -> bool:
-    return not (math.isnan(x) or math.isinf(x))

@@ -26,7 +26,6 @@ from retailiq.functions.columns import (
 from retailiq.operators.binning import (
     add_position_bin,
     add_value_bin,
-    approx_edges,
     edge_bin,
     equal_width_bins as add_equal_width_bin,
     width_bin,

@@ -1,4 +1,6 @@
-"""Edge cases of the measures, binning, labels, segments, cohorts and baskets."""
+"""Edge cases of the measures, binning, labels, segments, cohorts and baskets.
+
+All customers, orders and baskets here are made up for the tests."""
 
 import datetime as dt
 import itertools
