@@ -41,7 +41,7 @@ def segment_breakdown(star: Star, as_of=None) -> DataFrame:
     # At most six segment rows: a window over all of them is bounded.
     total = F.sum("customers").over(Window.partitionBy())
     return counts.select(
-        "Segment", "customers", (F.col("customers") * F.lit(100.0) / total).alias("share_pct")
+        "Segment", "customers", (F.col("customers") / total * F.lit(100.0)).alias("share_pct")
     )
 
 
