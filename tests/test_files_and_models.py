@@ -131,3 +131,15 @@ def test_clv_forecast_beats_zero_forecast(spark, folder):
     err_model = sum((pred[c] - actual.get(c, 0.0)) ** 2 for c in pred)
     err_zero = sum(actual.get(c, 0.0) ** 2 for c in pred)
     assert err_model < err_zero
+
+
+def test_rules_csv_writes_infinite_conviction_as_infinity(spark, scratch_dir):
+    row = (["a"], ["b", "c"], 0.5, 0.5, 0.5, 1.0, 2.0, 1.0, 0.25, float("inf"), 1.0, 1.0, 1.0, 1.0)
+    schema = ("antecedents array<string>, consequents array<string>, antecedent_support double, "
+              "consequent_support double, support double, confidence double, lift double, "
+              "representativity double, leverage double, conviction double, zhangs_metric double, "
+              "jaccard double, certainty double, kulczynski double")
+    back = files.export_rules(spark.createDataFrame([row], schema), os.path.join(scratch_dir, "rules")).collect()
+    assert back[0]["consequents"] == "b, c" and back[0]["conviction"] == float("inf")
+    text = "".join(p.read_text() for p in scratch_dir_path(scratch_dir).joinpath("rules").glob("part-*.csv"))
+    assert ",Infinity," in text
