@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailiq.operators.ranking import materialize
 from retailiq.plans.sales import clean_sales
 from retailiq.sources.star import Star, sales_lines
 
@@ -53,4 +54,8 @@ def approx_top_products(star: Star, min_share: float = 0.01, sketch_share: float
         F.count(F.lit(1)).cast("double").alias("lines")
     )
     threshold = float(min_share) * total
-    return counts.where(F.col("lines") >= F.lit(threshold))
+    # The candidate list is bounded, so the tally is small: compute it and release the lines.
+    result = materialize(counts.where(F.col("lines") >= F.lit(threshold)))
+    result.count()
+    lines.unpersist()
+    return result
