@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from retailiq.llm.storage import bound_batches
+
 NEXT_TO = 0.6  # smoothness of neighbouring blocks
 SAME_PARENT = 0.9  # and of neighbouring blocks with one parent
 
@@ -183,5 +185,6 @@ def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def extract_pages(pages: DataFrame) -> DataFrame:
     """(page_id, url, text, n_chars) for each row of `pages`, which has page_id, url and html; ids may be null or repeat."""
+    bound_batches(pages.sparkSession)
     texts = pages.select("page_id", "url", "html").mapInArrow(_extract, "page_id long, url string, text string")
     return texts.withColumn("n_chars", F.length("text").cast("long"))

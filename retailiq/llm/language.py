@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retailiq.llm.sampling import hash_sample
 from retailiq.llm.shingles import text_blocks
+from retailiq.llm.storage import bound_batches
 
 BUCKETS = 1 << 13
 SIZES = (2, 3, 4)
@@ -130,6 +131,7 @@ def fit_language(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 11)
 
 def learn_language(docs: DataFrame) -> LanguageModel:
     """Fit to the texts of `docs` with a language: all, or about SAMPLE_ROWS chosen by a hash of the id."""
+    bound_batches(docs.sparkSession)
     known = hash_sample(docs.where("lang is not null and text is not null").select("doc_id", "lang", "text"), "doc_id", SAMPLE_ROWS)
     found = known.select("lang", "text").mapInArrow(_histograms, "lang string, buckets array<int>, shares array<float>").toArrow()
     columns = [found.column(k).combine_chunks() for k in ("lang", "buckets", "shares")]
@@ -165,4 +167,5 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null text or one without any letter is UNKNOWN with score 0. `accepted` is
     false where the model isn't sure enough to reach PRECISION on held-out texts.
     """
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_predict(model), "doc_id long, lang_pred string, score double, accepted boolean")

@@ -32,11 +32,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from retailiq.llm.storage import Workspace
+from retailiq.llm.storage import Workspace, bound_batches
 
 SLICE_ROWS = 500
 SLICE_BYTES = 4_000_000
-CACHED_WORDS = 1_500_000
+CACHED_WORDS = 400_000
 SHARES = 64  # tasks that one length is ranked in, at least
 
 _letters_then_marks = re.compile(r"([a-zÀ-ÖØ-öø-ÿ]+)([!-&(-/:-@\[-`{-~]+)")
@@ -62,7 +62,7 @@ class WordTokenizer:
         self._clear()
 
     def _clear(self) -> None:
-        self.stems: dict[str, np.ndarray] = {}
+        self.stems: dict[str, bytes] = {}
         self.code: dict[str, int] = {}
         self.ids = np.zeros(1 << 16, dtype=np.uint32)
         self.bounds = np.zeros(1 << 16, dtype=np.int64)
@@ -75,19 +75,20 @@ class WordTokenizer:
         texts = [" ".join(simple[k : k + 64]) for k in range(0, len(simple), 64)]
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         ids = np.concatenate([np.zeros(0, np.uint32), *(np.array(e.ids, np.uint32) for e in found)])
-        self.stems.update(zip(simple, np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1) if simple else ()))
+        ends = np.flatnonzero(self.ends[ids]) + 1
+        raw = ids.tobytes()
+        self.stems.update((p, raw[4 * a : 4 * b]) for p, a, b in zip(simple, [0, *ends.tolist()], ends.tolist()))
         other = [p for p in new if p not in self.stems]
         for p, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.stems[p] = np.array(e.ids, dtype=np.uint32)
+            self.stems[p] = np.array(e.ids, dtype=np.uint32).tobytes()
         known = len(self.code)
-        ids = [self.stems[p] for ps in parts for p in ps]
-        length = [sum(len(self.stems[p]) for p in ps) for ps in parts]
-        ends = self.bounds[known] + np.cumsum(length)
+        own = [b"".join([self.stems[p] for p in ps]) for ps in parts]
+        ends = self.bounds[known] + np.cumsum([len(o) // 4 for o in own])
         while len(self.bounds) <= known + len(words):
             self.bounds = np.concatenate([self.bounds, np.zeros_like(self.bounds)])
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-        self.ids[self.bounds[known] : ends[-1]] = np.concatenate(ids)
+        self.ids[self.bounds[known] : ends[-1]] = np.frombuffer(b"".join(own), dtype=np.uint32)
         self.bounds[known + 1 : known + 1 + len(words)] = ends
         self.code.update(zip(words, range(known, known + len(words))))
 
@@ -153,6 +154,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     of more than `capacity` ids have several pieces. `tokenizer_path` must be
     readable on every executor.
     """
+    bound_batches(docs.sparkSession)
     texts = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
     return texts.mapInArrow(_cut(tokenizer_path, capacity, end_id), "doc_id long, piece int, start long, length long, ids_crc32 long")
 

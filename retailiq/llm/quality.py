@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retailiq.llm.sampling import hash_sample
 from retailiq.llm.shingles import text_blocks, word_hashes
+from retailiq.llm.storage import bound_batches
 
 ACCEPT = 0.7
 SAMPLE_ROWS = 20_000
@@ -119,6 +120,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> PairwiseRanker:
 
     Uses all of them, or about SAMPLE_ROWS chosen by a hash of the id if there are more.
     """
+    bound_batches(docs.sparkSession)
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
     known = hash_sample(known, "doc_id", SAMPLE_ROWS)
     rows = docs.select("doc_id", "text").join(known, "doc_id").select((F.col("quality") == 1).alias("good"), "text")
@@ -138,6 +140,7 @@ def _score(model: PairwiseRanker) -> Callable:
 
 def score_quality(docs: DataFrame, model: PairwiseRanker) -> DataFrame:
     """(doc_id, score) for each row of `docs`, null and empty texts included; ids may be null or repeat."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_score(model), "doc_id long, score double")
 
 
@@ -151,4 +154,5 @@ def _keep(model: PairwiseRanker, text_at: int) -> Callable:
 
 def keep_good(docs: DataFrame, model: PairwiseRanker) -> DataFrame:
     """The rows of `docs`, all columns, whose score is ACCEPT or more."""
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(_keep(model, docs.columns.index("text")), docs.schema)

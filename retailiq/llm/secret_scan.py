@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailiq.llm.sampling import hash_sample
+from retailiq.llm.storage import bound_batches
 
 KINDS = ("assign", "access", "hex", "learned")
 BEFORE, OWN, AFTER = 12, 44, 8
@@ -142,6 +143,7 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def labelled_findings(docs: DataFrame) -> DataFrame:
     """(window, secret) for every distinct candidate in `docs`, labelled by whether a fixed pattern finds it."""
+    bound_batches(docs.sparkSession)
     return docs.select("text").mapInArrow(_labelled, "window string, secret boolean").distinct()
 
 
@@ -182,6 +184,7 @@ def _scan(net: CharacterNetwork) -> Callable:
 
 def scan_secrets(docs: DataFrame, net: CharacterNetwork) -> DataFrame:
     """(doc_id, spans) for each row of `docs`; a null or empty text has no spans. Ids may be null or repeat."""
+    bound_batches(docs.sparkSession)
     return docs.select("doc_id", "text").mapInArrow(_scan(net), "doc_id long, spans array<struct<start: long, end: long, kind: string>>")
 
 
@@ -210,4 +213,5 @@ def _mask(net: CharacterNetwork, text_at: int) -> Callable:
 
 def mask_secrets(docs: DataFrame, net: CharacterNetwork) -> DataFrame:
     """`docs` with every finding in `text` replaced by MASK, overlapping ones by a single MASK; other columns stay."""
+    bound_batches(docs.sparkSession)
     return docs.mapInArrow(_mask(net, docs.columns.index("text")), docs.schema)

@@ -14,7 +14,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C17  # odd, so it has an inverse modulo 2**64; 3 modulo 4, so swapped letters differ
 INVERSE = pow(BASE, -1, 1 << 64)
 STEP = np.uint64(0xD6E8FEB86659FD93)
@@ -52,7 +52,7 @@ def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[1:-1] = ~_space[data]
     turns = np.flatnonzero(np.diff(inside))
     starts, ends = turns[0::2], turns[1::2]
-    forward, back = _powers(max(20, int(len(data)).bit_length()))
+    forward, back = _powers(max(18, int(len(data)).bit_length()))
     total = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_value[data] * forward[: len(data)], out=total[1:])
     return starts, ends, mix((total[ends] - total[starts]) * back[starts])
@@ -63,11 +63,13 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
 
     A text longer than that is a block of its own. Nulls count as empty texts.
     """
-    texts = texts.fill_null("").cast(pa.large_string())
     if not len(texts):
         return
+    if texts.null_count:
+        texts = texts.fill_null("")
     _, offsets, data = texts.buffers()
-    at = np.frombuffer(offsets, dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    kind = np.int64 if pa.types.is_large_string(texts.type) else np.int32
+    at = np.frombuffer(offsets, dtype=kind)[texts.offset : texts.offset + len(texts) + 1].astype(np.int64)
     raw = np.frombuffer(data, dtype=np.uint8) if data is not None and data.size else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):

@@ -32,12 +32,13 @@ from pyspark.sql import functions as F
 
 from retailiq.llm.components import connected_components
 from retailiq.llm.shingles import mix, shingle_sets
-from retailiq.llm.storage import Flags, Workspace
+from retailiq.llm.storage import Flags, Workspace, bound_batches
 
 COMMON_BITS = 22
 COMMON_SHINGLES = 1 << 17
 INVOLVED_BITS = 24
 COUNTERS = 128
+COUNTED = 2_000_000
 
 
 def _long(x: np.ndarray) -> pa.Array:
@@ -55,12 +56,26 @@ def _unsigned(column: pa.Array) -> np.ndarray:
 
 
 def _repeated_shingles(width: int) -> Callable:
+    """Shingles that occur more than once in COUNTED of them, with their number.
+
+    Only the lower half of the hashes counts: prefixes hold the smallest ones.
+    """
+
+    def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
+        found, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
+        often = count >= 2
+        return pa.RecordBatch.from_arrays([_long(found[often]), pa.array(count[often].astype(np.int64))], ["shingle", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sets, size = [], 0
         for batch in batches:
-            sets = list(shingle_sets(batch.column(0), width))
-            found, count = np.unique(np.concatenate(sets), return_counts=True) if sets else (np.zeros(0, np.uint64),) * 2
-            often = count >= 2
-            yield pa.RecordBatch.from_arrays([_long(found[often]), pa.array(count[often].astype(np.int64))], ["shingle", "n"])
+            for s in shingle_sets(batch.column(0), width):
+                sets.append(s[: np.searchsorted(s, np.uint64(1 << 63))].copy())
+                size += len(sets[-1])
+                if size >= COUNTED:
+                    yield counted(sets)
+                    sets, size = [], 0
+        yield counted(sets)
 
     return run
 
@@ -68,7 +83,7 @@ def _repeated_shingles(width: int) -> Callable:
 def _common_shingles(texts: DataFrame, width: int) -> Flags:
     """Flags of the shingles that most documents share, COMMON_SHINGLES of them at most.
 
-    Every batch of rows reports the shingles it holds more than once. The limit
+    Every task reports the shingles that it meets more than once. The limit
     from which a shingle counts as common is the smallest power of two that
     leaves few enough.
     """
@@ -236,6 +251,7 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     it, and has a null component when no row there has an id. Ids may repeat.
     Other columns of `docs` are ignored.
     """
+    bound_batches(docs.sparkSession)
     work = Workspace(docs.sparkSession, "similar-documents")
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     common = _common_shingles(texts.select("text"), width)

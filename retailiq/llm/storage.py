@@ -22,6 +22,16 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
+    """Let Spark hand texts to Python in batches of at most `rows` rows for the rest of the session.
+
+    Its default of 10,000 takes too much memory with long texts.
+    """
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(key)) <= rows:
+        spark.conf.set(key, str(rows))
+
+
 class Workspace:
     """A new folder of intermediate Parquet tables for one run of a job.
 
