@@ -56,10 +56,7 @@ def _unsigned(column: pa.Array) -> np.ndarray:
 
 
 def _repeated_shingles(width: int) -> Callable:
-    """Shingles that occur more than once in COUNTED of them, with their number.
-
-    Only the lower half of the hashes counts: prefixes hold the smallest ones.
-    """
+    """Shingles that occur more than once in COUNTED of them, with their number."""
 
     def counted(sets: list[np.ndarray]) -> pa.RecordBatch:
         found, count = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets]), return_counts=True)
@@ -70,8 +67,8 @@ def _repeated_shingles(width: int) -> Callable:
         sets, size = [], 0
         for batch in batches:
             for s in shingle_sets(batch.column(0), width):
-                sets.append(s[: np.searchsorted(s, np.uint64(1 << 63))].copy())
-                size += len(sets[-1])
+                sets.append(s)
+                size += len(s)
                 if size >= COUNTED:
                     yield counted(sets)
                     sets, size = [], 0
