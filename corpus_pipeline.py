@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from retailiq.llm import decontamination, packing, quality, secret_scan, similarity_join
 from retailiq.llm.queries import SEQUENCE_TOKENS, tokenizer_path
 from retailiq.llm.storage import Workspace
+from retailiq.operators.joins import bounded_broadcast
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -26,8 +27,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
     Rows that repeat an id and its text are one document. Rows without an id stay.
     """
-    found = Workspace(spark, "near-duplicates").save(similarity_join.similar_components(docs), "components")
-    kept = docs.join(found.where("doc_id <> component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    found = similarity_join.similar_components(docs)
+    copies = bounded_broadcast(found.where("doc_id <> component_id").select("doc_id"))
+    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
     repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept
@@ -38,7 +40,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that hold a benchmark item."""
     leaks = decontamination.contaminated_documents(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(bounded_broadcast(leaks.select("doc_id")), "doc_id", "left_anti").select(docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

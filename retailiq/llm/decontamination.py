@@ -99,4 +99,4 @@ def contaminated_documents(
     covered = covered.groupBy("id", "item").agg(F.count("*").cast("int").alias("words"), F.bool_or("changed").alias("changed"))
     lengths = templates.groupBy(F.col("id").alias("item")).agg(F.min("n").alias("n"))
     covered = covered.join(lengths, "item").where(F.col("words") >= F.least("n", F.lit(LEAST_WORDS)))
-    return covered.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "words", "changed")
+    return work.finish(covered.select(F.col("id").alias(id_column), F.col("item").alias(item_column), "words", "changed"))

@@ -259,10 +259,13 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     groups = work.save(
         described.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")), "groups"
     )
-    named = groups.where("id is not null")
-    rows = named.select("id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "id", "n", "at")
+    described = work.save(described.select("id", *same), "members")
+    work.drop("described")
+    rows = groups.where("id is not null").select("id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "id", "n", "at")
     met = work.save(rows.repartition("shingle").sortWithinPartitions("shingle", "id").mapInArrow(_meet(percent), "shingle long, a long, b long, n long, at long, near boolean"), "met")
-    links = _Links(texts, named, width, percent, work)
+    groups = work.save(groups.drop("prefix"), "units")
+    work.drop("groups")
+    links = _Links(texts, groups.where("id is not null"), width, percent, work)
     first = links.among(met.where("near").select("a", "b").distinct(), "links-first")
     components = connected_components(first, work, "components-first")
     rest = links.among(_across_components(met, components, percent), "links-rest")
@@ -270,4 +273,5 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
     members = groups.select(*same, "id").join(components, groups.id == components.node, "left").select(*same, F.coalesce("component", "id").alias("component_id"))
     linked = described.where("n > 0").select("id", *same).join(members, same)
     alone = described.where("n = 0").select("id", "n", F.col("id").alias("component_id"))
-    return linked.select("id", "n", "component_id").union(alone).select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id")
+    found = linked.select("id", "n", "component_id").union(alone)
+    return work.finish(found.select(F.col("id").alias(id_column), F.col("n").alias("n_shingles"), "component_id"))

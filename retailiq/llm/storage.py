@@ -54,6 +54,13 @@ class Workspace:
         path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
         path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
+    def finish(self, result: DataFrame) -> DataFrame:
+        """Write `result` and remove all tables that this run saved before."""
+        kept = Workspace(self.spark, self.folder.rpartition("/")[2].rpartition("-")[0]).save(result, "result")
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
+        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return kept
+
 
 class Flags:
     """Which 64-bit values were marked, as one bit each in a table of 2**bits bits.

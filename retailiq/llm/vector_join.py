@@ -136,4 +136,4 @@ def near_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame:
     groups = groups.join(links, "id").join(components.withColumnRenamed("node", "id"), "id", "left").select(*same, (F.col("links") - 1).alias("n_links"), F.coalesce("component", "id").alias("component_id"))
     linked = rows.where("sound").join(groups, same, "left").select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
     alone = rows.where("not sound").select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    return linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id"))
+    return work.finish(linked.union(alone).withColumn("kept", F.col("vec_id") == F.col("component_id")))
