@@ -352,8 +352,3 @@ def incremental_sales_load(spark, folder, output_dir=None, batch_days: int = 90)
     delivered = read_table(spark, folder, "fact_sales")
     incremental.load_incrementally(delivered, out, batch_days)
     return incremental.read_merged(spark, out)
-
-
-def flagship(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
-    """The headline result: the 16-column customer profiles."""
-    return customer_profiles(spark, folder, as_of)

@@ -56,17 +56,15 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
     """Every itemset contained in at least min_support of the baskets (no size limit).
 
     Returns itemsets (sorted ascending), freq and support. Baskets must hold
-    distinct items; empty baskets count towards N.
+    distinct items; empty baskets count towards N. They are read several times.
     """
     spark = baskets.sparkSession
-    data = baskets.select(F.col(items).alias("items")).persist()
+    data = baskets.select(F.col(items).alias("items"))
     n = data.count()
     if n == 0:
-        data.unpersist()
         return spark.createDataFrame([], ITEMSET_SCHEMA)
     need = min_count(min_support, n)
     if need > n:
-        data.unpersist()
         return spark.createDataFrame([], ITEMSET_SCHEMA)
     threshold = (need - 0.5) / n
     model = FPGrowth(itemsCol="items", minSupport=threshold, minConfidence=1.0).fit(data)
@@ -75,9 +73,7 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
         F.col("freq").cast("long").alias("freq"),
         (F.col("freq") / F.lit(float(n))).alias("support"),
     )
-    result = materialize(result.where(F.col("freq") >= need))
-    data.unpersist()
-    return result
+    return materialize(result.where(F.col("freq") >= need))
 
 
 def association_rules(

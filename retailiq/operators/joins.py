@@ -9,31 +9,6 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 500_000
 
 
-# Facts learned about stored inputs, keyed by their file lists. They steer plans only
-# (broadcast or not, which keys to salt), so a stale entry never changes a result.
-_LEARNED: dict = {}
-
-
-def input_signature(df: DataFrame):
-    """The sorted input files of a file-based DataFrame, or None when it has none."""
-    try:
-        files = df.inputFiles()
-    except Exception:
-        return None
-    return tuple(sorted(files)) or None
-
-
-def remembered(df: DataFrame, what: tuple, compute):
-    """`compute()`, remembered per input file list of `df` (always computed for other frames)."""
-    sig = input_signature(df)
-    if sig is None:
-        return compute()
-    key = (sig,) + what
-    if key not in _LEARNED:
-        _LEARNED[key] = compute()
-    return _LEARNED[key]
-
-
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     """True when `df` has at most `max_rows` rows (counts no further than `max_rows + 1`)."""
     return df.limit(max_rows + 1).count() <= max_rows
@@ -55,18 +30,15 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 
 def hot_keys(
-    df: DataFrame, key: str, share: float = 0.01, limit: int = 64, sample_rows: int = 2_000_000
+    df: DataFrame, key: str, share: float | None = None, limit: int = 1000, sample_rows: int = 2_000_000
 ) -> list:
     """Key values that hold at least `share` of the rows, estimated from a sample of about
     `sample_rows` rows (enough to find such keys whatever the table size).
 
-    At most `limit` values are returned, so the list stays bounded whatever the
+    Without `share` a key is hot from half a shuffle partition's rows on. At most `limit` values are returned, so the list stays bounded whatever the
     data. The sample only steers the physical plan; results never depend on it.
     """
-    return remembered(df, ("hot", key, share, limit, sample_rows), lambda: _sample_hot(df, key, share, limit, sample_rows))
-
-
-def _sample_hot(df: DataFrame, key: str, share: float, limit: int, sample_rows: int) -> list:
+    share = share or 0.5 / shuffle_partitions(df)
     total = df.count()
     if total == 0:
         return []

@@ -10,31 +10,28 @@ per-bucket totals (at most a few hundred rows) supplies each bucket's offset.
 from __future__ import annotations
 
 import math
+import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast, fits_estimate, shuffle_partitions
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a result that is read several times, once, and return it as a written table.
 
-def materialize(df: DataFrame, reliable: bool = False) -> DataFrame:
-    """Keep a result that is read several times.
-
-    By default the rows are persisted (memory, spilling to disk); a lost block is
-    recomputed from a deterministic lineage. With `reliable`, and a checkpoint
-    folder named on the session (shared storage on a cluster), the rows are
-    written there and the lineage is cut: use it when the rows carry values that
-    must not change on recomputation, such as partition numbers.
+    The rows go to a new folder below the session's checkpoint directory, which
+    all executors share: they survive lost executors, never change on a second
+    read, and belong to this run alone, so no later run can reuse them by mistake.
     """
-    sc = df.sparkSession.sparkContext
-    if reliable and sc.getCheckpointDir():
-        cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    spark = df.sparkSession
+    folder = spark.sparkContext.getCheckpointDir()
+    if not folder:
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    path = f"{folder}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def default_buckets(df: DataFrame) -> int:
@@ -135,11 +132,6 @@ def ascending_key(value: Column) -> Column:
     return F.coalesce(value.cast("double"), F.lit(float("-inf")))
 
 
-# A table of at most this many rows may be ordered in one task; larger ones are
-# bucketed. Zero: every table is bucketed, so no ordering ever funnels into one task.
-SINGLE_TASK_ROWS = 0
-
-
 def _ordering(value: str, descending: bool):
     v = F.col(value)
     if descending:
@@ -149,14 +141,12 @@ def _ordering(value: str, descending: bool):
 
 def value_histogram(df: DataFrame, value: str, descending: bool = True):
     """Rows per distinct `value` (a partial aggregate, so a value shared by a huge number
-    of rows costs one row), persisted, with its size and bucket bounds from one job."""
+    of rows costs one row), written once, with its size and bucket bounds from one job."""
     _, key = _ordering(value, descending)
     hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")))
     buckets = default_buckets(df)
     stats = hist.agg(F.count(F.lit(1)).alias("n"), bounds_aggregate(key, buckets).alias("b")).collect()[0]
-    n = int(stats["n"])
-    bounds = [] if n <= SINGLE_TASK_ROWS else clean_bounds(stats["b"])
-    return hist, n, bounds
+    return hist, int(stats["n"]), clean_bounds(stats["b"])
 
 
 def value_ranks(

@@ -32,30 +32,11 @@ def approx_order_value_percentiles(
     )
 
 
-def approx_top_products(star: Star, min_share: float = 0.01, sketch_share: float = 0.004) -> DataFrame:
-    """Products on at least `min_share` of all sales lines.
+def approx_top_products(star: Star, min_share: float = 0.01) -> DataFrame:
+    """Products on at least `min_share` of all sales lines that name one.
 
-    Candidates come from a one-pass frequent-items sketch at a lower support, so
-    no product at or above `min_share` is missed and at most 1/sketch_share
-    candidates come back; their line counts are then tallied for that bounded
-    list only.
+    The sales are read once; counts per product are as few as there are products.
     """
-    lines = sales_lines(star).where(F.col("product_id").isNotNull()).select("product_id").persist()
-    total = lines.count()
-    if total == 0:
-        lines.unpersist()
-        return star.spark.createDataFrame([], "product_id bigint, lines double")
-    sketch = lines.stat.freqItems(["product_id"], support=sketch_share).collect()[0][0]
-    candidates = [int(x) for x in sketch if x is not None]
-    if not candidates:
-        lines.unpersist()
-        return star.spark.createDataFrame([], "product_id bigint, lines double")
-    counts = lines.where(F.col("product_id").isin(candidates)).groupBy("product_id").agg(
-        F.count(F.lit(1)).cast("double").alias("lines")
-    )
-    threshold = float(min_share) * total
-    # The candidate list is bounded, so the tally is small: compute it and release the lines.
-    result = materialize(counts.where(F.col("lines") >= F.lit(threshold)))
-    result.count()
-    lines.unpersist()
-    return result
+    counts = materialize(sales_lines(star).where("product_id is not null").groupBy("product_id").agg(F.count(F.lit(1)).cast("double").alias("lines")))
+    total = counts.agg(F.sum("lines")).first()[0] or 0
+    return counts.where(F.col("lines") >= min_share * total)

@@ -38,7 +38,7 @@ def customer_analytics_batch(
         audit["rows_after"],
         audit["rows_removed"],
     )
-    profiles = rfm.customer_profiles(star, as_of)
+    profiles = materialize(rfm.customer_profiles(star, as_of))
     matrix = materialize(cohorts.retention_matrix(star, offsets))
     rules = materialize(baskets.association_rules(star, min_support, min_lift))
 

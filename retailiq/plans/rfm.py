@@ -31,7 +31,6 @@ from retailiq.operators.binning import (
     width_bin,
 )
 from retailiq.operators.ranking import (
-    SINGLE_TASK_ROWS,
     ascending_key,
     bounds_aggregate,
     clean_bounds,
@@ -202,7 +201,7 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
     n = int(stats["n"])
 
     def bounds(name):
-        return [] if n <= SINGLE_TASK_ROWS else clean_bounds(stats[name])
+        return clean_bounds(stats[name])
 
     scored = add_value_bin(
         base, "Recency", "_r_bin", bins, (n, stats["r_lo"], stats["r_hi"]), bounds("r_b"), stats["r_d"]

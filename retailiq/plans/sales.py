@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from retailiq.operators.joins import BROADCAST_ROW_LIMIT, fits_broadcast, hot_keys, remembered, salted_join
+from retailiq.operators.joins import fits_broadcast, hot_keys, salted_join
 from retailiq.sources.star import Star, sales_lines
 
 ENRICHED_COLUMNS = [
@@ -30,11 +30,11 @@ ENRICHED_COLUMNS = [
 
 
 def dimension(star: Star, name: str) -> DataFrame:
-    """A dimension table, marked for broadcast when its size check passes (the answer is
-    remembered per stored file list)."""
+    """A dimension table, marked for broadcast when its size check, made once in each job, passes."""
     table = star.table(name)
-    small = remembered(table, ("fits", name, BROADCAST_ROW_LIMIT), lambda: fits_broadcast(table))
-    return F.broadcast(table) if small else table
+    if ("fits", name) not in star.memo:
+        star.memo["fits", name] = fits_broadcast(table)
+    return F.broadcast(table) if star.memo["fits", name] else table
 
 
 def hot_customers(star: Star) -> list:

@@ -1,41 +1,38 @@
-"""Batch-by-batch upsert of delivered sales rows into a fact table keyed by
-(order_id, product_id), resumable after a stop.
-
-Delivered rows are cut into batches by `loaded_at` windows. Each batch is
-appended as its own folder, then a progress marker for it is written; a batch
-is merged once its marker exists, and a restart continues after the last
-marker (re-writing an unmarked batch replaces its folder). The table's rows are
-the merge of all marked batches: per key the delivery with the latest
-`loaded_at`, ties broken by the greatest (customer_id, store_id, order_date,
-quantity, total_amount) with NULL lowest. That rule is associative,
-commutative and idempotent, so the result depends neither on batch sizes nor on
-where stops happened, and merging a batch twice changes nothing. Every
-`compact_every` batches the merged rows are written as a snapshot, so reads
-merge one snapshot plus the batches after it.
+"""Upsert delivered sales rows into a fact table keyed by (order_id, product_id), window by window.
+
+Deliveries are cut into windows of `loaded_at`. For each window the load records how
+many rows it merged and a checksum of them. A later run compares both with what is
+there now and merges every window that changed, so rows that turn up in a window
+already merged are never missed. The row with the latest `loaded_at` wins, ties
+broken by the greatest (customer_id, store_id, order_date, quantity, total_amount)
+with NULL lowest. That rule is associative, commutative and idempotent, so neither
+window sizes nor merging a window twice change the result.
+
+The table at `<target>/table` holds one row per key for any reader, in parts of
+neighbouring order ids. A merge first writes the new versions of the parts it
+touches beside the table and notes that they are complete, then replaces the parts.
+A run that finds such a note without a finished merge replaces them again, so a stop
+between any two writes loses nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retailiq.sources.star import SALES_SCHEMA
-from retailiq.streaming.ledger import batch_folder, path_exists
+from retailiq.streaming.ledger import path_exists
 
 KEY = ["order_id", "product_id"]
 TIE_BREAK = ["loaded_at", "customer_id", "store_id", "order_date", "quantity", "total_amount"]
+PART_ORDERS = 1_000_000
+EPOCH = dt.datetime(2000, 1, 1)
 
-PROGRESS_SCHEMA = T.StructType(
-    [
-        T.StructField("batch", T.LongType()),
-        T.StructField("upper", T.TimestampType()),
-        T.StructField("snapshot", T.LongType()),
-    ]
-)
+TABLE_SCHEMA = T.StructType([*SALES_SCHEMA.fields, T.StructField("part", T.LongType())])
+PROGRESS_SCHEMA = "days int, number long, rows long, checksum string, merged boolean"
 
 
 def merge_latest(rows: DataFrame) -> DataFrame:
@@ -43,83 +40,60 @@ def merge_latest(rows: DataFrame) -> DataFrame:
     columns), NULL lowest. A partial aggregate, so hot keys are harmless."""
     best = F.max(F.struct(*[F.col(c) for c in TIE_BREAK])).alias("_best")
     merged = rows.groupBy(*KEY).agg(best)
-    return merged.select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in TIE_BREAK]).select(
-        *SALES_SCHEMA.fieldNames()
-    )
-
-
-def _progress(spark: SparkSession, target: str) -> list:
-    root = os.path.join(target, "_progress")
-    if not path_exists(spark, root):
-        return []
-    return spark.read.schema(PROGRESS_SCHEMA).json(root).orderBy("batch").collect()
-
-
-def _mark(spark: SparkSession, target: str, batch: int, upper, snapshot) -> None:
-    row = [(batch, upper, snapshot)]
-    spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").json(
-        os.path.join(target, "_progress", f"batch={batch:08d}")
-    )
-
-
-def load_incrementally(
-    delivered: DataFrame,
-    target: str,
-    batch_days: int = 90,
-    compact_every: int = 8,
-    max_batches: int | None = None,
-) -> int:
-    """Merge delivered rows into the table at `target`, `batch_days` of arrivals per
-    batch, starting after the last recorded batch. Returns the batches merged now.
-    `max_batches` stops early (the next call resumes)."""
+    return merged.select(*KEY, *[F.col(f"_best.{c}").alias(c) for c in TIE_BREAK]).select(*SALES_SCHEMA.fieldNames())
+
+
+def _table(spark: SparkSession, target: str) -> DataFrame:
+    if not path_exists(spark, f"{target}/table"):
+        return spark.createDataFrame([], TABLE_SCHEMA)
+    return spark.read.schema(TABLE_SCHEMA).parquet(f"{target}/table")
+
+
+def _note(spark: SparkSession, target: str, window, merged: bool) -> None:
+    row = [(window["days"], window["number"], window["rows"], window["checksum"], merged)]
+    path = f"{target}/progress/{window['days']}-{window['number']}"
+    spark.createDataFrame(row, PROGRESS_SCHEMA).coalesce(1).write.mode("overwrite").json(path)
+
+
+def _stage(rows: DataFrame, target: str) -> None:
+    """Write new versions of the table's parts that `rows` touch."""
+    rows = rows.select(*SALES_SCHEMA.fieldNames(), F.floor(F.col("order_id") / PART_ORDERS).cast("long").alias("part"))
+    touched = [r["part"] for r in rows.select("part").distinct().collect()]
+    merged = merge_latest(_table(rows.sparkSession, target).where(F.col("part").isin(touched)).unionByName(rows).drop("part"))
+    merged.withColumn("part", F.floor(F.col("order_id") / PART_ORDERS).cast("long")).write.mode("overwrite").parquet(f"{target}/staged")
+
+
+def _publish(spark: SparkSession, target: str) -> None:
+    """Replace the staged parts in the table; doing it again changes nothing."""
+    staged = spark.read.schema(TABLE_SCHEMA).parquet(f"{target}/staged")
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part").parquet(f"{target}/table")
+
+
+def load_incrementally(delivered: DataFrame, target: str, batch_days: int = 90, max_batches: int | None = None) -> int:
+    """Merge into the table at `target` every window of `batch_days` whose deliveries
+    changed since it was merged. Returns the number of windows merged now;
+    `max_batches` stops early, and the next call resumes."""
     spark = delivered.sparkSession
-    marks = _progress(spark, target)
-    last_upper = marks[-1]["upper"] if marks else None
-    last_batch = marks[-1]["batch"] if marks else -1
-    snapshot = marks[-1]["snapshot"] if marks else None
-    todo = delivered if last_upper is None else delivered.where(F.col("loaded_at") >= F.lit(last_upper))
-    bounds = todo.agg(F.min("loaded_at"), F.max("loaded_at")).collect()[0]
-    if bounds[0] is None:
-        return 0
-    lower = last_upper or bounds[0]
-    done = 0
-    batch = last_batch
-    while lower <= bounds[1]:
-        if max_batches is not None and done >= max_batches:
-            break
-        upper = lower + dt.timedelta(days=batch_days)
-        batch += 1
-        rows = delivered.where((F.col("loaded_at") >= F.lit(lower)) & (F.col("loaded_at") < F.lit(upper)))
-        rows.select(*SALES_SCHEMA.fieldNames()).write.mode("overwrite").parquet(
-            batch_folder(os.path.join(target, "batches"), batch)
-        )
-        if compact_every and (batch + 1) % compact_every == 0:
-            merged = merge_latest(_merged_input(spark, target, snapshot, batch))
-            merged.write.mode("overwrite").parquet(os.path.join(target, "snapshots", f"upto={batch}"))
-            snapshot = batch
-        _mark(spark, target, batch, upper, snapshot)
-        lower = upper
-        done += 1
-    return done
-
-
-def _merged_input(spark: SparkSession, target: str, snapshot, upto: int) -> DataFrame:
-    """The snapshot (if any) plus every batch folder after it up to `upto`."""
-    root = os.path.join(target, "batches")
-    schema = T.StructType(list(SALES_SCHEMA.fields) + [T.StructField("batch_id", T.LongType())])
-    rows = spark.read.schema(schema).option("basePath", root).parquet(root)
-    low = -1 if snapshot is None else snapshot
-    rows = rows.where((F.col("batch_id") > low) & (F.col("batch_id") <= upto)).drop("batch_id")
-    if snapshot is not None:
-        snap = spark.read.schema(SALES_SCHEMA).parquet(os.path.join(target, "snapshots", f"upto={snapshot}"))
-        rows = snap.unionByName(rows)
-    return rows
+    notes = spark.read.schema(PROGRESS_SCHEMA).json(f"{target}/progress/*").collect() if path_exists(spark, f"{target}/progress") else []
+    for note in notes:
+        if note["merged"] is False:  # stopped while parts were being replaced
+            _publish(spark, target)
+            _note(spark, target, note, True)
+    known = {(n["days"], n["number"]): (n["rows"], n["checksum"]) for n in notes}
+    number = F.floor(F.datediff("loaded_at", F.lit(EPOCH.date())) / batch_days).cast("long")
+    checksum = F.sum(F.xxhash64(*SALES_SCHEMA.fieldNames()).cast("decimal(38,0)")).cast("string")
+    windows = delivered.groupBy(number.alias("number")).agg(F.lit(batch_days).alias("days"), F.count(F.lit(1)).alias("rows"), checksum.alias("checksum"))
+    todo = [w for w in windows.orderBy("number").collect() if known.get((w["days"], w["number"])) != (w["rows"], w["checksum"])]
+    for window in todo[:max_batches]:
+        start = EPOCH + dt.timedelta(days=window["number"] * batch_days)
+        low, high = (F.lit(str(start + dt.timedelta(days=d))).cast("timestamp") for d in (0, batch_days))
+        _stage(delivered.where((F.col("loaded_at") >= low) & (F.col("loaded_at") < high)), target)
+        _note(spark, target, window, False)
+        _publish(spark, target)
+        _note(spark, target, window, True)
+    return len(todo[:max_batches])
 
 
 def read_merged(spark: SparkSession, target: str) -> DataFrame:
-    """The fact table after every recorded batch: the latest delivery per key."""
-    marks = _progress(spark, target)
-    if not marks:
-        return spark.createDataFrame([], SALES_SCHEMA)
-    last = marks[-1]
-    return merge_latest(_merged_input(spark, target, last["snapshot"], last["batch"]))
+    """The fact table: the latest delivery per key."""
+    return _table(spark, target).drop("part")

@@ -3,9 +3,9 @@
 The delivered files are read with `readStream` in arrival order. Every query
 de-duplicates repeated deliveries against a ledger of the lines already
 accepted: within a micro-batch each line keeps its earliest copy, and a line
-already in the ledger is dropped however late the copy comes. Copies arrive at
-most `dedup_horizon_days` after the first, so the ledger lookup reads only
-ledger rows within that horizon (pruned by Parquet statistics on loaded_at).
+already in the ledger is dropped however late the copy comes. Copies share their
+order_id, so the lookup reads only the ledger rows of the batch's orders (their
+range is pruned by Parquet statistics).
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from retailiq.plans.quality import on_time
 from retailiq.sources.star import LINE_COLUMNS, SALES_SCHEMA
 from retailiq.streaming.ledger import read_batches, write_batch
 
-DEDUP_HORIZON_DAYS = 731
-
 
 def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The delivered sales files under `source` (a folder or a file glob) as a stream."""
@@ -32,16 +30,16 @@ def sales_stream(spark: SparkSession, source: str, max_files_per_trigger: int |
     return reader.parquet(source)
 
 
-def _new_lines(batch: DataFrame, ledger_root: str, batch_id: int, horizon_days: int) -> DataFrame:
+def _new_lines(batch: DataFrame, ledger_root: str, batch_id: int) -> DataFrame:
     """Lines of this batch (earliest copy each) that no earlier batch accepted."""
     spark = batch.sparkSession
     earliest = batch.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
     seen = read_batches(spark, ledger_root, SALES_SCHEMA, before=batch_id)
-    low = batch.agg(F.min("loaded_at")).collect()[0][0]
+    low, high = batch.agg(F.min("order_id"), F.max("order_id")).first()
     if low is None:
         return earliest.limit(0)
-    recent = seen.where(F.col("loaded_at") >= F.lit(low) - F.expr(f"INTERVAL {horizon_days} DAYS"))
-    keys = recent.select(*LINE_COLUMNS).distinct()
+    orders = batch.select("order_id").distinct()
+    keys = seen.where(F.col("order_id").between(low, high)).join(orders, "order_id", "left_semi").select(*LINE_COLUMNS).distinct()
     return null_safe_join(earliest, keys, LINE_COLUMNS, "left_anti").select(*SALES_SCHEMA.fieldNames())
 
 
@@ -58,14 +56,13 @@ def ingest_sales_stream(
     stream: DataFrame,
     target: str,
     checkpoint: str,
-    horizon_days: int = DEDUP_HORIZON_DAYS,
     trigger_once: bool = True,
 ):
     """Append each distinct line once, with its earliest arrival, to the fact table at
     `target` (one folder per micro-batch; the table is the union of the folders)."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(_new_lines(batch, target, batch_id, horizon_days), target, batch_id)
+        write_batch(_new_lines(batch, target, batch_id), target, batch_id)
 
     return _run(stream, checkpoint, handle, trigger_once)
 
@@ -90,7 +87,6 @@ def stream_daily_store_revenue(
     output_dir: str,
     checkpoint: str,
     lateness_days: int = 8,
-    horizon_days: int = DEDUP_HORIZON_DAYS,
     trigger_once: bool = True,
 ):
     """Per-store daily revenue from lines arriving before midnight UTC of order_date +
@@ -100,7 +96,7 @@ def stream_daily_store_revenue(
     late_root = os.path.join(output_dir, "late_rows")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = _new_lines(batch, ledger, batch_id, horizon_days).persist()
+        new = _new_lines(batch, ledger, batch_id).persist()
         write_batch(new, ledger, batch_id)
         ok = on_time("order_date", "loaded_at", lateness_days)
         write_batch(new.where(~ok), late_root, batch_id)
@@ -144,7 +140,6 @@ def stream_customer_totals(
     stream: DataFrame,
     output_dir: str,
     checkpoint: str,
-    horizon_days: int = DEDUP_HORIZON_DAYS,
     trigger_once: bool = True,
 ):
     """Keep per-customer order count, spend and last order date from the stream.
@@ -158,7 +153,7 @@ def stream_customer_totals(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = _new_lines(batch, ledger, batch_id, horizon_days).persist()
+        new = _new_lines(batch, ledger, batch_id).persist()
         write_batch(new, ledger, batch_id)
         pairs = new.select("customer_id", "order_id").distinct()
         seen = read_batches(spark, pairs_root, PAIRS_SCHEMA, before=batch_id).drop("batch_id")

@@ -17,7 +17,6 @@ from retailiq.operators.sequence import neighbours
 
 @pytest.fixture()
 def tiny_buckets(spark, monkeypatch):
-    monkeypatch.setattr(ranking, "SINGLE_TASK_ROWS", 0)
     old = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "5")
     yield

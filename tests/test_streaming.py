@@ -86,7 +86,7 @@ def test_ingest_restart_and_replay(spark, scratch_dir):
     last = max(r["batch_id"] for r in spark.read.parquet(out).select("batch_id").distinct().collect())
     from retailiq.streaming.ledger import write_batch
 
-    replay = streams._new_lines(batch, out, last, streams.DEDUP_HORIZON_DAYS)
+    replay = streams._new_lines(batch, out, last)
     write_batch(replay, out, last)
     after = sorted(map(tuple, streams.read_ingested(spark, out).collect()), key=repr)
     assert before == after
@@ -150,18 +150,56 @@ def latest_per_key(rows):
     return best
 
 
-@pytest.mark.parametrize("batch_days,compact_every", [(3, 2), (30, 0), (400, 8)])
-def test_incremental_load_resumes_and_ignores_batch_size(spark, scratch_dir, batch_days, compact_every):
+@pytest.mark.parametrize("batch_days", [3, 30, 400])
+def test_incremental_load_resumes_and_ignores_batch_size(spark, scratch_dir, batch_days):
     rows = delivered_rows()
     delivered = spark.createDataFrame(rows, SALES_SCHEMA)
     target = os.path.join(scratch_dir, "fact")
     # Stop after two batches, then resume until done.
-    incremental.load_incrementally(delivered, target, batch_days, compact_every, max_batches=2)
-    while incremental.load_incrementally(delivered, target, batch_days, compact_every, max_batches=3):
+    incremental.load_incrementally(delivered, target, batch_days, max_batches=2)
+    while incremental.load_incrementally(delivered, target, batch_days, max_batches=3):
         pass
     got = {(r["order_id"], r["product_id"]): tuple(r) for r in incremental.read_merged(spark, target).collect()}
     assert got == latest_per_key(rows)
     # Merging everything again changes nothing.
-    assert incremental.load_incrementally(delivered, target, batch_days, compact_every) == 0
+    assert incremental.load_incrementally(delivered, target, batch_days) == 0
     again = {(r["order_id"], r["product_id"]): tuple(r) for r in incremental.read_merged(spark, target).collect()}
     assert again == got
+
+
+def made_up_line(order, loaded, amount="5.00"):
+    return (order, 1, 10, 1, D("2024-01-01"), 1, Decimal(amount), loaded)
+
+
+def test_rows_delivered_into_a_merged_window_are_merged(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "fact")
+    first = [made_up_line(k, T0 + dt.timedelta(days=20 * k)) for k in (0, 2, 4)]
+    later = first + [made_up_line(k, T0 + dt.timedelta(days=20 * k)) for k in (1, 3)]
+    for rows in (first, later):
+        incremental.load_incrementally(spark.createDataFrame(rows, SALES_SCHEMA), target)
+        assert sorted(r["order_id"] for r in spark.read.parquet(f"{target}/table").collect()) == sorted(r[0] for r in rows)
+
+
+@pytest.mark.parametrize("stop_at", ["_stage", "_publish", "_note"])
+def test_load_survives_a_stop_between_writes(spark, scratch_dir, monkeypatch, stop_at):
+    target = os.path.join(scratch_dir, "fact")
+    rows = delivered_rows()
+    delivered = spark.createDataFrame(rows, SALES_SCHEMA)
+    incremental.load_incrementally(delivered, target, 30, max_batches=1)
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental, stop_at, stop)
+        with pytest.raises(RuntimeError):
+            incremental.load_incrementally(delivered, target, 30)
+    incremental.load_incrementally(delivered, target, 30)
+    assert {(r["order_id"], r["product_id"]): tuple(r) for r in incremental.read_merged(spark, target).collect()} == latest_per_key(rows)
+
+
+def test_a_copy_800_days_late_counts_once(spark, scratch_dir):
+    src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "totals")
+    write_files(spark, [made_up_line(1, T0), made_up_line(1, T0 + dt.timedelta(days=800))], src, 2)
+    streams.stream_customer_totals(streams.sales_stream(spark, stream_source(src), 1), out, os.path.join(scratch_dir, "ck"))
+    assert [(r["orders"], r["spend"]) for r in streams.read_customer_totals(spark, out).collect()] == [(1, Decimal("5.00"))]
