@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailiq.plans import approx, baskets, batch, cohorts, dashboard, models, quality, rankings, returns, rfm, sales
+from retailiq.plans import approx, arrivals, baskets, batch, cohorts, dashboard, models, quality, rankings, returns, rfm, sales
 from retailiq.sources import catalog, files
 from retailiq.sources.star import read_star, read_table
 from retailiq.streaming import incremental
@@ -352,3 +352,13 @@ def incremental_sales_load(spark, folder, output_dir=None, batch_days: int = 90)
     delivered = read_table(spark, folder, "fact_sales")
     incremental.load_incrementally(delivered, out, batch_days)
     return incremental.read_merged(spark, out)
+
+
+def late_arrival_reconciliation(spark, folder, output_dir=None):
+    out = work_dir(spark, "late_arrivals", output_dir)
+    streamed = streaming_daily_store_revenue(spark, folder, out)
+    return arrivals.late_arrival_reconciliation(read_star(spark, folder), streamed, streams.read_late_rows(spark, out))
+
+
+def signup_conversion(spark, folder):
+    return arrivals.signup_conversion(read_star(spark, folder))

@@ -1,0 +1,13 @@
+"""Late-arrival and signup reports against their reference SQL."""
+
+import pytest
+
+from compare import assert_same_rows, scale_folder, sql_text
+from retailiq import jobs
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", ["late_arrival_reconciliation", "signup_conversion"])
+def test_equals_reference(spark, name, scale):
+    folder = scale_folder(scale)
+    assert_same_rows(getattr(jobs, name)(spark, folder), folder, sql_text(name))
