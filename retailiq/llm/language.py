@@ -86,12 +86,13 @@ class LanguageModel:
 
 
 def fit_language(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 11) -> LanguageModel:
-    """Train on (language, buckets, shares); every fifth row calibrates probabilities and the rejection limit."""
+    """Train on (language, buckets, shares); every fifth row calibrates probabilities and the rejection limit.
+
+    Without any row the model knows no language, and every text is UNKNOWN.
+    """
     languages = sorted({r[0] for r in rows})
-    if not languages:
-        raise ValueError("no text with a language to learn from")
-    if len(languages) == 1:
-        return LanguageModel(languages, np.zeros((1, BUCKETS)), np.zeros(1), 0.0)
+    if len(languages) < 2:
+        return LanguageModel(languages, np.zeros((len(languages), BUCKETS)), np.zeros(len(languages)), 0.0)
     rng = np.random.default_rng(seed)
     target = np.array([languages.index(r[0]) for r in rows])
     held = np.arange(len(rows)) % 5 == 4
@@ -153,6 +154,10 @@ def _predict(model: LanguageModel) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
+                if not model.languages:
+                    n = batch.num_rows
+                    yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([UNKNOWN] * n), pa.array(np.zeros(n)), pa.array(np.zeros(n, bool))], ["doc_id", "lang_pred", "score", "accepted"])
+                    continue
                 p, letters = model.probabilities(batch.column(1)), _has_letter(batch.column(1))
                 best = np.where(letters, p.argmax(axis=1), len(names) - 1)
                 score = np.where(letters, p.max(axis=1), 0.0)

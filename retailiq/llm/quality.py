@@ -72,8 +72,9 @@ class PairwiseRanker:
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1; ACCEPT at the threshold."""
-        z = self.slope * (self.worth(features) - self.threshold) + np.log(ACCEPT / (1 - ACCEPT))
-        return 1 / (1 + np.exp(-np.clip(z, -500, 500)))
+        above = self.worth(features) - self.threshold
+        score = 1 / (1 + np.exp(-np.clip(self.slope * above + np.log(ACCEPT / (1 - ACCEPT)), -500, 500)))
+        return np.where(above >= 0, np.maximum(score, ACCEPT), score)
 
 
 def fit_ranker(features: np.ndarray, good: np.ndarray, seed: int = 7) -> PairwiseRanker:
