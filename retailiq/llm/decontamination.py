@@ -22,6 +22,8 @@ LEAST_WINDOW = 5
 LEAST_WORDS = 13
 BLOCK_WINDOWS = 1_000_000  # benchmark windows that are broadcast at once, 50 MB or less
 
+PLACEHOLDERS = ("_", "#", "%")  # a name, a number, its unit
+
 #: Words that count as a unit when they follow a number.
 UNITS = (
     "mm cm m km inch inches feet ft yards miles mg g kg grams kilograms tons pounds lb ounces ml l liters litres gallons "
@@ -30,31 +32,38 @@ UNITS = (
 ).split()
 
 
-def _words(text: Column, values: bool) -> Column:
-    """The text's words, with _ for a name, # for a number and % for its unit; followed by what each stands for if `values`."""
-    value, unit = ("$0", "$2") if values else ("", "")
-    text = F.regexp_replace(text, r"(\d)[.,:/](?=\d)", "$1_")
-    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+", f"_{value}")
-    text = F.regexp_replace(text, r"\d(?<!\w\d)[\d_]*", f" #{value} ")
-    text = F.regexp_replace(F.lower(text), rf"(#[\d_]* ) ?({'|'.join(UNITS)})\b", f"$1%{unit}")
+def _words(text: Column) -> Column:
+    """The text's words; a name as _ and itself, a number as # and its digits, the unit after it as % and itself."""
+    text = F.regexp_replace(F.translate(text, "_#", "  "), r"(\d)[.,:/](?=\d)", "$1_")
+    text = F.regexp_replace(text, r"\p{Lu}(?<=[\p{Ll},;] \p{Lu})\p{Ll}+", "_$0")
+    text = F.regexp_replace(text, r"\d(?<!\w\d)[\d_]*", " #$0 ")
+    text = F.regexp_replace(F.lower(text), rf"(#[\d_]* ) ?({'|'.join(UNITS)})\b", "$1%$2")
     return F.array_remove(F.split(text, r"[^\p{L}\p{N}_#%]+"), "")
 
 
+def _is_placeholder(word: Column) -> Column:
+    return F.substring(word, 1, 1).isin(*PLACEHOLDERS)
+
+
+def _templates(texts: DataFrame) -> DataFrame:
+    """(id, words, template) for each text; the template has bare placeholders."""
+    words = texts.select("id", _words(F.col("text")).alias("words"))
+    return words.withColumn("template", F.transform("words", lambda w: F.when(_is_placeholder(w), F.substring(w, 1, 1)).otherwise(w)))
+
+
 def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """(id, at, window) for each window of `width` words: the hash of its template."""
+    """(id, at, window, words) for each window of `width` words: the hash of its template, and the whole text's words."""
     last = F.size("words") - width
     texts = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return texts.select("id", "at", F.xxhash64(*(F.get("words", F.col("at") + k) for k in range(width))).alias("window"))
+    return texts.select("id", "at", F.xxhash64(*(F.get("template", F.col("at") + k) for k in range(width))).alias("window"), "words")
 
 
-def _changes(hits: DataFrame, texts: DataFrame, items: DataFrame) -> DataFrame:
+def _changes(hits: DataFrame, items: DataFrame) -> DataFrame:
     """(id, item, shift, steady, changed) for each alignment with placeholders: is each value replaced by one other, and does any differ?"""
-    ids = hits.select("id").distinct()
-    own = texts.join(ids, "id", "left_semi").select("id", _words(F.col("text"), True).alias("own"))
-    theirs = items.select(F.col("id").alias("item"), _words(F.col("text"), True).alias("theirs"))
-    hits = hits.join(own, "id").join(theirs, "item").withColumn("k", F.explode(F.sequence(F.lit(0), F.col("width") - 1)))
-    hits = hits.select("id", "item", "shift", F.get("theirs", F.col("item_at") + F.col("k")).alias("theirs"), F.get("own", F.col("item_at") + F.col("shift") + F.col("k")).alias("own"))
-    values = hits.where(F.col("theirs").rlike("^[_#%]")).groupBy("id", "item", "shift", "theirs").agg(F.min("own").alias("low"), F.max("own").alias("high"))
+    hits = hits.join(items.select(F.col("id").alias("item"), "words"), "item")
+    theirs = F.slice("words", F.col("item_at") + 1, F.col("width"))
+    hits = hits.select("id", "item", "shift", F.explode(F.arrays_zip(theirs.alias("theirs"), F.col("own").alias("own"))).alias("v")).select("id", "item", "shift", "v.*")
+    values = hits.where(_is_placeholder(F.col("theirs"))).groupBy("id", "item", "shift", "theirs").agg(F.min("own").alias("low"), F.max("own").alias("high"))
     return values.groupBy("id", "item", "shift").agg(F.expr("bool_and(low = high)").alias("steady"), F.expr("bool_or(low <> theirs)").alias("changed"))
 
 
@@ -73,26 +82,26 @@ def contaminated_documents(
     """
     work = Workspace(docs.sparkSession, "decontamination")
     items = benchmark.select(F.col(item_column).alias("id"), F.col(item_text_column).alias("text")).where("id is not null and text is not null").distinct()
-    templates = work.save(items.select("id", _words(F.col("text"), False).alias("words")), "templates").withColumn("n", F.size("words"))
+    templates = work.save(_templates(items), "templates").withColumn("n", F.size("words"))
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).where("id is not null and text is not null")
-    doc_words = texts.select("id", _words(F.col("text"), False).alias("words"))
+    doc_words = _templates(texts)
     width_of = F.least("n", F.lit(WINDOW))
     found = []
     for width in sorted(r["w"] for r in templates.where(F.col("n") >= LEAST_WINDOW).select(width_of.alias("w")).distinct().collect()):
-        own = templates.where(width_of == width)
-        slots = F.size(F.filter(F.slice("words", F.col("at") + 1, width), lambda w: w.isin("_", "#", "%")))
-        own = _windows(own, width).join(own, "id").select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", slots.alias("slots"))
+        slots = F.size(F.filter(F.slice("words", F.col("at") + 1, width), _is_placeholder))
+        own = _windows(templates.where(width_of == width), width).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", slots.alias("slots"))
         own = work.save(own.where(F.col("slots") <= width // 2), f"windows-{width}")
         blocks = -(-own.count() // BLOCK_WINDOWS)
         for block in range(blocks):
             part = own.where(F.pmod("window", F.lit(blocks)) == block)
+            values = F.when(F.col("slots") > 0, F.slice("words", F.col("at") + 1, width))
             hits = _windows(doc_words, width).join(F.broadcast(part), "window")
-            found.append(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", F.lit(width).alias("width"), "slots"))
+            found.append(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", F.lit(width).alias("width"), values.alias("own")))
     if not found:
         nothing = texts.join(items.select(F.col("id").alias("item")), F.lit(False))
         return nothing.select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.lit(0).alias("words"), F.lit(False).alias("changed"))
     hits = work.save(reduce(DataFrame.union, found), "hits")
-    changes = work.save(_changes(hits.where("slots > 0"), texts, items), "changes")
+    changes = work.save(_changes(hits.where("own is not null"), templates), "changes")
     hits = hits.join(changes, ["id", "item", "shift"], "left").where("steady is null or steady")
     covered = hits.select("id", "item", F.explode(F.sequence(F.col("item_at"), F.col("item_at") + F.col("width") - 1)).alias("word"), F.coalesce("changed", F.lit(False)).alias("changed"))
     covered = covered.groupBy("id", "item", "word").agg(F.bool_or("changed").alias("changed"))
