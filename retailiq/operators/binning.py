@@ -182,10 +182,15 @@ def equal_width_bins(df: DataFrame, value: str, out: str, bins: int = 5) -> Data
     return df.withColumn(out, width_bin(F.col(value), dtype, lo, hi, bins))
 
 
-def edge_bin(x: Column, edges: list) -> Column:
-    """Right-closed bin over inner edges: 1 + number of inner edges strictly below x."""
-    inner = edges[1:-1]
-    expr = F.lit(1)
-    for e in inner:
-        expr = expr + F.when(x > F.lit(e), 1).otherwise(0)
-    return expr.cast("int")
+def threshold_positions(n_rows: int, bins: int) -> list[int]:
+    """Sorted positions (0-based) of the values that `quantile_bin` starts its bins 2, 3, ... above.
+
+    A value is in bin b or higher exactly when at least ceil((b(N-1) - N + 2) / bins)
+    values are smaller, that is, when it exceeds the last of these.
+    """
+    return [-(-(b * (n_rows - 1) - n_rows + 2) // bins) - 1 for b in range(2, bins + 1)]
+
+
+def threshold_bin(x: Column, thresholds: list) -> Column:
+    """Bin of `x`: 1 + the number of thresholds strictly below it."""
+    return sum((F.when(x > F.lit(t), 1).otherwise(0) for t in thresholds), F.lit(1)).cast("int")

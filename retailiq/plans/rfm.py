@@ -10,8 +10,8 @@ reads it several times.
 from __future__ import annotations
 
 import datetime as dt
-import math
-from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +26,10 @@ from retailiq.functions.columns import (
 from retailiq.operators.binning import (
     add_position_bin,
     add_value_bin,
-    edge_bin,
+    edge_positions,
     equal_width_bins as add_equal_width_bin,
+    threshold_bin,
+    threshold_positions,
     width_bin,
 )
 from retailiq.operators.ranking import (
@@ -259,86 +261,93 @@ def equal_width_scores(star: Star, as_of=None, bins: int = 5) -> DataFrame:
     return out.select("customer_id", "recency_bin", "frequency_bin", "monetary_bin")
 
 
-def _approx_bin(df: DataFrame, value: Column, dtype, edges: list, lo, hi, bins: int) -> Column:
-    if lo == hi or len(edges) < 2:
-        return F.lit((bins + 1) // 2)
-    if any(edges[k] == edges[k + 1] for k in range(len(edges) - 1)):
-        return width_bin(value, dtype, lo, hi, bins)
-    return edge_bin(value, edges)
+def _probability(position: int, rows: int) -> float:
+    """The percentile that stands for a 0-based sorted position among `rows` values."""
+    return (position + 0.5) / rows
+
+
+def _approx_thresholds(base: DataFrame, columns: list[str], n: int, bins: int, accuracy: int) -> dict[str, list | None]:
+    """Approximate bin thresholds of each column, or None where quantile edges collide.
+
+    Edges collide when one value fills all positions of some pair. Such a value
+    also lies halfway between them, far from where an approximate percentile could
+    miss it, so counting the rows below and up to the value found there decides exactly.
+    """
+    pairs = edge_positions(n, bins)
+    wanted = [_probability(p, n) for p in threshold_positions(n, bins) + [(a + b) // 2 for a, b in pairs]]
+    found = base.agg(*[F.percentile_approx(c, wanted, accuracy).alias(c) for c in columns]).collect()[0]
+    middles = {c: found[c][bins - 1 :] for c in columns}
+    counts = base.agg(
+        *[
+            F.count_if(F.col(c) < F.lit(v) if side == "below" else F.col(c) <= F.lit(v)).alias(f"{c}_{k}_{side}")
+            for c in columns
+            for k, v in enumerate(middles[c])
+            for side in ("below", "upto")
+        ]
+    ).collect()[0]
+    return {
+        c: None
+        if any(counts[f"{c}_{k}_below"] <= a and b < counts[f"{c}_{k}_upto"] for k, (a, b) in enumerate(pairs))
+        else list(found[c][: bins - 1])
+        for c in columns
+    }
 
 
 def _approx_position_bin(base: DataFrame, n: int, bins: int, accuracy: int) -> Column:
-    """F from approximate edges in (Frequency, customer_id) order.
+    """F from approximate thresholds in (Frequency, customer_id) order.
 
-    Edge k sits at position P_k = 1 + (N-1)k/bins; a customer is above it when
-    its position exceeds P_k. The Frequency value at each edge, and the rows
-    before and within that value, come from the (small) Frequency histogram;
-    only the customer_id at which the edge falls inside its Frequency group is
+    The Frequency value at each threshold's position, and the rows before and
+    within that value, come from the (small) Frequency histogram; only the
+    customer_id at which the threshold falls inside its Frequency group is
     estimated, by an approximate percentile over that group.
     """
     ranks = value_ranks(base, "Frequency", descending=False)
-    edges = [1 + Fraction(n - 1) * k / bins for k in range(1, bins)]
-    cond = None
-    for p in edges:
-        term = (F.col("rows_before") < F.lit(float(p))) & (F.col("rows_before") + F.col("rows") >= F.lit(float(p)))
-        cond = term if cond is None else cond | term
-    found = ranks.where(cond).select("Frequency", "rows_before", "rows").collect()
-    parts = []
-    for p in edges:
-        row = next(r for r in found if r["rows_before"] < p <= r["rows_before"] + r["rows"])
-        # Rows of the edge's Frequency group at or below the edge position.
-        inside = math.floor(p - row["rows_before"])
-        parts.append((row["Frequency"], inside, row["rows"]))
-    probes = [
-        F.percentile_approx(
-            F.when(F.col("Frequency") == F.lit(f), F.col("customer_id")), [inside / rows], accuracy
-        )[0].alias(f"_e{i}")
-        for i, (f, inside, rows) in enumerate(parts)
-        if inside >= 1
+    positions = threshold_positions(n, bins)
+    holds = [(F.col("rows_before") <= p) & (F.col("rows_before") + F.col("rows") > p) for p in positions]
+    found = ranks.where(reduce(or_, holds)).select("Frequency", "rows_before", "rows").collect()
+    groups = [next(r for r in found if r["rows_before"] <= p < r["rows_before"] + r["rows"]) for p in positions]
+    ids = base.agg(
+        *[
+            F.percentile_approx(
+                F.when(F.col("Frequency") == F.lit(g["Frequency"]), F.col("customer_id")),
+                _probability(p - g["rows_before"], g["rows"]),
+                accuracy,
+            )
+            for p, g in zip(positions, groups)
+        ]
+    ).collect()[0]
+    above = [
+        (F.col("Frequency") > g["Frequency"]) | ((F.col("Frequency") == g["Frequency"]) & (F.col("customer_id") > i))
+        for g, i in zip(groups, ids)
     ]
-    ids = base.agg(*probes).collect()[0] if probes else {}
-    expr = F.lit(1)
-    for i, (f, inside, _rows) in enumerate(parts):
-        above = F.col("Frequency") > F.lit(f)
-        if inside >= 1:
-            above = above | ((F.col("Frequency") == F.lit(f)) & (F.col("customer_id") > F.lit(ids[f"_e{i}"])))
-        else:
-            above = above | (F.col("Frequency") == F.lit(f))
-        expr = expr + F.when(above, 1).otherwise(0)
-    return expr
+    return sum((F.when(a, 1).otherwise(0) for a in above), F.lit(1))
 
 
 def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 10000) -> DataFrame:
-    """RFM scores whose quintile edges are approximate order statistics: aggregate passes
+    """RFM scores whose bin thresholds are approximate order statistics: aggregate passes
     and no rank join or sort of customers, at the price of rare off-by-one scores near
-    an edge."""
+    a threshold. With fewer than `accuracy` customers the scores are exact."""
     base = materialize(rfm_base_cleaned(star, as_of))
-    probs = [k / bins for k in range(bins + 1)]
+    values = ["Recency", "Monetary"]
     stats = base.agg(
-        F.percentile_approx("Recency", probs, accuracy).alias("r"),
-        F.percentile_approx("Monetary", probs, accuracy).alias("m"),
-        F.min("Recency").alias("r_lo"),
-        F.max("Recency").alias("r_hi"),
-        F.min("Monetary").alias("m_lo"),
-        F.max("Monetary").alias("m_hi"),
-        F.count(F.lit(1)).alias("n"),
+        F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{c}_{f.__name__}") for c in values for f in (F.min, F.max)]
     ).collect()[0]
     n = int(stats["n"])
-    if n == 0:
-        return base.select(*SCORE_COLUMNS[:4]).withColumns(
-            {c: F.lit(None).cast("int") for c in ["R", "F", "M"]}
-        ).transform(_with_score_code)
-    schema = base.schema
-    r_bin = _approx_bin(base, F.col("Recency"), schema["Recency"].dataType, list(stats["r"]),
-                        stats["r_lo"], stats["r_hi"], bins)
-    m_bin = _approx_bin(base, F.col("Monetary"), schema["Monetary"].dataType, list(stats["m"]),
-                        stats["m_lo"], stats["m_hi"], bins)
-    f_bin = F.lit((bins + 1) // 2) if n <= 1 else _approx_position_bin(base, n, bins, accuracy)
+    middle = F.lit((bins + 1) // 2)
+    found = dict.fromkeys([*values, "Frequency"], middle)
+    if n > 1:
+        thresholds = _approx_thresholds(base, values, n, bins, accuracy)
+        for c in values:
+            if thresholds[c] is None:
+                found[c] = width_bin(F.col(c), base.schema[c].dataType, stats[f"{c}_min"], stats[f"{c}_max"], bins)
+            else:
+                found[c] = threshold_bin(F.col(c), thresholds[c])
+        found["Frequency"] = _approx_position_bin(base, n, bins, accuracy)
     scored = base.select(
         *SCORE_COLUMNS[:4],
-        (F.lit(bins + 1) - r_bin).cast("int").alias("R"),
-        f_bin.cast("int").alias("F"),
-        m_bin.cast("int").alias("M"),
+        (F.lit(bins + 1) - found["Recency"]).cast("int").alias("R"),
+        found["Frequency"].cast("int").alias("F"),
+        found["Monetary"].cast("int").alias("M"),
     )
     return _with_score_code(scored).select(*SCORE_COLUMNS)
 

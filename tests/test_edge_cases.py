@@ -4,6 +4,7 @@ All customers, orders and baskets here are made up for the tests."""
 
 import datetime as dt
 import itertools
+import random
 from decimal import Decimal
 
 import pytest
@@ -65,6 +66,17 @@ def test_value_bins_empty(spark):
     assert binning.add_value_bin(df, "x", "b").count() == 0
 
 
+def test_thresholds_equal_the_rank_formula():
+    rng = random.Random(4)
+    for _ in range(2000):
+        values = sorted(rng.randint(0, 40) for _ in range(rng.randint(2, 60)))
+        n = len(values)
+        thresholds = [values[p] for p in binning.threshold_positions(n, 5)]
+        for x in values:
+            smaller = sum(v < x for v in values)
+            assert max(1, (5 * smaller + n - 2) // (n - 1)) == 1 + sum(x > t for t in thresholds)
+
+
 def test_segment_grid(spark):
     grid = spark.createDataFrame(list(itertools.product(range(1, 6), range(1, 6))), "R int, F int")
     counts = {r["s"]: r["count"] for r in grid.groupBy(score_segment("R", "F").alias("s")).count().collect()}
