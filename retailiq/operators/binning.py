@@ -8,32 +8,20 @@ Semantics, with N values, n bins and sorted values v[0..N-1]:
   max(1, ceil(n(x - min) / (max - min))).
 * Otherwise the quantile bin max(1, floor((n(r-1) + N - 2) / (N - 1))), r the
   1-based ascending rank with ties sharing the lowest rank. This is exactly a
-  right-closed bin over linearly interpolated quantile edges.
+  right-closed bin over linearly interpolated quantile edges, and the same as
+  counting which of n - 1 order statistics the value exceeds.
 
-All arithmetic is on integers (days, counts, or cents), so it is exact. The
-data reaches the driver only as N, min, max and at most 2n order statistics.
+All arithmetic is on integers (days, counts, or cents), so it is exact. Rows are
+neither ranked nor joined: a few order statistics turn each bin into an expression.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from retailiq.operators.joins import bounded_broadcast, fits_estimate
-from retailiq.operators.ranking import materialize, row_positions, value_ranks
-
-
-@dataclass
-class BinPlan:
-    """What the driver learned about a column: its size, range and chosen method."""
-
-    n_rows: int
-    minimum: object
-    maximum: object
-    method: str  # "middle", "quantile" or "width"
+from retailiq.operators.selection import order_statistics
 
 
 def edge_positions(n_rows: int, bins: int) -> list[tuple[int, int]]:
@@ -58,14 +46,6 @@ def _lit(value, dtype: T.DataType) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _int_div(num: Column, den: Column) -> Column:
-    """Floor division of longs with den > 0, exactly: the decimal quotient is rounded,
-    so the result is corrected by comparing the remainder against the divisor."""
-    q = F.floor(num.cast(T.DecimalType(38, 0)) / den.cast(T.DecimalType(38, 0))).cast("long")
-    rem = num - q * den
-    return F.when(rem >= den, q + 1).when(rem < 0, q - 1).otherwise(q)
-
-
 def width_bin(x: Column, dtype: T.DataType, minimum, maximum, bins: int = 5) -> Column:
     """Equal-width bin, right-closed, with the minimum in bin 1; middle bin if max == min."""
     if minimum == maximum:
@@ -73,103 +53,7 @@ def width_bin(x: Column, dtype: T.DataType, minimum, maximum, bins: int = 5) ->
     a = _as_integer(x - _lit(minimum, dtype), dtype)
     b = _as_integer(_lit(maximum, dtype) - _lit(minimum, dtype), dtype)
     # ceil(bins * a / b) = floor((bins * a + b - 1) / b) for a >= 0, b > 0.
-    return F.greatest(F.lit(1), _int_div(a * F.lit(bins) + b - F.lit(1), b)).cast("int")
-
-
-def quantile_bin(rank: Column, n_rows: int, bins: int = 5) -> Column:
-    """max(1, floor((bins(r-1) + N - 2) / (N - 1))) in exact integer arithmetic."""
-    num = (rank.cast("long") - 1) * F.lit(bins) + F.lit(n_rows - 2)
-    return F.greatest(F.lit(1), _int_div(num, F.lit(n_rows - 1).cast("long"))).cast("int")
-
-
-def plan_value_bins(
-    ranks: DataFrame, value: str, bins: int = 5, n_rows: int | None = None, lo=None, hi=None
-) -> BinPlan:
-    """Decide the method for `value` from its per-value rank table (see value_ranks).
-    N, min and max are read from the table unless given."""
-    if n_rows is None:
-        stats = ranks.agg(
-            F.sum("rows").alias("n"), F.min(value).alias("lo"), F.max(value).alias("hi")
-        ).collect()[0]
-        n_rows, lo, hi = int(stats["n"] or 0), stats["lo"], stats["hi"]
-    if n_rows == 0:
-        return BinPlan(0, None, None, "middle")
-    if n_rows == 1 or lo == hi:
-        return BinPlan(n_rows, lo, hi, "middle")
-    pairs = edge_positions(n_rows, bins)
-    wanted = sorted({p for pair in pairs for p in pair})
-    cond = None
-    for p in wanted:
-        term = (F.col("rows_before") <= p) & (F.col("rows_before") + F.col("rows") > p)
-        cond = term if cond is None else cond | term
-    found = ranks.where(cond).select(value, "rows_before", "rows").collect()
-    at = {}
-    for row in found:
-        for p in wanted:
-            if row["rows_before"] <= p < row["rows_before"] + row["rows"]:
-                at[p] = row[value]
-    collide = any(at[a] == at[b] for a, b in pairs)
-    return BinPlan(n_rows, lo, hi, "width" if collide else "quantile")
-
-
-def add_value_bin(
-    df: DataFrame,
-    value: str,
-    out: str,
-    bins: int = 5,
-    stats: tuple | None = None,
-    bounds: list[float] | None = None,
-    distinct_estimate: float | None = None,
-) -> DataFrame:
-    """Add the bin of `value` (non-NULL) as column `out`. `stats` = (N, min, max), the
-    bucket `bounds` and an estimate of the number of distinct values may come from one
-    aggregate shared with other columns."""
-    dtype = df.schema[value].dataType
-    ranks = materialize(value_ranks(df, value, descending=False, bounds=bounds))
-    n_rows, lo, hi = stats if stats is not None else (None, None, None)
-    plan = plan_value_bins(ranks, value, bins, n_rows, lo, hi)
-    if plan.method == "middle":
-        result = df.withColumn(out, F.lit((bins + 1) // 2))
-    elif plan.method == "width":
-        result = df.withColumn(out, width_bin(F.col(value), dtype, plan.minimum, plan.maximum, bins))
-    else:
-        lookup = ranks.select(
-            F.col(value).alias("_bin_value"),
-            quantile_bin(F.col("rows_before") + 1, plan.n_rows, bins).alias(out),
-        )
-        if distinct_estimate is not None and fits_estimate(distinct_estimate):
-            lookup = F.broadcast(lookup)
-        elif distinct_estimate is None:
-            lookup = bounded_broadcast(lookup)
-        result = df.join(lookup, df[value] == lookup["_bin_value"], "inner").drop("_bin_value")
-    return result
-
-
-def add_position_bin(
-    df: DataFrame,
-    major: str,
-    minor: str,
-    out: str,
-    bins: int = 5,
-    n_rows: int | None = None,
-    bounds: list[float] | None = None,
-    major_distinct_estimate: float | None = None,
-) -> DataFrame:
-    """Add the bin of each row's position 1..N in (`major`, `minor`) order as column `out`."""
-    if n_rows is None:
-        n_rows = df.count()
-    if n_rows <= 1:
-        return df.withColumn(out, F.lit((bins + 1) // 2))
-    positioned = row_positions(
-        df, major, minor, "_position", bounds=bounds, major_distinct_estimate=major_distinct_estimate
-    )
-    # Positions are 1..N, all distinct: v[p] = p + 1.
-    collide = any(a == b for a, b in edge_positions(n_rows, bins))
-    if collide:
-        expr = width_bin(F.col("_position"), T.LongType(), 1, n_rows, bins)
-    else:
-        expr = quantile_bin(F.col("_position"), n_rows, bins)
-    return positioned.withColumn(out, expr).drop("_position")
+    return F.greatest(F.lit(1), F.call_function("div", a * F.lit(bins) + b - F.lit(1), b)).cast("int")
 
 
 def equal_width_bins(df: DataFrame, value: str, out: str, bins: int = 5) -> DataFrame:
@@ -183,7 +67,7 @@ def equal_width_bins(df: DataFrame, value: str, out: str, bins: int = 5) -> Data
 
 
 def threshold_positions(n_rows: int, bins: int) -> list[int]:
-    """Sorted positions (0-based) of the values that `quantile_bin` starts its bins 2, 3, ... above.
+    """Sorted positions (0-based) of the values above which quantile bins 2, 3, ... start.
 
     A value is in bin b or higher exactly when at least ceil((b(N-1) - N + 2) / bins)
     values are smaller, that is, when it exceeds the last of these.
@@ -194,3 +78,48 @@ def threshold_positions(n_rows: int, bins: int) -> list[int]:
 def threshold_bin(x: Column, thresholds: list) -> Column:
     """Bin of `x`: 1 + the number of thresholds strictly below it."""
     return sum((F.when(x > F.lit(t), 1).otherwise(0) for t in thresholds), F.lit(1)).cast("int")
+
+
+def quantile_bins(df: DataFrame, values: list[str], bins: int = 5, order: tuple[str, str] | None = None) -> list[Column]:
+    """The bin of each of `values` as an expression over `df`.
+
+    With `order` = (major, minor), the last expression is the bin of each row's
+    position in that order, which must be unique. No column may hold NULLs.
+    """
+    names = [*values, *(order or [])]
+    numbers = {c: _as_integer(F.col(c), df.schema[c].dataType) for c in names}
+    rows = df.select(*[x.alias(c) for c, x in numbers.items()])
+    stats = rows.agg(F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{f.__name__}_{c}") for c in names for f in (F.min, F.max)])
+    stats = stats.collect()[0]
+    n = stats["n"]
+    if n < 2:
+        return [F.lit((bins + 1) // 2)] * (len(values) + (order is not None))
+    ranges = {c: (stats[f"min_{c}"], stats[f"max_{c}"]) for c in names}
+    starts, edges = threshold_positions(n, bins), edge_positions(n, bins)
+    wanted = {c: {*starts, *(p for pair in edges for p in pair)} for c in values}
+    if order:
+        wanted.setdefault(order[0], set(starts))
+    at = order_statistics(rows, wanted, ranges)
+    found = []
+    for c in values:
+        if any(at[c][a].value == at[c][b].value for a, b in edges):
+            found.append(width_bin(numbers[c], T.LongType(), *ranges[c], bins))
+        else:
+            found.append(threshold_bin(numbers[c], [at[c][p].value for p in starts]))
+    if order:
+        major, minor = order
+        groups = [at[major][p] for p in starts]
+        inside: dict[str, set[int]] = {}
+        for p, g in zip(starts, groups):
+            inside.setdefault(str(g.value), set()).add(p - g.before)
+        members = rows.select(*[F.when(F.col(major) == int(v), F.col(minor)).alias(v) for v in inside])
+        last = order_statistics(members, inside, dict.fromkeys(inside, ranges[minor]))
+        limits = [(g.value, last[str(g.value)][p - g.before].value) for p, g in zip(starts, groups)]
+        found.append(position_bin(numbers[major], numbers[minor], limits))
+    return found
+
+
+def position_bin(major: Column, minor: Column, limits: list[tuple[int, int]]) -> Column:
+    """1 + the number of `limits` that come before (`major`, `minor`)."""
+    above = [(major > F.lit(a)) | ((major == F.lit(a)) & (minor > F.lit(b))) for a, b in limits]
+    return sum((F.when(x, 1).otherwise(0) for x in above), F.lit(1)).cast("int")

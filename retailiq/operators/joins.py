@@ -14,12 +14,6 @@ def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def fits_estimate(estimated_rows: float, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when a row-count estimate (HyperLogLog, a few percent off) with a 25% margin
-    stays within `max_rows`."""
-    return estimated_rows * 1.25 <= max_rows
-
-
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Mark `df` for broadcast when its row count is proven small, else leave it to a shuffle join."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df

@@ -10,8 +10,6 @@ reads it several times.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,22 +22,16 @@ from retailiq.functions.columns import (
     score_segment,
 )
 from retailiq.operators.binning import (
-    add_position_bin,
-    add_value_bin,
     edge_positions,
     equal_width_bins as add_equal_width_bin,
+    position_bin,
+    quantile_bins,
     threshold_bin,
     threshold_positions,
     width_bin,
 )
-from retailiq.operators.ranking import (
-    ascending_key,
-    bounds_aggregate,
-    clean_bounds,
-    default_buckets,
-    materialize,
-    value_ranks,
-)
+from retailiq.operators.ranking import materialize
+from retailiq.operators.selection import order_statistics
 from retailiq.plans.sales import clean_lines_by_customer, complete_customers
 from retailiq.sources.star import Star, sales_lines
 
@@ -183,36 +175,10 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
     """Add R, F, M, RFM_Score and RFM_Total to a materialized per-customer table.
 
     R bins Recency with labels reversed, M bins Monetary, and F bins each
-    customer's position in (Frequency, customer_id) order. One aggregate gives
-    N, the ranges and the bucket boundaries of all three columns.
+    customer's position in (Frequency, customer_id) order.
     """
-    buckets = default_buckets(base)
-    stats = base.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("Recency").alias("r_lo"),
-        F.max("Recency").alias("r_hi"),
-        F.min("Monetary").alias("m_lo"),
-        F.max("Monetary").alias("m_hi"),
-        bounds_aggregate(ascending_key(F.col("Recency")), buckets).alias("r_b"),
-        bounds_aggregate(ascending_key(F.col("Monetary")), buckets).alias("m_b"),
-        bounds_aggregate(F.col("customer_id"), buckets).alias("f_b"),
-        F.approx_count_distinct("Recency").alias("r_d"),
-        F.approx_count_distinct("Monetary").alias("m_d"),
-        F.approx_count_distinct("Frequency").alias("f_d"),
-    ).collect()[0]
-    n = int(stats["n"])
-
-    def bounds(name):
-        return clean_bounds(stats[name])
-
-    scored = add_value_bin(
-        base, "Recency", "_r_bin", bins, (n, stats["r_lo"], stats["r_hi"]), bounds("r_b"), stats["r_d"]
-    )
-    scored = scored.withColumn("R", (F.lit(bins + 1) - F.col("_r_bin")).cast("int")).drop("_r_bin")
-    scored = add_value_bin(
-        scored, "Monetary", "M", bins, (n, stats["m_lo"], stats["m_hi"]), bounds("m_b"), stats["m_d"]
-    )
-    scored = add_position_bin(scored, "Frequency", "customer_id", "F", bins, n, bounds("f_b"), stats["f_d"])
+    recency, monetary, frequency = quantile_bins(base, ["Recency", "Monetary"], bins, ("Frequency", "customer_id"))
+    scored = base.withColumns({"R": (F.lit(bins + 1) - recency).cast("int"), "F": frequency, "M": monetary})
     return _with_score_code(scored)
 
 
@@ -293,34 +259,24 @@ def _approx_thresholds(base: DataFrame, columns: list[str], n: int, bins: int, a
     }
 
 
-def _approx_position_bin(base: DataFrame, n: int, bins: int, accuracy: int) -> Column:
-    """F from approximate thresholds in (Frequency, customer_id) order.
+def _approx_position_bin(base: DataFrame, n: int, most: int, bins: int, accuracy: int) -> Column:
+    """F from approximate thresholds in (Frequency, customer_id) order; no Frequency is above `most`.
 
-    The Frequency value at each threshold's position, and the rows before and
-    within that value, come from the (small) Frequency histogram; only the
-    customer_id at which the threshold falls inside its Frequency group is
-    estimated, by an approximate percentile over that group.
+    The Frequency at each threshold's position is exact. Only the customer_id at
+    which the threshold falls inside its Frequency group is estimated, by an
+    approximate percentile over that group.
     """
-    ranks = value_ranks(base, "Frequency", descending=False)
     positions = threshold_positions(n, bins)
-    holds = [(F.col("rows_before") <= p) & (F.col("rows_before") + F.col("rows") > p) for p in positions]
-    found = ranks.where(reduce(or_, holds)).select("Frequency", "rows_before", "rows").collect()
-    groups = [next(r for r in found if r["rows_before"] <= p < r["rows_before"] + r["rows"]) for p in positions]
+    at = order_statistics(base, {"Frequency": set(positions)}, {"Frequency": (0, most)})["Frequency"]
+    own = [F.col("Frequency") == F.lit(at[p].value) for p in positions]
+    sizes = base.agg(*[F.count_if(g) for g in own]).collect()[0]
     ids = base.agg(
         *[
-            F.percentile_approx(
-                F.when(F.col("Frequency") == F.lit(g["Frequency"]), F.col("customer_id")),
-                _probability(p - g["rows_before"], g["rows"]),
-                accuracy,
-            )
-            for p, g in zip(positions, groups)
+            F.percentile_approx(F.when(g, F.col("customer_id")), _probability(p - at[p].before, size), accuracy)
+            for p, g, size in zip(positions, own, sizes)
         ]
     ).collect()[0]
-    above = [
-        (F.col("Frequency") > g["Frequency"]) | ((F.col("Frequency") == g["Frequency"]) & (F.col("customer_id") > i))
-        for g, i in zip(groups, ids)
-    ]
-    return sum((F.when(a, 1).otherwise(0) for a in above), F.lit(1))
+    return position_bin(F.col("Frequency"), F.col("customer_id"), [(at[p].value, i) for p, i in zip(positions, ids)])
 
 
 def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 10000) -> DataFrame:
@@ -330,7 +286,7 @@ def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 100
     base = materialize(rfm_base_cleaned(star, as_of))
     values = ["Recency", "Monetary"]
     stats = base.agg(
-        F.count(F.lit(1)).alias("n"), *[f(c).alias(f"{c}_{f.__name__}") for c in values for f in (F.min, F.max)]
+        F.count(F.lit(1)).alias("n"), F.max("Frequency").alias("most"), *[f(c).alias(f"{c}_{f.__name__}") for c in values for f in (F.min, F.max)]
     ).collect()[0]
     n = int(stats["n"])
     middle = F.lit((bins + 1) // 2)
@@ -342,7 +298,7 @@ def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 100
                 found[c] = width_bin(F.col(c), base.schema[c].dataType, stats[f"{c}_min"], stats[f"{c}_max"], bins)
             else:
                 found[c] = threshold_bin(F.col(c), thresholds[c])
-        found["Frequency"] = _approx_position_bin(base, n, bins, accuracy)
+        found["Frequency"] = _approx_position_bin(base, n, stats["most"], bins, accuracy)
     scored = base.select(
         *SCORE_COLUMNS[:4],
         (F.lit(bins + 1) - found["Recency"]).cast("int").alias("R"),

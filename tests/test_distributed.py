@@ -11,7 +11,7 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from retailiq.operators import joins, ranking
+from retailiq.operators import binning, joins, ranking, selection
 from retailiq.operators.sequence import neighbours
 
 
@@ -57,13 +57,23 @@ def test_attach_ranks_equals_definition(spark, tiny_buckets, values):
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
-@given(freqs=st.lists(st.integers(1, 4), min_size=1, max_size=150))
-def test_row_positions_equal_sorted_order(spark, tiny_buckets, freqs):
-    rows = [(f, 1000 - 7 * i) for i, f in enumerate(freqs)]
+@given(freqs=st.lists(st.integers(1, 4), min_size=2, max_size=150))
+def test_position_bins_equal_sorted_order(spark, tiny_buckets, freqs):
+    rows = [(f, 10_000_019 * (500 - 7 * i)) for i, f in enumerate(freqs)]
     df = spark.createDataFrame(rows, "f long, id long")
-    got = {(r["f"], r["id"]): r["position"] for r in ranking.row_positions(df, "f", "id").collect()}
-    want = {key: pos + 1 for pos, key in enumerate(sorted(rows))}
-    assert got == want
+    got = {(r["f"], r["id"]): r["b"] for r in df.withColumn("b", *binning.quantile_bins(df, [], order=("f", "id"))).collect()}
+    n = len(rows)
+    assert got == {key: max(1, (5 * before + n - 2) // (n - 1)) for before, key in enumerate(sorted(rows))}
+
+
+def test_order_statistics_equal_sorted_values(spark):
+    rnd = random.Random(8)
+    wide = [rnd.choice([rnd.randint(-50, 50), rnd.randint(0, 10**14), 7]) for _ in range(500)]
+    df = spark.createDataFrame([(v, None if k % 3 else v % 10) for k, v in enumerate(wide)], "wide long, few long")
+    few = sorted(v % 10 for v in wide[::3])
+    found = selection.order_statistics(df, {"wide": {0, 1, 250, 499}, "few": {0, 90, 400}}, {"wide": (-50, 10**14), "few": (0, 9)})
+    assert found["wide"] == {p: (v, sorted(wide).index(v)) for p in (0, 1, 250, 499) for v in [sorted(wide)[p]]}
+    assert found["few"] == {p: (few[p], few.index(few[p])) for p in (0, 90)}  # only 167 values, so none at 400
 
 
 def test_neighbours_with_one_group_over_many_buckets(spark):
@@ -104,13 +114,9 @@ def test_salted_join_equals_plain_join(spark):
         ), how
 
 
-def test_value_bins_do_not_depend_on_buckets(spark, tiny_buckets):
-    from retailiq.operators import binning
-
+def test_value_bins_with_heavy_ties_equal_the_rank_formula(spark):
     rnd = random.Random(11)
-    rows = [(i, rnd.choice([1, 2, 2, 3, 5, 8, 8, 8, 13, 21])) for i in range(300)]
-    df = spark.createDataFrame(rows, "id long, x long")
-    bucketed = {r["id"]: r["b"] for r in binning.add_value_bin(df, "x", "b").collect()}
-    spark.conf.set("spark.sql.shuffle.partitions", "1")
-    single = {r["id"]: r["b"] for r in binning.add_value_bin(df, "x", "b").collect()}
-    assert bucketed == single
+    values = [rnd.choice([1, 2, 3, 4, 5, 8, 8, 9, 13, 21]) for _ in range(300)]
+    df = spark.createDataFrame(list(enumerate(values)), "id long, x long")
+    got = {r["id"]: r["b"] for r in df.withColumn("b", *binning.quantile_bins(df, ["x"])).collect()}
+    assert got == {i: max(1, (5 * sum(v < x for v in values) + 298) // 299) for i, x in enumerate(values)}

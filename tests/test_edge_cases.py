@@ -57,13 +57,13 @@ def test_dirty_rows_leave_cleaning_but_count_in_raw_measures(spark):
 )
 def test_value_bins(spark, values, expected):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, x int")
-    got = sorted((r["id"], r["b"]) for r in binning.add_value_bin(df, "x", "b").collect())
+    got = sorted((r["id"], r["b"]) for r in df.withColumn("b", *binning.quantile_bins(df, ["x"])).collect())
     assert [b for _, b in got] == expected
 
 
 def test_value_bins_empty(spark):
     df = spark.createDataFrame([], "id long, x int")
-    assert binning.add_value_bin(df, "x", "b").count() == 0
+    assert df.withColumn("b", *binning.quantile_bins(df, ["x"])).count() == 0
 
 
 def test_thresholds_equal_the_rank_formula():

@@ -8,6 +8,8 @@ import pytest
 from compare import data_root
 
 from retailiq import jobs
+from retailiq.operators.ranking import materialize
+from retailiq.plans.rfm import score_customers
 
 AS_OF = "2025-01-01"
 
@@ -45,6 +47,12 @@ def test_customer_sized_work_is_not_funnelled_into_one_partition(spark, folder,
     assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
 
 
+def test_scoring_neither_ranks_nor_joins_customers(spark, folder):
+    base = materialize(jobs.rfm_base_cleaned(spark, folder, AS_OF))
+    plan = executed_plan(score_customers(base))
+    assert "Window" not in plan and "Join" not in plan and "Exchange" not in plan
+
+
 def test_cleaning_filters_reach_the_fact_scan(spark, folder):
     df = jobs.rfm_base_cleaned(spark, folder, AS_OF)
     text = df._jdf.queryExecution().explainString(
