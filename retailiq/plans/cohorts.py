@@ -1,59 +1,48 @@
 """Monthly cohort analysis: first purchases, buyers per month offset, retention and revenue.
 
-Cleaned lines first collapse to one row per (customer, purchase month), a
-partial aggregate that leaves even the busiest account with one row per month.
-Cohorts come from a window over each customer's months (bounded by the number
-of months, not by the number of orders), so no task ever holds a whole account's
-history.
+One aggregate turns the cleaned lines into one row per customer: the first purchase
+and the set of months with purchases. It is partial, so even the busiest account
+adds only its few months to the shuffle, and repeated deliveries need no removal.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import month_index, round_half_even
 from retailiq.operators.joins import salted_join
+from retailiq.operators.ranking import materialize
 from retailiq.plans.sales import clean_lines_by_customer, complete_customers, hot_customers
 from retailiq.sources.star import Star
 
 DEFAULT_OFFSETS = list(range(13))
 
 
-def _clean_lines(star: Star, before=None) -> DataFrame:
-    lines = clean_lines_by_customer(star)
-    if before is not None:
-        lines = lines.where(F.col("order_date") < F.lit(str(before)).cast("date"))
-    return lines
+def _customers_with_months(star: Star) -> DataFrame:
+    """Each buying customer's first purchase, the month of it, and all months with purchases."""
+    lines = clean_lines_by_customer(star, with_repeats=True)
+    found = lines.groupBy("customer_id").agg(
+        F.min("order_date").alias("first_purchase_date"), F.collect_set(F.trunc("order_date", "month")).alias("months")
+    )
+    found = found.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
+    return found.withColumn("cohort_month", F.trunc("first_purchase_date", "month"))
+
+
+def _months_since_join(month: str) -> Column:
+    return (month_index(month) - month_index("cohort_month")).cast("int").alias("months_since_join")
 
 
 def customer_months(star: Star) -> DataFrame:
-    """One row per (customer_id, month) with clean purchases, tagged with the customer's
-    cohort month, first purchase date and months since joining."""
-    lines = _clean_lines(star)
-    months = lines.groupBy("customer_id", F.trunc("order_date", "month").alias("month")).agg(
-        F.min("order_date").alias("_first")
-    )
-    months = months.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
-    w = Window.partitionBy("customer_id")
-    tagged = months.select(
-        "customer_id",
-        "month",
-        F.min("_first").over(w).alias("first_purchase_date"),
-    ).withColumn("cohort_month", F.trunc("first_purchase_date", "month"))
-    return tagged.withColumn(
-        "months_since_join", (month_index("month") - month_index("cohort_month")).cast("int")
-    )
+    """One row per (customer_id, month) with clean purchases: the customer's cohort month
+    and the months since joining."""
+    months = _customers_with_months(star).select("customer_id", "cohort_month", F.explode("months").alias("month"))
+    return months.select("customer_id", "cohort_month", _months_since_join("month"))
 
 
 def customer_cohorts(star: Star) -> DataFrame:
     """Each buying customer's first purchase date and the calendar month it falls in."""
-    lines = _clean_lines(star)
-    first = lines.groupBy("customer_id").agg(F.min("order_date").alias("first_purchase_date"))
-    first = first.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
-    return first.select(
-        "customer_id", "first_purchase_date", F.trunc("first_purchase_date", "month").alias("cohort_month")
-    )
+    return _customers_with_months(star).select("customer_id", "first_purchase_date", "cohort_month")
 
 
 def cohort_counts(star: Star) -> DataFrame:
@@ -88,35 +77,34 @@ def retention_matrix(star: Star, offsets: list[int] | None = None) -> DataFrame:
     return wide.select("cohort_month", *[F.col(str(o)).cast("double").alias(str(o)) for o in offsets])
 
 
-def _tag_lines_with_cohort(star: Star) -> DataFrame:
-    lines = _clean_lines(star)
-    cohorts = customer_cohorts(star).select("customer_id", "cohort_month")
-    tagged = salted_join(lines, cohorts, "customer_id", hot=hot_customers(star))
-    return tagged.withColumn(
-        "months_since_join",
-        (month_index("order_date") - month_index("cohort_month")).cast("int"),
-    )
-
-
 def cohort_revenue(star: Star) -> DataFrame:
-    """Revenue, distinct orders and distinct buyers per (cohort month, month offset)."""
-    tagged = _tag_lines_with_cohort(star)
-    per_order = tagged.groupBy("cohort_month", "months_since_join", "order_id").agg(
-        F.sum("total_amount").alias("_rev")
+    """Revenue, distinct orders and distinct buyers per (cohort month, month offset).
+
+    The fact table is read once, into a written table of orders by customer and month.
+    """
+    lines = clean_lines_by_customer(star)
+    orders = materialize(
+        lines.groupBy("customer_id", "order_id", F.trunc("order_date", "month").alias("month")).agg(
+            F.sum("total_amount").alias("spend")
+        )
     )
-    revenue = per_order.groupBy("cohort_month", "months_since_join").agg(
-        F.sum("_rev").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
+    cohorts = orders.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
+    cohorts = cohorts.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
+    tagged = salted_join(orders, cohorts, "customer_id", hot=hot_customers(star)).select(
+        "cohort_month", _months_since_join("month"), "customer_id", "order_id", "spend"
     )
-    buyers = cohort_counts(star).withColumnRenamed("num_customers", "buyers")
-    return revenue.join(buyers, ["cohort_month", "months_since_join"], "inner").select(
-        "cohort_month", "months_since_join", "revenue", "orders", "buyers"
+    cell = ["cohort_month", "months_since_join"]
+    # An order counts once in a cell, also when its lines name several customers.
+    per_order = tagged.groupBy(*cell, "order_id").agg(F.sum("spend").alias("spend"))
+    revenue = per_order.groupBy(*cell).agg(
+        F.sum("spend").cast("decimal(20,2)").alias("revenue"), F.count(F.lit(1)).alias("orders")
     )
+    buyers = tagged.select(*cell, "customer_id").distinct().groupBy(*cell).agg(F.count(F.lit(1)).alias("buyers"))
+    return revenue.join(buyers, cell).select(*cell, "revenue", "orders", "buyers")
 
 
 def approx_cohort_counts(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Cohort buyer counts from HyperLogLog++ sketches merged per (cohort, offset): one
-    aggregation over the tagged lines, without an exact distinct step."""
-    tagged = _tag_lines_with_cohort(star)
-    return tagged.groupBy("cohort_month", "months_since_join").agg(
+    """Cohort buyer counts estimated by HyperLogLog++ sketches, merged per (cohort, offset)."""
+    return customer_months(star).groupBy("cohort_month", "months_since_join").agg(
         F.approx_count_distinct("customer_id", rsd).cast("double").alias("num_customers")
     )

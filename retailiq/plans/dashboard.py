@@ -22,7 +22,7 @@ from retailiq.plans.rfm import (
     score_customers,
     scored_customers,
 )
-from retailiq.plans.sales import clean_lines_by_customer, clean_sales, complete_customers
+from retailiq.plans.sales import clean_lines_by_customer, clean_sales, complete_customers, join_customers
 from retailiq.sources.star import Star, sales_lines
 
 PANELS = [
@@ -144,9 +144,12 @@ def kpi_summary(star: Star, as_of=None) -> DataFrame:
 
 def monthly_revenue(star: Star) -> DataFrame:
     """Cleaned revenue, distinct orders and buyers, and average order value per month."""
-    lines = clean_sales(star).withColumn("month", F.trunc("order_date", "month"))
-    agg = lines.groupBy("month").agg(
-        F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+    orders = clean_lines_by_customer(star).groupBy(
+        "order_id", "customer_id", F.trunc("order_date", "month").alias("month")
+    ).agg(F.sum("total_amount").alias("spend"))
+    orders = join_customers(star, orders, complete_customers(star).select("customer_id"), "left_semi")
+    agg = orders.groupBy("month").agg(
+        F.sum("spend").cast("decimal(20,2)").alias("revenue"),
         F.countDistinct("order_id").alias("orders"),
         F.countDistinct("customer_id").alias("buyers"),
     )

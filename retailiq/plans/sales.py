@@ -81,11 +81,12 @@ def clean_sales(star: Star) -> DataFrame:
     return clean_filter(enriched_sales(star))
 
 
-def clean_lines_by_customer(star: Star) -> DataFrame:
-    """Cleaned lines without the customer attributes, restricted to customers whose
-    name, city and state are all present: the same rows as `clean_sales`, for
-    aggregates that roll up to customers before touching the customer table."""
-    lines = sales_lines(star)
+def clean_lines_by_customer(star: Star, with_repeats: bool = False) -> DataFrame:
+    """Cleaned lines of all customers, without customer attributes. Restricted to
+    `complete_customers`, they are the rows of `clean_sales`; aggregates roll up to
+    customers first. Results that repeated deliveries can't change, such as first
+    dates, may keep them (`with_repeats`) and save a shuffle."""
+    lines = star.sales.drop("loaded_at") if with_repeats else sales_lines(star)
     lines = _lines_with_products_and_stores(star, lines)
     cond = (F.col("total_amount") > 0) & (F.col("quantity") > 0)
     for c in ["order_id", "customer_id", "order_date", "product_name", "category_id", "store_city"]:

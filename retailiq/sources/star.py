@@ -174,8 +174,8 @@ def load_rows(spark: SparkSession, name: str, rows: list[tuple]) -> DataFrame:
 def sales_lines(star: Star) -> DataFrame:
     """Sales lines with repeated deliveries collapsed.
 
-    Rows equal in every column but `loaded_at` are one line. `distinct` runs as
-    a partial (map-side) aggregate, so even a group of copies holding a large
-    share of the table is collapsed before the shuffle.
+    Rows equal in every column but `loaded_at` are one line. The lines of an order
+    are brought together first, so that grouping them by order afterwards needs no
+    second shuffle of the fact table.
     """
-    return star.sales.select(*LINE_COLUMNS).distinct()
+    return star.sales.select(*LINE_COLUMNS).repartition("order_id").distinct()

@@ -53,6 +53,21 @@ def test_scoring_neither_ranks_nor_joins_customers(spark, folder):
     assert "Window" not in plan and "Join" not in plan and "Exchange" not in plan
 
 
+def test_grouping_lines_by_order_needs_one_shuffle_of_the_fact_table(spark, folder):
+    plan = executed_plan(jobs.rfm_base(spark, folder, AS_OF))
+    assert plan.count("FileScan") == 1
+    assert plan.count("Exchange hashpartitioning(") == 2  # lines by order, then orders by customer
+
+
+def test_monthly_revenue_reads_the_fact_table_once(spark, folder):
+    plan = executed_plan(jobs.monthly_revenue(spark, folder))
+    assert sum("FileScan" in line and "fact_sales" in line for line in plan.splitlines()) == 1
+
+
+def test_cohort_revenue_reads_orders_instead_of_lines_again(spark, folder):
+    assert "fact_sales" not in executed_plan(jobs.cohort_revenue(spark, folder))
+
+
 def test_cleaning_filters_reach_the_fact_scan(spark, folder):
     df = jobs.rfm_base_cleaned(spark, folder, AS_OF)
     text = df._jdf.queryExecution().explainString(
