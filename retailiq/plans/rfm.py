@@ -66,15 +66,16 @@ def as_of_date(as_of: str | dt.date | None) -> Column:
 
 
 def per_customer(lines: DataFrame) -> DataFrame:
-    """Last order date, distinct orders and spend per customer_id from sales lines.
+    """First and last order date, distinct orders and spend per customer_id from sales lines.
 
     Lines roll up to (customer_id, order_id) first, then to customers; both steps
     are partial aggregates. NULL customer_id forms one group of its own.
     """
     orders = lines.groupBy("customer_id", "order_id").agg(
-        F.max("order_date").alias("_last"), F.sum("total_amount").alias("_spend")
+        F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), F.sum("total_amount").alias("_spend")
     )
     return orders.groupBy("customer_id").agg(
+        F.min("_first").alias("first_purchase"),
         F.max("_last").alias("last_purchase"),
         F.count(F.lit(1)).alias("frequency"),
         F.sum("_spend").cast("decimal(20,2)").alias("monetary"),

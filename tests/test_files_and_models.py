@@ -143,3 +143,32 @@ def test_rules_csv_writes_infinite_conviction_as_infinity(spark, scratch_dir):
     assert back[0]["consequents"] == "b, c" and back[0]["conviction"] == float("inf")
     text = "".join(p.read_text() for p in scratch_dir_path(scratch_dir).joinpath("rules").glob("part-*.csv"))
     assert ",Infinity," in text
+
+
+def test_written_panels_equal_their_own_queries(spark, scratch_dir):
+    small = os.path.join(data_root(), "sf0.001")
+    jobs.dashboard_refresh(spark, small, as_of=AS_OF, output_dir=scratch_dir)
+    own = {
+        "segment_breakdown": jobs.segment_breakdown(spark, small, as_of=AS_OF),
+        "score_distribution": jobs.score_distribution(spark, small, as_of=AS_OF),
+        "top_customers_by_spend": jobs.top_customers_by_spend(spark, small, as_of=AS_OF, k=7),
+        "top_customers_by_clv": jobs.top_customers_by_clv(spark, small, as_of=AS_OF, k=7),
+        "revenue_by_city": jobs.revenue_by_city(spark, small),
+        "segment_points": jobs.customer_profiles(spark, small, as_of=AS_OF).select("customer_id", "Segment", "Recency", "Monetary"),
+    }
+    for name, want in own.items():
+        written = spark.read.parquet(os.path.join(scratch_dir, name)).select(*want.columns)
+        assert sorted(map(tuple, written.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr), name
+    segments = {r["Segment"] for r in own["segment_points"].select("Segment").distinct().collect()}
+    assert {f"Segment={s}" for s in segments} == {f for f in os.listdir(os.path.join(scratch_dir, "segment_points")) if "=" in f}
+
+
+def test_analysis_run_writes_the_same_files_as_the_single_exports(spark, scratch_dir):
+    small = os.path.join(data_root(), "sf0.001")
+    jobs.customer_analytics_batch(spark, small, as_of=AS_OF, output_dir=scratch_dir)
+    jobs.export_profiles_csv(spark, small, as_of=AS_OF, output_dir=os.path.join(scratch_dir, "own", "profiles"))
+    jobs.export_retention_csv(spark, small, output_dir=os.path.join(scratch_dir, "own", "retention"))
+    jobs.export_rules_csv(spark, small, output_dir=os.path.join(scratch_dir, "own", "rules"))
+    for name in ("profiles", "retention", "rules"):
+        both = [sorted(r["value"] for r in spark.read.text(os.path.join(scratch_dir, *at, name)).collect()) for at in ([], ["own"])]
+        assert both[0] and set(both[0]) == set(both[1]), name
