@@ -73,7 +73,8 @@ def _join_block(least: float) -> Callable:
         # A vector's own copy is linked to it whatever the rounding.
         linked |= ids[a][:, None] == ids[b]
         first, second = ids[a].copy(), ids[b].copy()
-        busy = linked.sum(axis=1) > 1
+        # Rows linked to more than their own copy, which is in only one of a cell's right parts.
+        busy = linked.sum(axis=1) > np.isin(ids[a], ids[b])
         some = np.flatnonzero(busy)
         top = np.iinfo(np.int64).max
         while len(some):

@@ -95,12 +95,7 @@ def test_changed_benchmark_questions_are_found(spark):
     assert decontamination.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
 
 
-def test_vector_links_equal_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(vector_join, "BLOCK", 40)  # several pivots and blocks for few vectors
-    rng = np.random.default_rng(2)
-    centres = rng.normal(size=(6, 8))
-    rows = [(k, (centres[k % 6] + rng.normal(0, 0.13, 8)).astype(np.float32).tolist(), k % 2) for k in range(200)]
-    rows += [(300, rows[0][1], 0), (301, None, 0), (302, [0.0] * 8, 0), (303, [float("nan")] * 8, 0), (304, [None, 1.0], 0), (305, [1.0], 0), (306, rows[0][1], None), (307, [], 1)]
+def assert_vectors_equal_brute_force(spark, rows):
     sound = {i: np.array(v, float) / np.linalg.norm(v) for i, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     label = {r[0]: r[2] for r in rows}
     links = [(a, b) for a, b in itertools.combinations(sound, 2) if label[a] == label[b] and len(sound[a]) == len(sound[b]) and sound[a] @ sound[b] >= 0.93]
@@ -113,6 +108,22 @@ def test_vector_links_equal_brute_force(spark, monkeypatch):
     assert {r.vec_id: (r.n_links, r.component_id) for r in found} == {i: (count[i], expected[i]) for i in label}
 
 
+def test_vector_links_equal_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK", 40)  # several pivots and blocks for few vectors
+    rng = np.random.default_rng(2)
+    centres = rng.normal(size=(6, 8))
+    rows = [(k, (centres[k % 6] + rng.normal(0, 0.13, 8)).astype(np.float32).tolist(), k % 2) for k in range(200)]
+    rows += [(300, rows[0][1], 0), (301, None, 0), (302, [0.0] * 8, 0), (303, [float("nan")] * 8, 0), (304, [None, 1.0], 0), (305, [1.0], 0), (306, rows[0][1], None), (307, [], 1)]
+    assert_vectors_equal_brute_force(spark, rows)
+
+
+def test_isolated_vector_pairs_share_a_component(spark, monkeypatch):
+    monkeypatch.setattr(vector_join, "BLOCK", 40)  # most partners are in another block than the vector's own copy
+    rng = np.random.default_rng(4)
+    centres = rng.normal(size=(150, 32))
+    assert_vectors_equal_brute_force(spark, [(k, (centres[k % 150] + rng.normal(0, 0.1, 32)).astype(np.float32).tolist(), 0) for k in range(300)])
+
+
 def test_conversations_read_back_and_best_branch(spark):
     # Made-up turns whose texts hold control strings of chat templates and backslashes.
     turns = [(1, 0, "user", r"a\b <|im_end|> \<|im_start|>"), (1, 1, "assistant", "</s>[INST] ok"), (1, 1, "assistant", "</s>[INST] ok"), (2, 0, None, None), (None, 0, "user", "x")]
