@@ -3,7 +3,8 @@
 Both sides are turned into templates: words in lower case, with numbers, the units
 after them and capitalised words inside a sentence replaced by typed
 placeholders. Windows of the benchmark's templates are hash-joined with those of
-the documents. Where a window matches, the values behind its placeholders are
+the documents, and so are windows of the words themselves, which find exact copies
+of what is mostly placeholders. Where a template matches, the values behind its placeholders are
 compared: along one alignment of a document with an item, each of the item's
 values must stand for one value of the document.
 """
@@ -46,16 +47,21 @@ def _is_placeholder(word: Column) -> Column:
 
 
 def _templates(texts: DataFrame) -> DataFrame:
-    """(id, words, template) for each text; the template has bare placeholders."""
+    """(id, words, template, plain) for each text: hashes of the words with bare placeholders, and of the words themselves."""
     words = texts.select("id", _words(F.col("text")).alias("words"))
-    return words.withColumn("template", F.transform("words", lambda w: F.when(_is_placeholder(w), F.substring(w, 1, 1)).otherwise(w)))
+    template = F.transform("words", lambda w: F.xxhash64(F.when(_is_placeholder(w), F.substring(w, 1, 1)).otherwise(w)))
+    plain = F.transform("words", lambda w: F.xxhash64(F.when(_is_placeholder(w), w.substr(F.lit(2), F.length(w))).otherwise(w)))
+    return words.select("id", "words", template.alias("template"), plain.alias("plain"))
 
 
 def _windows(texts: DataFrame, width: int) -> DataFrame:
-    """(id, at, window, words) for each window of `width` words: the hash of its template, and the whole text's words."""
+    """(id, at, window, exact, words) for each window of `width` words: the hash of its plain words (exact), that of its template if it has placeholders, and the whole text's words."""
     last = F.size("words") - width
     texts = texts.withColumn("at", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    return texts.select("id", "at", F.xxhash64(*(F.get("template", F.col("at") + k) for k in range(width))).alias("window"), "words")
+    plain, template = (F.xxhash64(*(F.get(kind, F.col("at") + k) for k in range(width))).alias(kind) for kind in ("plain", "template"))
+    texts = texts.select("id", "at", "words", plain, template)
+    both = F.when(F.col("plain") == F.col("template"), F.array("plain")).otherwise(F.array("plain", "template"))
+    return texts.withColumn("window", F.explode(both)).select("id", "at", "window", (F.col("window") == F.col("plain")).alias("exact"), "words")
 
 
 def _changes(hits: DataFrame, items: DataFrame) -> DataFrame:
@@ -76,7 +82,8 @@ def contaminated_documents(
     its words, or all words of a shorter item; `words` is that number, and
     `changed` says whether a value behind a placeholder differs. Items of fewer
     than LEAST_WINDOW words are too short to tell and match nothing, as do null
-    and empty texts. Windows of which most words are placeholders don't count.
+    and empty texts. Windows of which most words are placeholders
+    count only where the document has the very same words.
     Rows without an id aren't reported. Repeated rows count once. Other columns
     are ignored.
     """
@@ -89,13 +96,13 @@ def contaminated_documents(
     found = []
     for width in sorted(r["w"] for r in templates.where(F.col("n") >= LEAST_WINDOW).select(width_of.alias("w")).distinct().collect()):
         slots = F.size(F.filter(F.slice("words", F.col("at") + 1, width), _is_placeholder))
-        own = _windows(templates.where(width_of == width), width).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", slots.alias("slots"))
-        own = work.save(own.where(F.col("slots") <= width // 2), f"windows-{width}")
+        own = _windows(templates.where(width_of == width), width).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", "exact", slots.alias("slots"))
+        own = work.save(own.where(F.col("exact") == ((F.col("slots") == 0) | (F.col("slots") > width // 2))), f"windows-{width}")
         blocks = -(-own.count() // BLOCK_WINDOWS)
         for block in range(blocks):
             part = own.where(F.pmod("window", F.lit(blocks)) == block)
-            values = F.when(F.col("slots") > 0, F.slice("words", F.col("at") + 1, width))
-            hits = _windows(doc_words, width).join(F.broadcast(part), "window")
+            values = F.when(~F.col("exact"), F.slice("words", F.col("at") + 1, width))
+            hits = _windows(doc_words, width).drop("exact").join(F.broadcast(part), "window")
             found.append(hits.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift"), "item_at", F.lit(width).alias("width"), values.alias("own")))
     if not found:
         nothing = texts.join(items.select(F.col("id").alias("item")), F.lit(False))

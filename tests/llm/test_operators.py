@@ -95,6 +95,17 @@ def test_changed_benchmark_questions_are_found(spark):
     assert decontamination.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), nothing).count() == 0
 
 
+def leaks(spark, docs, items):
+    found = decontamination.contaminated_documents(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id, r.words, r.changed) for r in found.collect())
+
+
+def test_exact_copies_of_questions_full_of_numbers_are_found(spark):
+    # Made-up questions; the second document has other numbers, and little else to tell it by.
+    docs = [(1, "So: What is 3 + 4 + 5 + 6 + 7 + 8? Easy."), (2, "So: What is 1 + 4 + 5 + 6 + 7 + 8? Easy.")]
+    assert leaks(spark, docs, [(9, "What is 3 + 4 + 5 + 6 + 7 + 8?")]) == [(1, 9, 8, False)]
+
+
 def assert_vectors_equal_brute_force(spark, rows):
     sound = {i: np.array(v, float) / np.linalg.norm(v) for i, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     label = {r[0]: r[2] for r in rows}
