@@ -3,8 +3,8 @@
 Both sides are turned into templates: words in lower case, with numbers, the units
 after them and capitalised words inside a sentence replaced by typed
 placeholders. Windows of the benchmark's templates are hash-joined with those of
-the documents, and so are windows of the words themselves, which find exact copies
-of what is mostly placeholders. Where a template matches, the values behind its placeholders are
+the documents, and so are windows of the words themselves, so that an exact copy is found
+whatever counts as a name there. Where a template matches, the values behind its placeholders are
 compared: along one alignment of a document with an item, each of the item's
 values must stand for one value of the document.
 """
@@ -97,7 +97,7 @@ def contaminated_documents(
     for width in sorted(r["w"] for r in templates.where(F.col("n") >= LEAST_WINDOW).select(width_of.alias("w")).distinct().collect()):
         slots = F.size(F.filter(F.slice("words", F.col("at") + 1, width), _is_placeholder))
         own = _windows(templates.where(width_of == width), width).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", "exact", slots.alias("slots"))
-        own = work.save(own.where(F.col("exact") == ((F.col("slots") == 0) | (F.col("slots") > width // 2))), f"windows-{width}")
+        own = work.save(own.where(F.col("exact") | (F.col("slots") <= width // 2)), f"windows-{width}")
         blocks = -(-own.count() // BLOCK_WINDOWS)
         for block in range(blocks):
             part = own.where(F.pmod("window", F.lit(blocks)) == block)

@@ -106,6 +106,12 @@ def test_exact_copies_of_questions_full_of_numbers_are_found(spark):
     assert leaks(spark, docs, [(9, "What is 3 + 4 + 5 + 6 + 7 + 8?")]) == [(1, 9, 8, False)]
 
 
+def test_exact_copies_of_short_questions_are_found_inside_sentences(spark):
+    # Made-up questions; after a small letter or a comma, a capitalised first word looks like a name.
+    docs = [(1, "now give the answer What is the longest river of the old world"), (2, "first, What is the longest river of the old world"), (3, "what is the longest river of the new world")]
+    assert leaks(spark, docs, [(9, "What is the longest river of the old world?")]) == [(1, 9, 9, False), (2, 9, 9, False)]
+
+
 def assert_vectors_equal_brute_force(spark, rows):
     sound = {i: np.array(v, float) / np.linalg.norm(v) for i, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     label = {r[0]: r[2] for r in rows}
