@@ -3,10 +3,10 @@
 Both sides are turned into templates: words in lower case, with numbers, the units
 after them and capitalised words inside a sentence replaced by typed
 placeholders. Windows of the benchmark's templates are hash-joined with those of
-the documents, and so are windows of the words themselves, so that an exact copy is found
-whatever counts as a name there. Where a template matches, the values behind its placeholders are
-compared: along one alignment of a document with an item, each of the item's
-values must stand for one value of the document.
+the documents, and so are windows of the words themselves, so an exact copy is
+found whatever counts as a name there. Where only a template matches, the names
+are compared: along one alignment of a document with an item, each of the item's
+names must stand for one name of the document.
 """
 
 from __future__ import annotations
@@ -64,13 +64,18 @@ def _windows(texts: DataFrame, width: int) -> DataFrame:
     return texts.withColumn("window", F.explode(both)).select("id", "at", "window", (F.col("window") == F.col("plain")).alias("exact"), "words")
 
 
-def _changes(hits: DataFrame, items: DataFrame) -> DataFrame:
-    """(id, item, shift, steady, changed) for each alignment with placeholders: is each value replaced by one other, and does any differ?"""
-    hits = hits.join(items.select(F.col("id").alias("item"), "words"), "item")
+def _changed_windows(hits: DataFrame, items: DataFrame, work: Workspace) -> DataFrame:
+    """The hits whose values differ from the item's, without alignments where one of its names becomes several.
+
+    Equal numbers and units may play different roles in an item, so each may change by itself.
+    """
     theirs = F.slice("words", F.col("item_at") + 1, F.col("width"))
-    hits = hits.select("id", "item", "shift", F.explode(F.arrays_zip(theirs.alias("theirs"), F.col("own").alias("own"))).alias("v")).select("id", "item", "shift", "v.*")
-    values = hits.where(_is_placeholder(F.col("theirs"))).groupBy("id", "item", "shift", "theirs").agg(F.min("own").alias("low"), F.max("own").alias("high"))
-    return values.groupBy("id", "item", "shift").agg(F.expr("bool_and(low = high)").alias("steady"), F.expr("bool_or(low <> theirs)").alias("changed"))
+    hits = hits.join(items.select(F.col("id").alias("item"), "words"), "item").withColumn("theirs", theirs).drop("words")
+    hits = work.save(hits.where("own <> theirs"), "changed")
+    alignment = ["id", "item", "shift"]
+    names = hits.select(*alignment, F.explode(F.arrays_zip("theirs", "own")).alias("v")).select(*alignment, "v.*").where(F.col("theirs").startswith("_"))
+    mixed = names.groupBy(*alignment, "theirs").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low <> high")
+    return hits.join(mixed.select(*alignment).distinct(), alignment, "left_anti")
 
 
 def contaminated_documents(
@@ -78,12 +83,12 @@ def contaminated_documents(
 ) -> DataFrame:
     """One row (id, item, words, changed) per document and benchmark item that it holds.
 
-    A document holds an item if consistent windows cover at least LEAST_WORDS of
-    its words, or all words of a shorter item; `words` is that number, and
-    `changed` says whether a value behind a placeholder differs. Items of fewer
-    than LEAST_WINDOW words are too short to tell and match nothing, as do null
-    and empty texts. Windows of which most words are placeholders
-    count only where the document has the very same words.
+    A document holds an item if exact or consistently changed windows cover at
+    least LEAST_WORDS of its words, or all words of a shorter item; `words` is
+    that number, and `changed` says whether a value behind a placeholder differs.
+    Items of fewer than LEAST_WINDOW words are too short to tell and match
+    nothing, as do null and empty texts. Windows of which most words are
+    placeholders count only where the document has the very same words.
     Rows without an id aren't reported. Repeated rows count once. Other columns
     are ignored.
     """
@@ -108,9 +113,10 @@ def contaminated_documents(
         nothing = texts.join(items.select(F.col("id").alias("item")), F.lit(False))
         return nothing.select(F.col("id").alias(id_column), F.col("item").alias(item_column), F.lit(0).alias("words"), F.lit(False).alias("changed"))
     hits = work.save(reduce(DataFrame.union, found), "hits")
-    changes = work.save(_changes(hits.where("own is not null"), templates), "changes")
-    hits = hits.join(changes, ["id", "item", "shift"], "left").where("steady is null or steady")
-    covered = hits.select("id", "item", F.explode(F.sequence(F.col("item_at"), F.col("item_at") + F.col("width") - 1)).alias("word"), F.coalesce("changed", F.lit(False)).alias("changed"))
+    columns = ["id", "item", "item_at", "width"]
+    exact = hits.where("own is null").select(*columns, F.lit(False).alias("changed"))
+    hits = exact.union(_changed_windows(hits.where("own is not null"), templates, work).select(*columns, F.lit(True)))
+    covered = hits.select("id", "item", F.explode(F.sequence(F.col("item_at"), F.col("item_at") + F.col("width") - 1)).alias("word"), "changed")
     covered = covered.groupBy("id", "item", "word").agg(F.bool_or("changed").alias("changed"))
     covered = covered.groupBy("id", "item").agg(F.count("*").cast("int").alias("words"), F.bool_or("changed").alias("changed"))
     lengths = templates.groupBy(F.col("id").alias("item")).agg(F.min("n").alias("n"))

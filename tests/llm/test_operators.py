@@ -112,6 +112,14 @@ def test_exact_copies_of_short_questions_are_found_inside_sentences(spark):
     assert leaks(spark, docs, [(9, "What is the longest river of the old world?")]) == [(1, 9, 9, False), (2, 9, 9, False)]
 
 
+def test_one_inconsistent_value_leaves_the_other_windows(spark):
+    # Made-up questions: equal numbers in two roles, one of two equal numbers changed, and a name that becomes two.
+    fruit = "A farmer sells {} apples and {} pears to each guest and asks how much fruit is left"
+    people = "once {} met {} near the old river and they talked about the long winter and the garden behind the house"
+    docs = [(1, fruit.format(4, 5)), (2, fruit.format(3, 5)), (3, people.format("Eve", "Zoe"))]
+    assert leaks(spark, docs, [(8, fruit.format(3, 3)), (9, people.format("Mary", "Mary"))]) == [(1, 8, 18, True), (2, 8, 18, True), (3, 9, 17, False)]
+
+
 def assert_vectors_equal_brute_force(spark, rows):
     sound = {i: np.array(v, float) / np.linalg.norm(v) for i, v, label in rows if label is not None and v and None not in v and np.isfinite(v).all() and any(v)}
     label = {r[0]: r[2] for r in rows}
