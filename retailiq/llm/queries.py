@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailiq.llm import conversations, decontamination, extraction, language, packing, quality, secret_scan, sharding, similarity_join, vector_join
+from retailiq.llm import conversations, decontamination, extraction, language, license_scan, packing, quality, secret_scan, sharding, similarity_join, vector_join
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
@@ -100,11 +100,31 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
-    counts = [F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
+    counts = [F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS[:3]]
     base = F.filter("spans", lambda s: s["kind"] != secret_scan.KINDS[3])
     return found.select("doc_id", *counts, F.sha2(joined(base), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
 
 
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences, where their names stand, and how freely the text may be used."""
+    found = license_scan.scan_licenses(_table(spark, folder, "documents"))
+    named = F.filter("findings", lambda f: f["kind"] == "name")
+
+    def joined(findings: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.flatten(F.transform(findings, lambda f: f["labels"])))), ",")
+
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size(named).cast("long").alias("n_base"),
+        F.array_min(F.transform(named, lambda f: f["word"])).alias("first_word"),
+        F.array_max(F.transform(named, lambda f: f["word"])).alias("last_word"),
+        joined(named).alias("base_labels"),
+        joined(F.col("findings")).alias("labels"),
+        F.col("freedom").alias("score"),
+    )
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of five-word shingles and its component at Jaccard similarity 0.75."""
     return similarity_join.similar_components(_table(spark, folder, "documents"), width=5, percent=75)
