@@ -48,10 +48,10 @@ def _histograms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Share of each bucket in a text: at most BUCKETS numbers, however long it is."""
     for batch in batches:
         for first, data, at in text_blocks(batch.column(1)):
-            found = list(_subwords(data)) if len(data) >= max(SIZES) else []
+            found = list(_subwords(data))
             buckets, shares = [], []
             for a, b in zip(at[:-1], at[1:]):
-                counts = np.bincount(np.concatenate([np.zeros(0, np.int64), *(v[a : max(a, b - size + 1)] for v, size in zip(found, SIZES))]), minlength=BUCKETS)
+                counts = np.bincount(np.concatenate([*(v[a : max(a, b - size + 1)] for v, size in zip(found, SIZES))]), minlength=BUCKETS)
                 own = np.flatnonzero(counts)
                 buckets.append(own.astype(np.int32))
                 shares.append((counts[own] / max(1, counts.sum())).astype(np.float32))
@@ -72,13 +72,12 @@ class LanguageModel:
         out = []
         for _, data, at in text_blocks(texts):
             total, count = np.zeros((len(at) - 1, n)), np.zeros(len(at) - 1)
-            if len(data) >= max(SIZES):
-                for buckets, size in zip(_subwords(data), SIZES):
-                    last = np.maximum(at[:-1], at[1:] - size + 1)
-                    for k in range(n):  # sums over each text without what crosses into the next one
-                        sums = np.concatenate([[0.0], np.cumsum(self.table[k][buckets], dtype=np.float64)])
-                        total[:, k] += sums[np.minimum(last, len(buckets))] - sums[np.minimum(at[:-1], len(buckets))]
-                    count += last - at[:-1]
+            for buckets, size in zip(_subwords(data), SIZES):
+                last = np.maximum(at[:-1], at[1:] - size + 1)
+                for k in range(n):  # sums over each text without what crosses into the next one
+                    sums = np.concatenate([[0.0], np.cumsum(self.table[k][buckets], dtype=np.float64)])
+                    total[:, k] += sums[np.minimum(last, len(buckets))] - sums[np.minimum(at[:-1], len(buckets))]
+                count += last - at[:-1]
             z = total / np.maximum(count, 1)[:, None] + self.bias
             z = np.exp(z - z.max(axis=1, keepdims=True))
             out.append(z / z.sum(axis=1, keepdims=True))
@@ -127,7 +126,9 @@ def fit_language(rows: list[tuple[str, np.ndarray, np.ndarray]], seed: int = 11)
     best, right = chances(heat).max(axis=1), z.argmax(axis=1) == truth
     order = np.argsort(-best)
     good = np.flatnonzero(np.cumsum(right[order]) >= PRECISION * np.arange(1, len(order) + 1))
-    return LanguageModel(languages, np.ascontiguousarray((heat * table).T), heat * bias, float(best[order[good[-1]]]) if len(good) else 1.0)
+    # Multiples of a power of two add up without rounding, so a text's score doesn't depend on the texts beside it.
+    exact = np.round(np.ascontiguousarray((heat * table).T) * 2**20) / 2**20
+    return LanguageModel(languages, exact, heat * bias, float(best[order[good[-1]]]) if len(good) else 1.0)
 
 
 def learn_language(docs: DataFrame) -> LanguageModel:

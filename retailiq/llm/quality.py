@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from retailiq.llm.sampling import hash_sample
-from retailiq.llm.shingles import text_blocks, word_hashes
+from retailiq.llm.shingles import separated_blocks, word_hashes
 from retailiq.llm.storage import bound_batches
 
 ACCEPT = 0.7
@@ -35,12 +35,13 @@ _kind[[ord(c) for c in ".,;:?'\"()-"]] = 4
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of FEATURES numbers per text; an empty or null text has zeros."""
+    """One row of FEATURES numbers per text, whatever texts lie beside it; an empty or null text has zeros."""
     out = []
-    for _, data, at in text_blocks(texts):
-        rows, length = len(at) - 1, np.diff(at)
-        row = np.repeat(np.arange(rows), length)
+    for _, data, at in separated_blocks(texts):
+        rows, length = len(at) - 1, np.diff(at) - 1
+        row = np.repeat(np.arange(rows), length + 1)
         counts = np.bincount(row * 7 + _kind[data], minlength=rows * 7).reshape(rows, 7)
+        counts[:, 3] -= 1  # the space after the text
         starts, ends, words = word_hashes(data)
         of = row[starts] if len(starts) else starts
         n = np.bincount(of, minlength=rows)
@@ -68,7 +69,8 @@ class PairwiseRanker:
     slope: float
 
     def worth(self, features: np.ndarray) -> np.ndarray:
-        return np.clip((features - self.centre) / self.spread, -8, 8) @ self.weights
+        # Summed row by row: a matrix product may round differently with the number of rows.
+        return (np.clip((features - self.centre) / self.spread, -8, 8) * self.weights).sum(axis=1)
 
     def score(self, features: np.ndarray) -> np.ndarray:
         """From 0 to 1; ACCEPT at the threshold."""
@@ -123,7 +125,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame) -> PairwiseRanker:
     """
     bound_batches(docs.sparkSession)
     known = labels.where("quality is not null and doc_id is not null").groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    known = hash_sample(known, "doc_id", SAMPLE_ROWS)
+    known = F.broadcast(hash_sample(known, "doc_id", SAMPLE_ROWS))
     rows = docs.select("doc_id", "text").join(known, "doc_id").select((F.col("quality") == 1).alias("good"), "text")
     found = rows.mapInArrow(_features, "good boolean, features array<double>").toArrow()
     features = found.column("features").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, FEATURES)

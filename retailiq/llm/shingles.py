@@ -78,21 +78,26 @@ def text_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def separated_blocks(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Blocks as `text_blocks` gives them, but with a space after each text, so that no word reaches into the next one."""
+    for first, data, at in text_blocks(texts):
+        rows = len(at) - 1
+        spaced = np.full(len(data) + rows, 0x20, dtype=np.uint8)
+        keep = np.ones(len(spaced), dtype=bool)
+        keep[at[1:] + np.arange(rows)] = False
+        spaced[keep] = data
+        yield first, spaced, at + np.arange(rows + 1)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text, in order.
 
     A text of fewer than `width` words has its whole word sequence as one
     shingle; a text without words has none.
     """
-    for _, data, at in text_blocks(texts):
-        # A space between texts keeps the last word of one and the first of the next apart.
-        rows = len(at) - 1
-        spaced = np.full(len(data) + rows, 0x20, dtype=np.uint8)
-        keep = np.ones(len(spaced), dtype=bool)
-        keep[at[1:] + np.arange(rows)] = False
-        spaced[keep] = data
-        starts, _, words = word_hashes(spaced)
-        bounds = np.searchsorted(starts, np.concatenate([at[:-1] + np.arange(rows), [len(spaced)]]))
+    for _, data, at in separated_blocks(texts):
+        starts, _, words = word_hashes(data)
+        bounds = np.searchsorted(starts, at)
         count = max(0, len(words) - width + 1)
         joined = np.zeros(count, dtype=np.uint64)
         for k in range(width):
