@@ -13,7 +13,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retailiq.llm import conversations, decontamination, extraction, language, license_scan, packing, quality, secret_scan, sharding, similarity_join, vector_join
+from retailiq.llm import collocations, conversations, decontamination, extraction, language, license_scan, packing, quality, secret_scan, sharding, similarity_join, vector_join
 
 SHARDS = 16
 SEQUENCE_TOKENS = 2048
@@ -125,6 +125,11 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2,000 phrases of two or three words that stand together most."""
+    return collocations.collocations(_table(spark, folder, "documents"), longest=3, least=10, covered=50, top=2000)
+
+
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of five-word shingles and its component at Jaccard similarity 0.75."""
     return similarity_join.similar_components(_table(spark, folder, "documents"), width=5, percent=75)
