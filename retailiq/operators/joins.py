@@ -1,21 +1,26 @@
-"""Join helpers: size-checked broadcasts and a hot-key salted shuffle join."""
+"""Join helpers: size-checked broadcasts and a shuffle join that splits hot keys."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest table that is shipped whole to every task.
 BROADCAST_ROW_LIMIT = 500_000
+BROADCAST_BYTE_LIMIT = 256 << 20
 
 
 def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
-    """True when `df` has at most `max_rows` rows (counts no further than `max_rows + 1`)."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when `df` has at most `max_rows` rows (counts no further) and isn't too large for memory."""
+    wide = [F.octet_length(F.col(f.name)) for f in df.schema if isinstance(f.dataType, T.StringType | T.BinaryType)]
+    size = sum((F.coalesce(c, F.lit(0)) for c in wide), F.lit(8 * len(df.columns)))
+    rows, total = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (total or 0) <= BROADCAST_BYTE_LIMIT
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast when its row count is proven small, else leave it to a shuffle join."""
+    """Mark `df` for broadcast when its size is proven small, else leave it to a shuffle join."""
     return F.broadcast(df) if fits_broadcast(df, max_rows) else df
 
 
@@ -23,25 +28,28 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
 
 
-def hot_keys(
-    df: DataFrame, key: str, share: float | None = None, limit: int = 1000, sample_rows: int = 2_000_000
-) -> list:
-    """Key values that hold at least `share` of the rows, estimated from a sample of about
-    `sample_rows` rows (enough to find such keys whatever the table size).
+def split_hot_keys(counts: DataFrame, total: int, partitions: int) -> DataFrame:
+    """From (key, rows), the keys that fill half a partition or more, as (key, parts).
 
-    Without `share` a key is hot from half a shuffle partition's rows on. At most `limit` values are returned, so the list stays bounded whatever the
-    data. The sample only steers the physical plan; results never depend on it.
+    A key gets two parts for each partition that its rows would fill. As the shares of all
+    keys add up to one, that makes at most 2 * `partitions` keys and 4 * `partitions` parts.
+    """
+    key, rows = counts.columns
+    half = max(1.0, total / partitions / 2)
+    return counts.where(F.col(rows) >= half).select(key, F.ceil(F.col(rows) / half).cast("int").alias("parts"))
+
+
+def hot_keys(df: DataFrame, key: str, sample_rows: int = 2_000_000) -> DataFrame:
+    """The keys of `df` worth splitting, as a small local table (key, parts).
+
+    Estimated from a sample of about `sample_rows` rows, enough to find such keys whatever
+    the table's size. It only steers the physical plan; results never depend on it.
     """
-    share = share or 0.5 / shuffle_partitions(df)
     total = df.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, sample_rows / total)
-    sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17)
-    counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    floor = max(1, int(total * fraction * share))
-    rows = counts.where(F.col("n") >= floor).orderBy(F.desc("n")).limit(limit).collect()
-    return [r[0] for r in rows]
+    fraction = min(1.0, sample_rows / max(1, total))
+    counts = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=17).groupBy(key).agg(F.count(F.lit(1)))
+    found = split_hot_keys(counts, int(total * fraction), shuffle_partitions(df))
+    return df.sparkSession.createDataFrame(found.collect(), found.schema)
 
 
 def salted_join(
@@ -49,37 +57,30 @@ def salted_join(
     dim: DataFrame,
     key: str,
     how: str = "inner",
-    hot: list | None = None,
-    salts: int | None = None,
+    hot: DataFrame | None = None,
     spread: list[str] | None = None,
+    null_safe: bool = False,
 ) -> DataFrame:
-    """Equi-join a large, possibly skewed table to a dimension unique on `key`.
-
-    Rows of `big` whose key is one of the `hot` values (or NULL, which matches
-    nothing) are spread over `salts` shuffle partitions by a deterministic hash
-    of the `spread` columns; the dimension rows of the hot keys are copied once
-    per salt. The copies are bounded by `len(hot) * salts` rows. Other keys join
-    as an ordinary shuffle join. `how` is "inner", "left" or "left_anti"/"left_semi"
-    with `big` on the left.
+    """Equi-join a large, possibly skewed table to one unique on `key`.
+
+    `hot` has the number of parts of each key worth splitting (default: found by
+    `hot_keys`). Rows of `big` with such a key are dealt over its parts by a hash of the
+    `spread` columns, and the other table's row is copied once for each part. Other keys
+    join as an ordinary shuffle join. NULL keys match nothing and are dealt over all
+    partitions; with `null_safe` they match NULL and may be hot like any other. `how` is
+    "inner", "left", "left_anti" or "left_semi", with `big` on the left.
     """
-    if hot is None:
-        hot = hot_keys(big, key)
-    if not hot:
-        return big.join(dim, on=key, how=how)
-    salts = salts or max(2, shuffle_partitions(big))
-    spread = spread or big.columns
-    is_hot = F.col(key).isin(hot)
-    salt = F.when(is_hot | F.col(key).isNull(), F.pmod(F.xxhash64(*spread), F.lit(salts))).otherwise(
-        F.lit(0)
-    )
-    big_salted = big.withColumn("_salt", salt.cast("int"))
-    dim_salted = dim.withColumn(
-        "_salt",
-        F.explode(
-            F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
-        ),
-    )
-    return big_salted.join(dim_salted, on=[key, "_salt"], how=how).drop("_salt")
+    hot = F.broadcast(hot_keys(big, key) if hot is None else hot)
+
+    def join(left: DataFrame, right: DataFrame, columns: list[str], how: str) -> DataFrame:
+        return null_safe_join(left, right, columns, how) if null_safe else left.join(right, columns, how)
+
+    alone = F.lit(1) if null_safe else F.when(F.col(key).isNull(), shuffle_partitions(big)).otherwise(1)
+    dealt = F.pmod(F.xxhash64(*(spread or big.columns)), F.coalesce("parts", alone))
+    left = join(big, hot, [key], "left").withColumn("_part", dealt.cast("int")).drop("parts")
+    copies = F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1))
+    right = join(dim, hot, [key], "left").withColumn("_part", copies).drop("parts")
+    return join(left, right, [key, "_part"], how).drop("_part")
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, columns: list[str], how: str = "inner") -> DataFrame:

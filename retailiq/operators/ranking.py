@@ -1,21 +1,18 @@
-"""Exact global ranks and running totals without a single-partition window.
+"""Exact global ranks without a single-partition window, and tables written between steps.
 
-A window with no PARTITION BY moves every row to one task. Instead the rows are
-cut into order-preserving buckets whose boundaries come from approximate
-quantiles of a numeric bucket key (fixed as literals, so they steer balance and
-never the answer). Each bucket is ordered inside its own task; a tiny table of
-per-bucket totals (at most a few hundred rows) supplies each bucket's offset.
+A window with no PARTITION BY moves every row to one task. Instead the distinct
+values are cut into ranges by Spark's own range partitioning, each range counts
+its rows in order, and the few ranges' totals give every range its offset.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from retailiq.operators.joins import BROADCAST_ROW_LIMIT, shuffle_partitions
+from retailiq.operators.joins import fits_broadcast, null_safe_join, salted_join, shuffle_partitions, split_hot_keys
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -24,6 +21,7 @@ def materialize(df: DataFrame) -> DataFrame:
     The rows go to a new folder below the session's checkpoint directory, which
     all executors share: they survive lost executors, never change on a second
     read, and belong to this run alone, so no later run can reuse them by mistake.
+    The folder is removed when the session's process ends.
     """
     spark = df.sparkSession
     folder = spark.sparkContext.getCheckpointDir()
@@ -31,122 +29,30 @@ def materialize(df: DataFrame) -> DataFrame:
         raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     path = f"{folder}/tables/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    written = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    written.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(written)
     return spark.read.schema(df.schema).parquet(path)
 
 
-def default_buckets(df: DataFrame) -> int:
-    return max(1, shuffle_partitions(df))
+def in_ranges(df: DataFrame, order: Column) -> DataFrame:
+    """`df` with `_range`, the number of an order-preserving range of rows, fixed by writing the table."""
+    ranged = df.repartitionByRange(max(1, shuffle_partitions(df)), order)
+    return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
-def quantile_probs(buckets: int) -> list[float]:
-    return [i / buckets for i in range(1, buckets)]
+def value_ranks(counts: DataFrame, order: Column) -> DataFrame:
+    """Add to (value, rows) the rows and values before each value in `order`, as `rows_before` and `values_before`."""
+    ranged = in_ranges(counts, order).withColumn("values", F.lit(1))
 
+    def before(name: str, window: WindowSpec) -> Column:
+        return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
-def bounds_aggregate(key: Column, buckets: int) -> Column:
-    """An aggregate giving approximate quantiles of a DOUBLE key, for `clean_bounds`."""
-    if buckets <= 1:
-        return F.array().cast("array<double>")
-    return F.percentile_approx(key.cast("double"), quantile_probs(buckets), 4 * buckets)
-
-
-def clean_bounds(raw) -> list[float]:
-    """Strictly increasing finite boundaries from raw quantile values."""
-    return sorted({float(b) for b in (raw or []) if b is not None and not math.isnan(b) and not math.isinf(b)})
-
-
-def bucket_bounds(df: DataFrame, key: Column, buckets: int | None = None) -> list[float]:
-    """Up to `buckets - 1` increasing boundaries at approximate quantiles of `key`."""
-    buckets = buckets or default_buckets(df)
-    if buckets <= 1:
-        return []
-    raw = df.select(key.cast("double").alias("_k")).approxQuantile("_k", quantile_probs(buckets), 1.0 / (4 * buckets))
-    return clean_bounds(raw)
-
-
-def bucket_of(key: Column, bounds: list[float]) -> Column:
-    """Index of the bucket holding `key`: the number of boundaries at or below it.
-
-    Non-decreasing in `key`, so equal keys always share a bucket.
-    """
-    if not bounds:
-        return F.lit(0)
-    arr = F.array(*[F.lit(float(b)) for b in bounds])
-    k = key.cast("double")
-    return F.size(F.filter(arr, lambda b: b <= k))
-
-
-def ordered_prefix(
-    df: DataFrame,
-    order: list[Column],
-    bucket_key: Column,
-    weights: dict[str, Column],
-    buckets: int | None = None,
-    bounds: list[float] | None = None,
-) -> DataFrame:
-    """Add, for each weight, the sum of that weight over all rows strictly before the row.
-
-    `order` gives the exact row order and must be unique (no two rows equal in
-    it). `bucket_key` is a DOUBLE that never decreases along `order` (use
-    +/-infinity for NULLs placed last/first). `bounds` may be given when they
-    were computed together with other statistics; with no bounds the frame is
-    ordered as one bucket, which callers use only for tables of checked size.
-    """
-    if bounds is None:
-        bounds = bucket_bounds(df, bucket_key, buckets)
-    with_b = df.withColumn("_bucket", bucket_of(bucket_key, bounds))
-    within = Window.partitionBy("_bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    local = with_b
-    for name, w in weights.items():
-        local = local.withColumn(f"_local_{name}", F.coalesce(F.sum(w).over(within), F.lit(0)))
-    if not bounds:
-        out = local
-        for name in weights:
-            out = out.withColumn(name, F.col(f"_local_{name}").cast("long"))
-        return out.drop("_bucket", *[f"_local_{n}" for n in weights])
-    # One row per non-empty bucket (at most len(bounds) + 1): the offsets are
-    # prefix sums computed on the driver and applied as a literal map.
-    totals = (
-        with_b.groupBy("_bucket")
-        .agg(*[F.sum(w).alias(name) for name, w in weights.items()])
-        .orderBy("_bucket")
-        .collect()
-    )
-    out = local
-    for name in weights:
-        running, pairs = 0, []
-        for row in totals:
-            pairs += [F.lit(int(row["_bucket"])), F.lit(running).cast("long")]
-            running += int(row[name] or 0)
-        offset = F.try_element_at(F.create_map(*pairs), F.col("_bucket"))
-        out = out.withColumn(name, (offset + F.col(f"_local_{name}")).cast("long"))
-    return out.drop("_bucket", *[f"_local_{n}" for n in weights])
-
-
-def descending_key(value: Column) -> Column:
-    """Bucket key for `value` descending with NULLs last."""
-    return F.coalesce(-value.cast("double"), F.lit(float("inf")))
-
-
-def ascending_key(value: Column) -> Column:
-    """Bucket key for `value` ascending with NULLs first."""
-    return F.coalesce(value.cast("double"), F.lit(float("-inf")))
-
-
-def _ordering(value: str, descending: bool):
-    v = F.col(value)
-    if descending:
-        return [v.desc_nulls_last()], descending_key(v)
-    return [v.asc_nulls_first()], ascending_key(v)
-
-
-def value_histogram(df: DataFrame, value: str, descending: bool = True):
-    """Rows per distinct `value` (a partial aggregate, so a value shared by a huge number
-    of rows costs one row), written once, with its size and bucket bounds from one job."""
-    _, key = _ordering(value, descending)
-    hist = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")))
-    buckets = default_buckets(df)
-    stats = hist.agg(F.count(F.lit(1)).alias("n"), bounds_aggregate(key, buckets).alias("b")).collect()[0]
-    return hist, int(stats["n"]), clean_bounds(stats["b"])
+    totals = ranged.groupBy("_range").agg(F.sum("rows").alias("rows"), F.sum("values").alias("values"))
+    # One row per range, so this window is small however many rows there are.
+    whole, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(order)
+    offsets = totals.select("_range", before("rows", whole).alias("rows_offset"), before("values", whole).alias("values_offset"))
+    found = ranged.withColumns({f"{c}_before": before(c, within) for c in ("rows", "values")}).join(F.broadcast(offsets), "_range")
+    return found.withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"{c}_offset") for c in ("rows", "values")})
 
 
 def attach_ranks(
@@ -157,20 +63,17 @@ def attach_ranks(
     descending: bool = True,
 ) -> DataFrame:
     """Add competition rank (`rank`) and/or dense rank (`dense_rank`) of `value` over the
-    whole frame. The per-value ranks join back on the value (NULL-safe); the table of
-    values is broadcast when it is small enough, else shuffle-joined."""
-    order, key = _ordering(value, descending)
-    hist, n, bounds = value_histogram(df, value, descending)
-    ranks = ordered_prefix(
-        hist, order, key, {"rows_before": F.col("rows"), "distinct_before": F.lit(1)}, bounds=bounds
-    )
-    cols = [F.col(value).alias("_rank_value")]
-    if rank:
-        cols.append((F.col("rows_before") + 1).alias(rank))
-    if dense_rank:
-        cols.append((F.col("distinct_before") + 1).alias(dense_rank))
-    ranks = ranks.select(*cols)
-    if n <= BROADCAST_ROW_LIMIT:
-        ranks = F.broadcast(ranks)
-    out = df.join(ranks, df[value].eqNullSafe(ranks["_rank_value"]), "inner")
-    return out.drop("_rank_value")
+    whole frame; NULL counts as the lowest value.
+
+    Each value is ranked once, however many rows share it. The ranks join back on the value:
+    broadcast when they are few, else in a shuffle join that splits popular values.
+    """
+    order = F.col(value).desc_nulls_last() if descending else F.col(value).asc_nulls_first()
+    counts = materialize(df.groupBy(value).agg(F.count(F.lit(1)).alias("rows")))
+    ranks = value_ranks(counts, order)
+    new = {rank: "rows_before", dense_rank: "values_before"}
+    ranks = ranks.select(value, *((F.col(before) + 1).alias(name) for name, before in new.items() if name))
+    if fits_broadcast(counts):
+        return null_safe_join(df, F.broadcast(ranks), [value])
+    total = counts.agg(F.sum("rows")).first()[0]
+    return salted_join(df, ranks, value, hot=split_hot_keys(counts, total, shuffle_partitions(df)), null_safe=True)

@@ -10,7 +10,7 @@ from retailiq.operators.joins import salted_join
 from retailiq.operators.ranking import attach_ranks, materialize
 from retailiq.operators.sequence import neighbours
 from retailiq.plans.rfm import as_of_date, per_customer
-from retailiq.plans.sales import dimension, hot_customers
+from retailiq.plans.sales import dimension, hot_customers, join_dimension
 from retailiq.sources.star import Star, sales_lines
 
 RANK_COLUMNS = ["total_spent", "total_orders", "spend_rank", "spend_dense_rank", "frequency_rank"]
@@ -96,9 +96,8 @@ def product_sales(star: Star) -> DataFrame:
     Products and categories are bounded dimensions joined by broadcast; the rank
     window runs over the aggregated groups (products per category), not sales rows.
     """
-    products = dimension(star, "dim_products").select("product_id", "product_name", "category_id")
-    categories = dimension(star, "dim_category")
-    lines = sales_lines(star).join(products, "product_id", "inner").join(categories, "category_id", "inner")
+    lines = join_dimension(star, sales_lines(star), "dim_products", ["product_id", "product_name", "category_id"])
+    lines = lines.join(dimension(star, "dim_category"), "category_id", "inner")
     groups = lines.groupBy("category_id", "category_name", "product_name").agg(
         F.sum("total_amount").cast("decimal(20,2)").alias("total_revenue"),
         F.count(F.lit(1)).alias("times_sold"),

@@ -37,11 +37,23 @@ def dimension(star: Star, name: str) -> DataFrame:
     return F.broadcast(table) if star.memo["fits", name] else table
 
 
-def hot_customers(star: Star) -> list:
-    """Customer ids holding a large share of the sales rows (bounded list, memoised)."""
-    if "hot_customers" not in star.memo:
-        star.memo["hot_customers"] = hot_keys(star.sales, "customer_id")
-    return star.memo["hot_customers"]
+def hot_sales_keys(star: Star, key: str) -> DataFrame:
+    """Keys with a large share of the sales rows, and how far to split each; found once in each job."""
+    if ("hot", key) not in star.memo:
+        star.memo["hot", key] = hot_keys(star.sales, key)
+    return star.memo["hot", key]
+
+
+def hot_customers(star: Star) -> DataFrame:
+    return hot_sales_keys(star, "customer_id")
+
+
+def join_dimension(star: Star, lines: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """Inner join of sales lines to a dimension on `columns[0]`: broadcast when it is small, else with best-sellers split."""
+    table = dimension(star, name).select(*columns)
+    if star.memo["fits", name]:
+        return lines.join(table, columns[0])
+    return salted_join(lines, table, columns[0], hot=hot_sales_keys(star, columns[0]))
 
 
 def join_customers(star: Star, rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
@@ -50,9 +62,8 @@ def join_customers(star: Star, rows: DataFrame, customers: DataFrame, how: str =
 
 
 def _lines_with_products_and_stores(star: Star, lines: DataFrame) -> DataFrame:
-    products = dimension(star, "dim_products").select("product_id", "product_name", "category_id")
-    stores = dimension(star, "dim_store").select("store_id", "store_city")
-    return lines.join(products, "product_id", "inner").join(stores, "store_id", "inner")
+    lines = join_dimension(star, lines, "dim_products", ["product_id", "product_name", "category_id"])
+    return join_dimension(star, lines, "dim_store", ["store_id", "store_city"])
 
 
 def enriched_sales(star: Star) -> DataFrame:

@@ -43,6 +43,21 @@ def dense(values, descending=True):
     return out
 
 
+def test_popular_values_are_split_when_ranks_are_too_many_to_broadcast(spark, tiny_buckets, monkeypatch):
+    monkeypatch.setattr(ranking, "fits_broadcast", lambda df: False)
+    values = [None] * 60 + [7] * 80 + [k % 30 for k in range(90)]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, v long")
+    out = ranking.attach_ranks(df, "v", rank="r", dense_rank="d")
+    want_r, want_d = competition_rank(values), dense(values)
+    assert {r["id"]: (r["r"], r["d"]) for r in out.collect()} == {i: (want_r[i], want_d[i]) for i in range(len(values))}
+
+
+def test_hot_keys_get_parts_by_their_share(spark, tiny_buckets):
+    rows = [(1,)] * 600 + [(2,)] * 100 + [(None,)] * 100 + [(k,) for k in range(10, 210)]
+    found = {r["k"]: r["parts"] for r in joins.hot_keys(spark.createDataFrame(rows, "k long"), "k").collect()}
+    assert found == {1: 6, 2: 1}  # 1,000 rows in 5 partitions: a part holds 100 rows
+
+
 values_strategy = st.lists(st.one_of(st.none(), st.integers(-5, 40)), min_size=1, max_size=120)
 
 
@@ -85,7 +100,7 @@ def test_neighbours_with_one_group_over_many_buckets(spark):
         rows.append((group, order_id, day, order_id * 10))
     df = spark.createDataFrame(rows, "g long, o long, day int, amt long")
     got = {r["o"]: (r["prev_amt"], r["next_amt"], r["prev_day"]) for r in
-           neighbours(df, "g", ["day", "o"], ["amt", "day"], buckets=7).collect()}
+           neighbours(df, "g", ["day", "o"], ["amt", "day"], ranges=7).collect()}
 
     def sort_key(r):
         return (r[2] is not None, r[2] if r[2] is not None else 0, r[1])
@@ -106,8 +121,9 @@ def test_salted_join_equals_plain_join(spark):
         [(i, 1 if i % 3 else rnd.choice([2, 3, 4, None, 99])) for i in range(600)], "id long, k long"
     )
     dim = spark.createDataFrame([(k, f"name{k}") for k in [1, 2, 3, 4]], "k long, name string")
+    hot = spark.createDataFrame([(1, 6)], "k long, parts int")
     for how in ["inner", "left", "left_anti", "left_semi"]:
-        salted = joins.salted_join(big, dim, "k", how=how, hot=[1], salts=6)
+        salted = joins.salted_join(big, dim, "k", how=how, hot=hot)
         plain = big.join(dim, "k", how)
         assert sorted(map(tuple, salted.select(*plain.columns).collect()), key=repr) == sorted(
             map(tuple, plain.collect()), key=repr
