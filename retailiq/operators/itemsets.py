@@ -1,8 +1,10 @@
 """Frequent itemsets and association rules over baskets of items.
 
-Itemset search runs in MLlib's distributed FP-Growth. Its support threshold
-is a float; an exact integer minimum count is turned into a threshold that
-lands on exactly that count. Rules are built from the itemsets (FP-Growth's
+Items are counted first: only frequent ones can be in a frequent set, and only
+baskets with two or more of them can hold a larger set. The search over these
+baskets runs in MLlib's distributed FP-Growth. Its support threshold is a float; an
+exact integer minimum count is turned into a threshold that lands on exactly
+that count. Rules are built from the itemsets (FP-Growth's
 own rules keep single-item consequents only): each itemset of k >= 2 items is
 split by every bit mask 1..2^k-2, and both sides look up their counts in the
 itemset table.
@@ -61,19 +63,28 @@ def frequent_itemsets(baskets: DataFrame, min_support: float, items: str = "item
     spark = baskets.sparkSession
     data = baskets.select(F.col(items).alias("items"))
     n = data.count()
-    if n == 0:
-        return spark.createDataFrame([], ITEMSET_SCHEMA)
     need = min_count(min_support, n)
-    if need > n:
+    counts = data.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("freq"))
+    # No more items than an average basket holds, divided by the least support.
+    single = counts.where(F.col("freq") >= need).collect()
+    if not single:
         return spark.createDataFrame([], ITEMSET_SCHEMA)
-    threshold = (need - 0.5) / n
-    model = FPGrowth(itemsCol="items", minSupport=threshold, minConfidence=1.0).fit(data)
-    result = model.freqItemsets.select(
-        F.array_sort("items").alias("itemsets"),
-        F.col("freq").cast("long").alias("freq"),
-        (F.col("freq") / F.lit(float(n))).alias("support"),
-    )
-    return materialize(result.where(F.col("freq") >= need))
+    singles = spark.createDataFrame(single, counts.schema)
+    found = singles.select(F.array("item").alias("items"), "freq")
+    larger = materialize(baskets_of(data, singles.select("item")))
+    if rows := larger.count():
+        # With fewer baskets than `need` the threshold passes 1, and no set can be frequent.
+        model = FPGrowth(itemsCol="items", minSupport=min(1.0, (need - 0.5) / rows), minConfidence=1.0).fit(larger)
+        found = found.union(model.freqItemsets.where(F.size("items") > 1).select("items", F.col("freq").cast("long")))
+    support = (F.col("freq") / F.lit(float(n))).alias("support")
+    return materialize(found.where(F.col("freq") >= need).select(F.array_sort("items").alias("itemsets"), "freq", support))
+
+
+def baskets_of(data: DataFrame, items: DataFrame) -> DataFrame:
+    """Each basket's part that is among `items` (a small table), where two or more are."""
+    rows = data.withColumn("_basket", F.monotonically_increasing_id()).select("_basket", F.explode("items").alias("item"))
+    kept = rows.join(F.broadcast(items), "item").groupBy("_basket").agg(F.collect_list("item").alias("items"))
+    return kept.where(F.size("items") > 1).select("items")
 
 
 def association_rules(
