@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from retailiq.plans import approx, arrivals, baskets, batch, cohorts, dashboard, models, quality, rankings, returns, rfm, sales
+from retailiq.plans import approx, arrivals, baskets, batch, cohorts, dashboard, history, models, people, quality, rankings, returns, rfm, sales
 from retailiq.sources import catalog, files
 from retailiq.sources.star import read_star, read_table
 from retailiq.streaming import incremental
@@ -138,6 +138,11 @@ def cohort_revenue(spark, folder):
     return cohorts.cohort_revenue(read_star(spark, folder))
 
 
+def cohort_counts_update(spark, folder, first_month, last_month, output_dir=None):
+    out = work_dir(spark, "cohort_counts", output_dir)
+    return cohorts.add_cohort_months(read_star(spark, folder), out, first_month, last_month)
+
+
 def approx_cohort_counts(spark, folder):
     return cohorts.approx_cohort_counts(read_star(spark, folder))
 
@@ -362,3 +367,17 @@ def late_arrival_reconciliation(spark, folder, output_dir=None):
 
 def signup_conversion(spark, folder):
     return arrivals.signup_conversion(read_star(spark, folder))
+
+
+# Customers over time, and customers registered twice
+def segment_history(spark, folder, first_month, last_month, output_dir=None):
+    out = work_dir(spark, "segment_history", output_dir)
+    return history.segment_history(read_star(spark, folder), first_month, last_month, out)
+
+
+def customer_timeline(spark, folder):
+    return history.customer_timeline(read_star(spark, folder))
+
+
+def duplicate_customers(spark, folder):
+    return people.duplicate_customers(read_star(spark, folder))

@@ -34,27 +34,43 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def in_ranges(df: DataFrame, order: Column) -> DataFrame:
+def in_ranges(df: DataFrame, *order: Column) -> DataFrame:
     """`df` with `_range`, the number of an order-preserving range of rows, fixed by writing the table."""
-    ranged = df.repartitionByRange(max(1, shuffle_partitions(df)), order)
+    ranged = df.repartitionByRange(max(1, shuffle_partitions(df)), *order)
     return materialize(ranged.withColumn("_range", F.spark_partition_id()))
 
 
-def value_ranks(counts: DataFrame, order: Column) -> DataFrame:
-    """Add to (value, rows) the rows and values before each value in `order`, as `rows_before` and `values_before`."""
-    ranged = in_ranges(counts, order).withColumn("values", F.lit(1))
+def value_ranks(counts: DataFrame, *order: Column) -> DataFrame:
+    """Add to distinct values with their `rows` the rows and values before each one in `order`, as `rows_before` and `values_before`."""
+    ranged = in_ranges(counts, *order).withColumn("values", F.lit(1))
 
     def before(name: str, window: WindowSpec) -> Column:
         return F.coalesce(F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
 
     totals = ranged.groupBy("_range").agg(F.sum("rows").alias("rows"), F.sum("values").alias("values"))
     # One row per range, so this window is small however many rows there are.
-    whole, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(order)
+    whole, within = Window.orderBy("_range"), Window.partitionBy("_range").orderBy(*order)
     offsets = totals.select("_range", before("rows", whole).alias("rows_offset"), before("values", whole).alias("values_offset"))
     found = ranged.withColumns({f"{c}_before": before(c, within) for c in ("rows", "values")}).join(F.broadcast(offsets), "_range")
     return found.withColumns({f"{c}_before": F.col(f"{c}_before") + F.col(f"{c}_offset") for c in ("rows", "values")})
 
 
+def number_rows(df: DataFrame, group: str, order: list[str], name: str) -> DataFrame:
+    """Add `name`: each row's number in its group, from 1, in `order` (ascending, NULLs first).
+
+    Ranges of (group, order...) are numbered in their own tasks. Only groups that reach over
+    several ranges, fewer than there are ranges, need an offset from the ranges before.
+    """
+    sort = [F.col(c).asc_nulls_first() for c in (group, *order)]
+    ranged = in_ranges(df, *sort)
+    numbered = ranged.withColumn(name, F.row_number().over(Window.partitionBy("_range", group).orderBy(*sort)).cast("long"))
+    parts = ranged.groupBy(group, "_range").agg(F.count(F.lit(1)).alias("rows"))
+    before = Window.partitionBy(group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.withColumn("_before", F.sum("rows").over(before)).where("_before > 0").drop("rows")
+    found = null_safe_join(numbered, F.broadcast(offsets), [group, "_range"], "left")
+    return found.withColumn(name, F.col(name) + F.coalesce("_before", F.lit(0))).drop("_range", "_before")
+
+
 def attach_ranks(
     df: DataFrame,
     value: str,

@@ -2,14 +2,14 @@
 
 All three branches start from the same cleaned rows. Every branch is computed
 and materialized before any file is written, so a failing branch fails the run
-with nothing written; each folder is then written by Spark's commit protocol
-(complete only once its _SUCCESS marker exists), replacing the previous run.
+with nothing written. The files go to a new folder for this run, and one final
+change puts it in force: a run that stops earlier leaves the previous one as it was.
 """
 
 from __future__ import annotations
 
 import logging
-import os
+import uuid
 
 from pyspark.sql import DataFrame
 
@@ -29,8 +29,11 @@ def customer_analytics_batch(
     min_lift: float = baskets.MINING_MIN_LIFT,
     offsets: list[int] | None = None,
 ) -> DataFrame:
-    """Run the analysis for `as_of`; write the profiles, retention and rules CSV folders
-    under `output_dir`; return the customer profiles."""
+    """Run the analysis for `as_of`; write the `profiles`, `retention` and `rules` CSV folders
+    of a new run under `output_dir`; return the customer profiles.
+
+    `sources.files.current_run` finds the run in force. Earlier runs stay until their owner removes them.
+    """
     audit = sales.cleaning_audit(star).collect()[0]
     log.info(
         "cleaning: %s rows before, %s after, %s removed",
@@ -42,7 +45,9 @@ def customer_analytics_batch(
     matrix = materialize(cohorts.retention_matrix(star, offsets))
     rules = materialize(baskets.association_rules(star, min_support, min_lift))
 
-    files.export_profiles(profiles, os.path.join(output_dir, "profiles"))
-    files.export_retention(matrix, os.path.join(output_dir, "retention"))
-    files.export_rules(rules, os.path.join(output_dir, "rules"))
+    run = f"run-{uuid.uuid4().hex}"
+    files.export_profiles(profiles, f"{output_dir}/{run}/profiles")
+    files.export_retention(matrix, f"{output_dir}/{run}/retention")
+    files.export_rules(rules, f"{output_dir}/{run}/rules")
+    files.publish(star.spark, output_dir, run)
     return profiles

@@ -7,6 +7,8 @@ adds only its few months to the shuffle, and repeated deliveries need no removal
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from retailiq.functions.columns import month_index, round_half_even
 from retailiq.operators.joins import salted_join
 from retailiq.operators.ranking import materialize
 from retailiq.plans.sales import clean_lines_by_customer, complete_customers, hot_customers
+from retailiq.sources.files import subfolders
 from retailiq.sources.star import Star
 
 DEFAULT_OFFSETS = list(range(13))
@@ -103,8 +106,47 @@ def cohort_revenue(star: Star) -> DataFrame:
     return revenue.join(buyers, cell).select(*cell, "revenue", "orders", "buyers")
 
 
-def approx_cohort_counts(star: Star, rsd: float = 0.01) -> DataFrame:
-    """Cohort buyer counts estimated by HyperLogLog++ sketches, merged per (cohort, offset)."""
-    return customer_months(star).groupBy("cohort_month", "months_since_join").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("num_customers")
-    )
+CELL = ["cohort_month", "months_since_join"]
+SKETCH_SIZE = 14  # 2**14 registers: a standard error of 0.8 %
+
+
+def buyer_sketches(months: DataFrame) -> DataFrame:
+    """Per (cohort month, months since joining), a sketch of the buyers that can be merged with others."""
+    return months.groupBy(*CELL).agg(F.hll_sketch_agg("customer_id", F.lit(SKETCH_SIZE)).alias("buyers"))
+
+
+def estimated_counts(sketches: DataFrame) -> DataFrame:
+    """Buyers per cell from any number of sketches, each buyer counted once."""
+    merged = F.hll_sketch_estimate(F.hll_union_agg("buyers", F.lit(True)))
+    return sketches.groupBy(*CELL).agg(merged.cast("double").alias("num_customers"))
+
+
+def approx_cohort_counts(star: Star) -> DataFrame:
+    """Cohort buyer counts estimated by distinct-count sketches."""
+    return estimated_counts(buyer_sketches(customer_months(star)))
+
+
+def add_cohort_months(star: Star, folder: str, first_month: str, last_month: str) -> DataFrame:
+    """Add the buyers of the months from `first_month` to `last_month` to the stored cohorts; return all estimates.
+
+    `folder` keeps each customer's cohort month and the cells' sketches, by the first month of
+    the run that added them. Only sales of the new months are read. Months are added in order,
+    the oldest first; adding some again replaces them. A customer stays in its cohort when an
+    earlier purchase arrives after its month was added.
+    """
+    spark = star.spark
+    new = replace(star, sales=star.sales.where(F.col("order_date").between(first_month, F.last_day(F.lit(last_month)))), memo={})
+    months = _customers_with_months(new).drop("first_purchase_date")
+    cohorts, sketches = f"{folder}/cohorts", f"{folder}/sketches"
+    known = spark.createDataFrame([], "customer_id long, cohort_month date")
+    if any(part < f"added={first_month}" for part in subfolders(spark, cohorts)):
+        known = spark.read.schema("customer_id long, cohort_month date, added date").parquet(cohorts).where(F.col("added") < first_month)
+    known = known.select("customer_id", F.col("cohort_month").alias("known"))
+    months = materialize(months.join(known, "customer_id", "left"))
+    first_time = months.where("known is null").select("customer_id", "cohort_month")
+    first_time.write.mode("overwrite").parquet(f"{cohorts}/added={first_month}")
+    months = months.select("customer_id", F.coalesce("known", "cohort_month").alias("cohort_month"), F.explode("months").alias("month"))
+    found = buyer_sketches(months.select("customer_id", "cohort_month", _months_since_join("month")))
+    found.write.mode("overwrite").parquet(f"{sketches}/added={first_month}")
+    schema = "cohort_month date, months_since_join int, buyers binary, added date"
+    return estimated_counts(spark.read.schema(schema).parquet(sketches))

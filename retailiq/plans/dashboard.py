@@ -10,12 +10,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import money_text, percent_text
 from retailiq.operators.ranking import attach_ranks, materialize
 from retailiq.plans.rfm import (
+    clean_customer_orders,
     customer_profiles,
     profile_columns,
     rfm_base_cleaned,
@@ -101,45 +102,28 @@ def kpi_summary(star: Star, as_of=None) -> DataFrame:
     """Customers, orders, revenue, average order value and the top customer by spend and
     by projected lifetime value (lowest id wins a tie).
 
-    Profiles and cleaned orders are stacked into one frame and reduced by a single
-    aggregate, so the headline row needs no join.
+    Everything comes from one roll-up of the sales to orders. The profiles' orders and spend
+    add up to the totals; only orders whose lines name several customers were counted
+    more than once, and these few are taken off again.
     """
-    profiles = customer_profiles(star, as_of).select(
-        F.lit(True).alias("_profile"),
-        "customer_id",
-        "customer_name",
-        "Monetary",
-        "CLV_Projected",
-        F.lit(None).cast("decimal(20,2)").alias("_rev"),
-    )
-    orders = clean_sales(star).groupBy("order_id").agg(F.sum("total_amount").alias("_rev")).select(
-        F.lit(False).alias("_profile"),
-        F.lit(None).cast("long").alias("customer_id"),
-        F.lit(None).cast("string").alias("customer_name"),
-        F.lit(None).cast("decimal(20,2)").alias("Monetary"),
-        F.lit(None).cast("decimal(38,2)").alias("CLV_Projected"),
-        F.col("_rev").cast("decimal(20,2)").alias("_rev"),
-    )
-    both = profiles.unionByName(orders)
-    by_spend = F.when(F.col("_profile"), F.struct(F.col("Monetary"), -F.col("customer_id")))
-    by_clv = F.when(F.col("_profile"), F.struct(F.col("CLV_Projected"), -F.col("customer_id")))
-    row = both.agg(
-        F.count_if(F.col("_profile")).alias("total_customers"),
-        F.count_if(~F.col("_profile")).alias("total_orders"),
-        F.sum("_rev").cast("decimal(20,2)").alias("total_revenue"),
-        F.max_by("customer_name", by_spend).alias("top_customer_by_spend"),
-        F.max_by("customer_name", by_clv).alias("top_customer_by_clv"),
-    )
-    return row.select(
-        "total_customers",
-        "total_orders",
-        "total_revenue",
-        F.try_divide(F.col("total_revenue").cast("double"), F.col("total_orders").cast("double")).alias(
-            "avg_order_value"
-        ),
-        "top_customer_by_spend",
-        "top_customer_by_clv",
+    orders = clean_customer_orders(star)
+    shared = orders.where("_buyers > 1").join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
+    repeats = shared.groupBy("order_id").agg((1 - F.count(F.lit(1))).alias("Frequency"))
+    columns = ["customer_id", "customer_name", "Frequency", "Monetary", "CLV_Projected"]
+    rows = customer_profiles(star, as_of).select(*columns).unionByName(repeats.select("Frequency"), allowMissingColumns=True)
+
+    def highest(amount: str) -> Column:
+        return F.when(F.col("customer_id").isNotNull(), F.struct(F.col(amount), -F.col("customer_id")))
+
+    row = rows.agg(
+        F.count("customer_id").alias("total_customers"),
+        F.coalesce(F.sum("Frequency"), F.lit(0)).alias("total_orders"),
+        F.sum("Monetary").cast("decimal(20,2)").alias("total_revenue"),
+        F.max_by("customer_name", highest("Monetary")).alias("top_customer_by_spend"),
+        F.max_by("customer_name", highest("CLV_Projected")).alias("top_customer_by_clv"),
     )
+    average = F.try_divide(F.col("total_revenue").cast("double"), F.col("total_orders").cast("double"))
+    return row.select("total_customers", "total_orders", "total_revenue", average.alias("avg_order_value"), "top_customer_by_spend", "top_customer_by_clv")
 
 
 def monthly_revenue(star: Star) -> DataFrame:
@@ -233,6 +217,7 @@ def dashboard_refresh(star: Star, output_dir: str, as_of=None, k: int = 7) -> Da
 
     All panels read the same materialized profiles, so their totals agree.
     """
+    clean_customer_orders(star)
     scored_customers(star, as_of)
     panels = {
         "segment_breakdown": segment_breakdown(star, as_of),

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import (
@@ -71,9 +71,28 @@ def per_customer(lines: DataFrame) -> DataFrame:
     Lines roll up to (customer_id, order_id) first, then to customers; both steps
     are partial aggregates. NULL customer_id forms one group of its own.
     """
-    orders = lines.groupBy("customer_id", "order_id").agg(
+    return orders_per_customer(customer_orders(lines))
+
+
+def customer_orders(lines: DataFrame) -> DataFrame:
+    """First and last date and spend per (customer_id, order_id) from sales lines."""
+    return lines.groupBy("customer_id", "order_id").agg(
         F.min("order_date").alias("_first"), F.max("order_date").alias("_last"), F.sum("total_amount").alias("_spend")
     )
+
+
+def clean_customer_orders(star: Star) -> DataFrame:
+    """The clean orders of all customers, written once in each job that needs them for more than its profiles.
+
+    `_buyers` counts an order's customers; it is 1 unless its lines disagree.
+    """
+    if "orders" not in star.memo:
+        buyers = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+        star.memo["orders"] = materialize(customer_orders(clean_lines_by_customer(star)).withColumn("_buyers", buyers))
+    return star.memo["orders"]
+
+
+def orders_per_customer(orders: DataFrame) -> DataFrame:
     return orders.groupBy("customer_id").agg(
         F.min("_first").alias("first_purchase"),
         F.max("_last").alias("last_purchase"),
@@ -148,10 +167,13 @@ def rfm_base_cleaned(
     Aggregates before joining: the customer filter of the cleaning (name, city
     and state present) is applied to one row per customer, not to every line.
     """
-    lines = clean_lines_by_customer(star)
-    if before is not None:
-        lines = lines.where(F.col("order_date") < F.lit(str(before)).cast("date"))
-    agg = per_customer(lines)
+    if before is None and "orders" in star.memo:
+        agg = orders_per_customer(star.memo["orders"])
+    else:
+        lines = clean_lines_by_customer(star)
+        if before is not None:
+            lines = lines.where(F.col("order_date") < F.lit(str(before)).cast("date"))
+        agg = per_customer(lines)
     cols = ["customer_id", "customer_name", "city", "state"] if with_attributes else ["customer_id"]
     customers = complete_customers(star).select(*cols)
     joined = agg.join(customers, "customer_id", "inner")
@@ -166,7 +188,7 @@ def rfm_base_cleaned(
     return joined.select(*out)
 
 
-def _with_score_code(df: DataFrame) -> DataFrame:
+def with_score_code(df: DataFrame) -> DataFrame:
     return df.withColumn(
         "RFM_Score", F.concat(F.col("R").cast("string"), F.col("F").cast("string"), F.col("M").cast("string"))
     ).withColumn("RFM_Total", (F.col("R") + F.col("F") + F.col("M")).cast("int"))
@@ -180,7 +202,7 @@ def score_customers(base: DataFrame, bins: int = 5) -> DataFrame:
     """
     recency, monetary, frequency = quantile_bins(base, ["Recency", "Monetary"], bins, ("Frequency", "customer_id"))
     scored = base.withColumns({"R": (F.lit(bins + 1) - recency).cast("int"), "F": frequency, "M": monetary})
-    return _with_score_code(scored)
+    return with_score_code(scored)
 
 
 def scored_customers(star: Star, as_of=None, bins: int = 5) -> DataFrame:
@@ -198,8 +220,8 @@ def rfm_scores(star: Star, as_of=None, bins: int = 5) -> DataFrame:
     return scored_customers(star, as_of, bins).select(*SCORE_COLUMNS)
 
 
-def profile_columns(scored: DataFrame, months: int = 12) -> DataFrame:
-    """Segment and lifetime value on top of the scores, in the 16-column profile order."""
+def profile_columns(scored: DataFrame, *more: str, months: int = 12) -> DataFrame:
+    """Segment and lifetime value on top of the scores, in the 16-column profile order, then the columns `more`."""
     return scored.select(
         *SCORE_COLUMNS,
         score_segment("R", "F").alias("Segment"),
@@ -210,13 +232,14 @@ def profile_columns(scored: DataFrame, months: int = 12) -> DataFrame:
         "customer_name",
         "city",
         "state",
+        *more,
     )
 
 
 def customer_profiles(star: Star, as_of=None, months: int = 12) -> DataFrame:
     """The 16-column customer profile: RFM values and scores, six-way segment, basic and
     projected lifetime value, and the customer's name, city and state."""
-    return profile_columns(scored_customers(star, as_of), months)
+    return profile_columns(scored_customers(star, as_of), months=months)
 
 
 def equal_width_scores(star: Star, as_of=None, bins: int = 5) -> DataFrame:
@@ -306,7 +329,7 @@ def approx_rfm_scores(star: Star, as_of=None, bins: int = 5, accuracy: int = 100
         found["Frequency"].cast("int").alias("F"),
         found["Monetary"].cast("int").alias("M"),
     )
-    return _with_score_code(scored).select(*SCORE_COLUMNS)
+    return with_score_code(scored).select(*SCORE_COLUMNS)
 
 
 __all__ = [

@@ -2,7 +2,8 @@
 
 Writers keep text exactly (no white-space trimming, quotes where needed, NULL as
 an empty field and empty text as ""), and every file carries its header line.
-Readers apply an explicit schema, never inference.
+Readers apply an explicit schema, never inference. Files that belong together are
+written to a run's own folder, which one small file then names as the run in force.
 """
 
 from __future__ import annotations
@@ -61,6 +62,39 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     )
 
 
+def subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """Names of what lies in `folder`; none if it doesn't exist."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(f.getPath().getName() for f in files.listStatus(path)) if files.exists(path) else []
+
+
+CURRENT = "current-run"
+
+
+def publish(spark: SparkSession, folder: str, run: str) -> None:
+    """Name `run`, a folder below `folder`, as the one in force.
+
+    The name is written to a new file that then replaces the old one in a single rename,
+    so readers see the previous run or this one, never a mixture.
+    """
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    new, current = (hadoop.Path(folder, name) for name in (f".{CURRENT}-{run}", CURRENT))
+    files = hadoop.FileContext.getFileContext(new.getFileSystem(conf := spark.sparkContext._jsc.hadoopConfiguration()).getUri(), conf)
+    out = new.getFileSystem(conf).create(new, True)
+    out.write(bytearray(run.encode()))
+    out.close()
+    rename = getattr(hadoop, "Options$Rename")
+    options = spark.sparkContext._gateway.new_array(rename, 1)
+    options[0] = rename.OVERWRITE
+    files.rename(new, current, options)
+
+
+def current_run(spark: SparkSession, folder: str) -> str:
+    """The folder of the run in force below `folder`."""
+    return f"{folder}/{spark.read.text(f'{folder}/{CURRENT}').first()[0]}"
+
+
 def export_profiles(profiles: DataFrame, path: str) -> DataFrame:
     """Write the customer profiles and read them back with the profile types."""
     write_csv(profiles, path)

@@ -52,6 +52,17 @@ def test_popular_values_are_split_when_ranks_are_too_many_to_broadcast(spark, ti
     assert {r["id"]: (r["r"], r["d"]) for r in out.collect()} == {i: (want_r[i], want_d[i]) for i in range(len(values))}
 
 
+def test_row_numbers_of_a_group_over_many_ranges(spark, tiny_buckets):
+    rnd = random.Random(4)
+    rows = [(None if k % 7 == 0 else 1 if k % 3 else k % 11, rnd.choice([None, *range(9)]), k) for k in range(400)]
+    out = ranking.number_rows(spark.createDataFrame(rows, "g long, v long, id long"), "g", ["v", "id"], "no").collect()
+    want = {}
+    for g in {r[0] for r in rows}:
+        own = sorted((r for r in rows if r[0] == g), key=lambda r: (r[1] is not None, r[1] or 0, r[2]))
+        want |= {r[2]: k + 1 for k, r in enumerate(own)}
+    assert {r["id"]: r["no"] for r in out} == want
+
+
 def test_hot_keys_get_parts_by_their_share(spark, tiny_buckets):
     rows = [(1,)] * 600 + [(2,)] * 100 + [(None,)] * 100 + [(k,) for k in range(10, 210)]
     found = {r["k"]: r["parts"] for r in joins.hot_keys(spark.createDataFrame(rows, "k long"), "k").collect()}

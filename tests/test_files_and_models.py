@@ -170,5 +170,5 @@ def test_analysis_run_writes_the_same_files_as_the_single_exports(spark, scratch
     jobs.export_retention_csv(spark, small, output_dir=os.path.join(scratch_dir, "own", "retention"))
     jobs.export_rules_csv(spark, small, output_dir=os.path.join(scratch_dir, "own", "rules"))
     for name in ("profiles", "retention", "rules"):
-        both = [sorted(r["value"] for r in spark.read.text(os.path.join(scratch_dir, *at, name)).collect()) for at in ([], ["own"])]
+        both = [sorted(r["value"] for r in spark.read.text(os.path.join(at, name)).collect()) for at in (files.current_run(spark, scratch_dir), os.path.join(scratch_dir, "own"))]
         assert both[0] and set(both[0]) == set(both[1]), name

@@ -141,6 +141,16 @@ def test_approx_cohort_counts_within_five_percent(spark, folder):
     assert all(abs(approx[k] - v) <= 0.05 * v for k, v in exact.items())
 
 
+def test_cohort_months_added_one_after_another(spark, folder, scratch_dir):
+    exact = {(r["cohort_month"], r["months_since_join"]): r["num_customers"] for r in jobs.cohort_counts(spark, folder).collect()}
+    runs = [("1900-01-01", "2023-12-01"), ("2024-01-01", "2024-06-01"), ("2024-07-01", "2024-12-01"), ("2024-07-01", "2024-12-01")]
+    for first, last in runs:
+        found = {(r["cohort_month"], r["months_since_join"]): r["num_customers"] for r in jobs.cohort_counts_update(spark, folder, first, last, scratch_dir).collect()}
+    exact = {cell: n for cell, n in exact.items() if cell[0].year * 12 + cell[0].month + cell[1] <= 2024 * 12 + 12}
+    assert set(found) == set(exact)
+    assert all(abs(found[cell] - n) <= 0.05 * n for cell, n in exact.items())
+
+
 def test_approx_percentiles_within_rank_bound(spark, folder):
     _, rows = duck_rows(folder, sql_text("clean_sales").replace(
         "SELECT * FROM enriched", "SELECT CAST(date_trunc('month', order_date) AS DATE) AS m, order_id, "

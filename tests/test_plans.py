@@ -68,6 +68,11 @@ def test_cohort_revenue_reads_orders_instead_of_lines_again(spark, folder):
     assert "fact_sales" not in executed_plan(jobs.cohort_revenue(spark, folder))
 
 
+def test_headline_figures_read_the_fact_table_once(spark, folder):
+    plan = executed_plan(jobs.kpi_summary(spark, folder, AS_OF))
+    assert "fact_sales" not in plan  # only the orders and profiles written from it
+
+
 def test_cleaning_filters_reach_the_fact_scan(spark, folder):
     df = jobs.rfm_base_cleaned(spark, folder, AS_OF)
     text = df._jdf.queryExecution().explainString(

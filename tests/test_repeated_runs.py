@@ -7,6 +7,7 @@ import pytest
 from compare import scale_folder
 from retailiq import jobs
 from retailiq.plans import baskets
+from retailiq.sources import files
 
 
 def test_replaced_sales_give_new_results(spark, scratch_dir):
@@ -32,19 +33,25 @@ def test_replaced_sales_give_new_results(spark, scratch_dir):
     assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
 
 
-def test_failed_analysis_leaves_the_previous_files(spark, scratch_dir, monkeypatch):
+@pytest.mark.parametrize("step", [(baskets, "association_rules"), (files, "export_retention"), (files, "export_rules"), (files, "publish")])
+def test_a_stopped_analysis_leaves_the_previous_run_in_force(spark, scratch_dir, monkeypatch, step):
     folder, out = scale_folder("sf0.001"), os.path.join(scratch_dir, "run")
     jobs.customer_analytics_batch(spark, folder, as_of="2025-01-01", output_dir=out)
 
-    def files():
-        return sorted(os.path.join(d, f) for d, _, names in os.walk(out) for f in names)
+    def texts():
+        run = files.current_run(spark, out)
+        return {name: sorted(r[0] for r in spark.read.text(f"{run}/{name}").collect()) for name in ("profiles", "retention", "rules")}
 
-    before = files()
+    before = texts()
 
     def fail(*args, **kwargs):
         raise RuntimeError("failed for the test")
 
-    monkeypatch.setattr(baskets, "association_rules", fail)
-    with pytest.raises(RuntimeError):
+    with monkeypatch.context() as failing:
+        failing.setattr(*step, fail)
+        with pytest.raises(RuntimeError):
+            jobs.customer_analytics_batch(spark, folder, as_of="2024-01-01", output_dir=out)
+    assert texts() == before
+    if step == (files, "publish"):
         jobs.customer_analytics_batch(spark, folder, as_of="2024-01-01", output_dir=out)
-    assert files() == before
+        assert texts()["profiles"] != before["profiles"]
