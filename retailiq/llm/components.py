@@ -31,4 +31,6 @@ def connected_components(links: DataFrame, work: Workspace, name: str) -> DataFr
         last, mark = mark, edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if mark == last:
             break
+    else:
+        raise RuntimeError("the components haven't settled after 99 rounds")
     return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(edges.select("b", "b").distinct())

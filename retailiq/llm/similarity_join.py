@@ -33,6 +33,7 @@ from pyspark.sql import functions as F
 from retailiq.llm.components import connected_components
 from retailiq.llm.shingles import mix, shingle_sets
 from retailiq.llm.storage import Flags, Workspace, bound_batches
+from retailiq.operators.joins import bounded_broadcast
 
 COMMON_BITS = 22
 COMMON_SHINGLES = 1 << 17
@@ -203,17 +204,28 @@ class _Links:
     def __init__(self, texts: DataFrame, groups: DataFrame, width: int, percent: int, work: Workspace):
         self.texts, self.groups, self.width, self.percent, self.work = texts, groups, width, percent, work
 
-    def among(self, pairs: DataFrame, name: str) -> DataFrame:
-        work, side = self.work, self.groups.select("id", "n", "sketch")
+    @staticmethod
+    def _with_both(pairs: DataFrame, side: DataFrame) -> DataFrame:
+        """(a, b) with the other columns of both rows in `side`.
+
+        The few pairs go to the many rows, and only rows of a pair travel, dealt by pair:
+        one row with many partners is no hot key.
+        """
+        pairs, halves = bounded_broadcast(pairs), []
         for end in "ab":
-            pairs = pairs.join(side.select(F.col("id").alias(end), F.col("n").alias(f"n_{end}"), F.col("sketch").alias(f"s_{end}")), end)
-        likely = pairs.select("a", "b", "n_a", "n_b", "s_a", "s_b").mapInArrow(_likely(self.percent), "a long, b long")
+            own = side.select(F.col("id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in side.columns[1:]))
+            halves.append(own.join(pairs, end))
+        return halves[0].join(halves[1], ["a", "b"])
+
+    def among(self, pairs: DataFrame, name: str) -> DataFrame:
+        work = self.work
+        pairs = self._with_both(work.save(pairs, f"{name}-pairs"), self.groups.select("id", "n", "sketch"))
+        likely = pairs.select("a", "b", "n_a", "n_b", "sketch_a", "sketch_b").mapInArrow(_likely(self.percent), "a long, b long")
         likely = work.save(likely, f"{name}-likely")
+        work.drop(f"{name}-pairs")
         wanted = Flags(likely.select(F.explode(F.array("a", "b")).alias("id")), INVOLVED_BITS)
         sets = work.save(self.texts.mapInArrow(_sets_of(self.width, wanted), "id long, shingles array<long>"), f"{name}-sets")
-        for end in "ab":
-            likely = likely.join(sets.select(F.col("id").alias(end), F.col("shingles").alias(f"s_{end}")), end)
-        found = likely.select("a", "b", "s_a", "s_b").mapInArrow(_verify(self.percent), "a long, b long")
+        found = self._with_both(likely, sets).select("a", "b", "shingles_a", "shingles_b").mapInArrow(_verify(self.percent), "a long, b long")
         found = work.save(found, name)
         work.drop(f"{name}-sets")
         work.drop(f"{name}-likely")
@@ -226,9 +238,9 @@ def _across_components(met: DataFrame, components: DataFrame, percent: int) -> D
     The groups outside a shingle's largest component are paired with all others
     there, so a family of near copies that is one component makes no pairs.
     """
-    rows = met.join(components.withColumnRenamed("node", "b"), "b", "left").select("shingle", F.col("b").alias("id"), "n", "at", F.coalesce("component", "b").alias("c"))
+    rows = met.join(bounded_broadcast(components.withColumnRenamed("node", "b")), "b", "left").select("shingle", F.col("b").alias("id"), "n", "at", F.coalesce("component", "b").alias("c"))
     sizes = rows.groupBy("shingle", "c").count().groupBy("shingle").agg(F.max_by("c", F.struct("count", "c")).alias("main"), F.count("*").alias("parts"))
-    rows = rows.join(sizes.where("parts > 1").drop("parts"), "shingle")
+    rows = rows.join(bounded_broadcast(sizes.where("parts > 1").drop("parts")), "shingle")
     other = rows.where("c <> main").select("shingle", *(F.col(k).alias(f"{k}_2") for k in ("id", "n", "at", "c")))
     overlap = F.least(F.col("n") - F.col("at"), F.col("n_2") - F.col("at_2"))
     near = 100 * overlap >= percent * (F.col("n") + F.col("n_2") - overlap)
@@ -236,6 +248,16 @@ def _across_components(met: DataFrame, components: DataFrame, percent: int) -> D
     return rows.join(other, "shingle").where((F.col("c") != F.col("c_2")) & once & near).select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct()
 
 
+def _one_per_set(described: DataFrame, same: list[str]) -> DataFrame:
+    """One row of each group of documents with the same set: that with the smallest id.
+
+    Copies are found from sizes, hashes and ids alone, so the prefixes of all other documents stay where they are.
+    """
+    repeated = described.groupBy(*same).agg(F.min("id").alias("least"), F.count("*").alias("rows")).where("rows > 1")
+    rows = described.join(bounded_broadcast(repeated), same, "left")
+    return rows.where("rows is null").union(rows.where("rows > 1 and id <=> least").dropDuplicates(same)).drop("least", "rows")
+
+
 def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", width: int = 5, percent: int = 75) -> DataFrame:
     """Component of each document under links of Jaccard similarity `percent` / 100 or more.
 
@@ -256,9 +278,7 @@ def similar_components(docs: DataFrame, id_column: str = "doc_id", text_column:
         texts.mapInArrow(_describe(width, percent, common), "id long, n long, h1 long, h2 long, prefix array<long>, sketch binary"), "described"
     )
     same = ["n", "h1", "h2"]
-    groups = work.save(
-        described.where("n > 0").groupBy(*same).agg(F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")), "groups"
-    )
+    groups = work.save(_one_per_set(described.where("n > 0"), same), "groups")
     described = work.save(described.select("id", *same), "members")
     work.drop("described")
     rows = groups.where("id is not null").select("id", "n", F.posexplode("prefix").alias("at", "shingle")).select("shingle", "id", "n", "at")

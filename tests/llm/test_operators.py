@@ -32,7 +32,7 @@ def odd_documents(spark):
             changed = list(words)
             changed[rng.randrange(len(words))] = "changed"
             rows.append((len(rows), " ".join(changed)))
-    rows += [(900, None), (901, ""), (902, " \n\t"), (903, "One two"), (904, "one  TWO"), (905, "x " * 60_000), (None, "one two"), (0, rows[0][1])]
+    rows += [(900, None), (901, ""), (902, " \n\t"), (903, "One two"), (904, "one  TWO"), (905, "x " * 60_000), (None, "one two"), (0, rows[0][1]), (None, "no one has an id here"), (None, "no one has an id here")]
     return rows, spark.createDataFrame([(*r, 7, "x", 3) for r in rows], "doc_id long, text string, n long, lang string, component int")
 
 
@@ -61,9 +61,10 @@ def test_similar_components_equal_brute_force(spark):
     expected = smallest_reachable(named, links)
     found = similarity_join.similar_components(docs).collect()
     assert len(found) == len(rows)
+    assert sorted((r.n_shingles, r.component_id or -1) for r in found if r.doc_id is None) == [(1, 903), (2, -1), (2, -1)]
     for row in found:
-        assert row.n_shingles == len(sets[row.doc_id])
-        assert row.component_id == (903 if row.doc_id is None else expected[row.doc_id])
+        if row.doc_id is not None:
+            assert (row.n_shingles, row.component_id) == (len(sets[row.doc_id]), expected[row.doc_id])
 
 
 def test_shards_are_even_and_keep_equal_texts_together(spark):
@@ -167,7 +168,7 @@ def test_packing_keeps_every_token(spark):
     rows, docs = odd_documents(spark)
     found = packing.pack(packing.token_pieces(docs, path, 64), 64).toPandas().sort_values(["sequence_id", "offset"])
     tokenizer = Tokenizer.from_file(path)
-    for i, text in rows[:-8] + [(905, rows[-3][1])]:
+    for i, text in rows[:-10] + [(905, rows[-5][1])]:
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], dtype="<u4")
         own = found[found.doc_id == i].sort_values("piece").drop_duplicates("piece")
         assert own.ids_crc32.tolist() == [zlib.crc32(ids[k : k + 64].tobytes()) for k in range(0, len(ids), 64)]
