@@ -36,18 +36,39 @@ LINES = frozenset("p li h1 h2 h3 h4 h5 h6 pre dt dd td th tr tbody thead tfoot c
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Log-odds of content for blocks inside these elements.
 ELEMENTS = {"article": 6.0, "main": 3.0, "nav": -14.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0, "dialog": -12.0, "header": -4.0}
-#: Words in class, id or role that mark parts around the article.
+#: Names in class, id or role that mark parts around the article.
 AROUND = re.compile(
-    r"(?:^|[^a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav\w*|newsletter|notice|pagination|popup|promo\w*|"
-    r"related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[^a-z])"
+    r"ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|masthead|menu|nav(?:bar|igation)?|newsletter|notice|pagination|popup|promo\w*|"
+    r"related|reply|replies|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget"
 )
 AROUND_ODDS = -14.0
-
-_markup = re.compile(r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)", re.DOTALL)
-_marks = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+#: Words that a name may also hold for its subject: "share-buttons", but "market-share". Inside an article the block's text then decides.
+EVERYDAY = re.compile("banner|menu|notice|related|share|sharing|social|widget")
+EVERYDAY_ODDS = -6.5
+
+# Attributes as browsers read them: a quote opens a string only right after "=".
+_value = r"\"([^\"]*+)(?:\"|$)|'([^']*+)(?:'|$)|([^\s>]*+)"
+_attribute = re.compile(rf"([^\s/>][^\s/>=]*+)(?:\s*+=\s*+(?:{_value}))?+")
+_any_attribute = _attribute.pattern.replace("(?:", "\0").replace("(", "(?:").replace("\0", "(?:")
+_markup = re.compile(rf"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/]++|{_any_attribute})*+)(?:>|$)", re.DOTALL)
+_closed = re.compile(r"(?:^|[\s\"'])/$")
 _raw_end = {name: re.compile(rf"</{name}\s*>", re.IGNORECASE) for name in ("script", "style", "title", "textarea", "noscript", "iframe")}
 
 
+def _name_odds(attributes: str, place: float) -> float:
+    """Log-odds from an element's class, id and role, given those of its place."""
+    names: list[str] = []
+    for name, *values in _attribute.findall(attributes):
+        if name.lower() in ("class", "id", "role"):
+            names += "".join(values).lower().split()
+    if any(AROUND.fullmatch(n) for n in names):
+        return AROUND_ODDS
+    parts = [part for n in names for part in re.split("[^a-z]+", n) if AROUND.fullmatch(part)]
+    if parts and place > 0 and all(map(EVERYDAY.fullmatch, parts)):
+        return EVERYDAY_ODDS
+    return AROUND_ODDS if parts else 0.0
+
+
 def page_blocks(html: str) -> list[tuple[str, int, float, float]]:
     """(text, parent, odds, linked) of each block: its text, the number of its parent element, the log-odds of its place, the share of linked text."""
     blocks: list[tuple[str, int, float, float]] = []
@@ -86,7 +107,7 @@ def page_blocks(html: str) -> list[tuple[str, int, float, float]]:
                     links -= left[0] == "a"
                 del stack[depth:]
             continue
-        if name in EMPTY or m[3].endswith("/") and name not in BLOCKS and name not in HIDDEN:
+        if name in EMPTY or _closed.search(m[3]) and name not in BLOCKS and name not in HIDDEN:
             continue
         if name in _raw_end:  # what is inside isn't markup
             end = _raw_end[name].search(html, at)
@@ -98,8 +119,8 @@ def page_blocks(html: str) -> list[tuple[str, int, float, float]]:
             hidden, links = sum(s[0] in HIDDEN for s in stack), sum(s[0] == "a" for s in stack)
         odds = stack[-1][1] if stack else 0.0
         odds += ELEMENTS.get(name, 0.0) if not (name == "header" and odds > 0) else 0.0
-        if m[3] and name not in ("html", "body", "article", "main") and any(AROUND.search("".join(filter(None, g)).lower()) for g in _marks.findall(m[3])):
-            odds += AROUND_ODDS
+        if m[3] and name not in ("html", "body", "article", "main"):
+            odds += _name_odds(m[3], odds)
         count += 1
         stack.append((name, odds, count))
         hidden += name in HIDDEN
@@ -162,7 +183,8 @@ def main_text(html: str | None) -> str:
 
     Character references are decoded and white space inside a block becomes one
     space. A null or empty page gives an empty text; text outside any element
-    counts as a block.
+    counts as a block. Tags are read as browsers do: quotes matter only around an
+    attribute's value, and a tag that never ends takes the rest of the page.
     """
     blocks = page_blocks(html or "")
     odds = []

@@ -196,6 +196,12 @@ def test_main_text_and_minimum_cut():
     page = """<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class="sidebar"><p>A long sidebar with many words that look like content to a reader.</p></div>
     <article><h1>Title</h1><p>First  &amp; second\nline.<p>Of.</article><div id="comments"><p>I liked this article a lot and say so here.</p></div><footer>c</footer></body></html>"""
     assert extraction.main_text(page) == "Title\nFirst & second line.\nOf."
+    malformed = """<article><p>Before <img alt="5" wide"> and after.</p><p>See <a href=it's class=x'y>this</a> one.</p><p>It's the rest.</p></article>"""
+    assert extraction.main_text(malformed) == "Before and after.\nSee this one.\nIt's the rest."
+    named = """<article><p>First paragraph of some length here, about a firm.</p><div class="market-share"><p>The share of the firm grew by a third in the last year, and it is now the largest one of all in the region.</p></div>
+    <section id="related-work"><h2>Related work</h2><p>Others have looked at this question before, with different methods and with smaller data, and found much the same.</p></section>
+    <div class="share-buttons"><a href=x>Tweet</a> <a href=y>Post</a></div><div class="comment-list"><p>I liked this article a lot and say so here at some length, because it is so very good.</p></div></article>"""
+    assert [line.split()[0] for line in extraction.main_text(named).split("\n")] == ["First", "The", "Related", "Others"]
     assert extraction.main_text(None) == extraction.main_text("") == ""
     rng = random.Random(1)
     for _ in range(500):
