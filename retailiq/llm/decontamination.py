@@ -20,6 +20,7 @@ from retailiq.llm.storage import Workspace
 
 WINDOW = 8
 LEAST_WINDOW = 5
+LEAST_EXACT = 3  # words of an item that is only found word for word
 LEAST_WORDS = 13
 BLOCK_WINDOWS = 1_000_000  # benchmark windows that are broadcast at once, 50 MB or less
 
@@ -86,8 +87,9 @@ def contaminated_documents(
     A document holds an item if exact or consistently changed windows cover at
     least LEAST_WORDS of its words, or all words of a shorter item; `words` is
     that number, and `changed` says whether a value behind a placeholder differs.
-    Items of fewer than LEAST_WINDOW words are too short to tell and match
-    nothing, as do null and empty texts. Windows of which most words are
+    Items of fewer than LEAST_WINDOW words are found only word for word; those of
+    fewer than LEAST_EXACT are too short to tell and match nothing, as do null and
+    empty texts. Windows of which most words are
     placeholders count only where the document has the very same words.
     Rows without an id aren't reported. Repeated rows count once. Other columns
     are ignored.
@@ -99,10 +101,11 @@ def contaminated_documents(
     doc_words = _templates(texts)
     width_of = F.least("n", F.lit(WINDOW))
     found = []
-    for width in sorted(r["w"] for r in templates.where(F.col("n") >= LEAST_WINDOW).select(width_of.alias("w")).distinct().collect()):
+    for width in sorted(r["w"] for r in templates.where(F.col("n") >= LEAST_EXACT).select(width_of.alias("w")).distinct().collect()):
         slots = F.size(F.filter(F.slice("words", F.col("at") + 1, width), _is_placeholder))
         own = _windows(templates.where(width_of == width), width).select(F.col("id").alias("item"), F.col("at").alias("item_at"), "window", "exact", slots.alias("slots"))
-        own = work.save(own.where(F.col("exact") | (F.col("slots") <= width // 2)), f"windows-{width}")
+        own = own.where(F.col("exact") | (F.col("slots") <= width // 2 if width >= LEAST_WINDOW else F.lit(False)))
+        own = work.save(own, f"windows-{width}")
         blocks = -(-own.count() // BLOCK_WINDOWS)
         for block in range(blocks):
             part = own.where(F.pmod("window", F.lit(blocks)) == block)

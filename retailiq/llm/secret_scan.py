@@ -1,9 +1,11 @@
 """Find credentials in texts: fixed patterns, and a character network for what they miss.
 
 Candidates are runs of credential characters that hold a digit. A small
-convolutional network reads each one together with the text around it. It learns
-from labelled findings; the limit of its probability is the highest that still
-finds RECALL of the labelled credentials kept for calibration.
+convolutional network reads each one, piece by piece if it is long, together with the
+text around it. It learns from labelled findings: what the fixed patterns find and pass
+over in the corpus, and made-up keys of public formats and ordinary strings in the same
+surroundings. The limit of its probability is the highest that still finds RECALL of
+the labelled credentials kept for calibration.
 """
 
 from __future__ import annotations
@@ -29,6 +31,23 @@ SAMPLE_ROWS = 20_000
 EPOCHS = 8
 RECALL = 0.99
 MASK = "[secret]"
+MADE_UP = 2500  # made-up windows of each label in the training rows
+
+_digits, _lower, _upper = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_letters = _digits + _lower + _upper
+#: Public formats of keys: how each begins, the characters that follow, and how many.
+FORMATS = {
+    "source hosting": ("ghp_", _letters, 36),
+    "source hosting, fine-grained": ("github_pat_", _letters + "_", 82),
+    "project hosting": ("glpat-", _letters + "-_", 20),
+    "package registry": ("npm_", _letters, 36),
+    "chat bot": ("xoxb-", _letters + "-", 50),
+    "maps": ("AIza", _letters + "-_", 35),
+    "payments": ("sk_live_", _letters, 24),
+    "signed token": ("eyJ", _letters + "-_", 120),
+    "storage secret": ("", _letters + "/+", 40),
+    "digest": ("", _digits + "abcdef", 40),
+}
 
 _assign = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 _access = re.compile(r"AKIA[A-Z0-9]{16,}")
@@ -55,20 +74,67 @@ def pattern_findings(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda f: (f[0], KINDS.index(f[2])))
 
 
-def _window(text: str, start: int, end: int) -> str:
-    """A candidate with its surroundings, in fixed places."""
-    own = text[start : min(end, start + OWN)]
-    return text[max(0, start - BEFORE) : start].rjust(BEFORE) + own.ljust(OWN) + text[end : end + AFTER].ljust(AFTER)
+def _windows(text: str, start: int, end: int) -> list[str]:
+    """A candidate with its surroundings, in fixed places; a long one in overlapping pieces, whose neighbours are their surroundings."""
+    out = []
+    for a in range(start, max(start + 1, end - OWN // 2), OWN // 2):
+        b = min(end, a + OWN)
+        out.append(text[max(0, a - BEFORE) : a].rjust(BEFORE) + text[a:b].ljust(OWN) + text[b : b + AFTER].ljust(AFTER))
+    return out
 
 
 def _candidates(text: str, findings: list[tuple[int, int, str]]) -> list[tuple[int, int, bool]]:
-    """(start, end, found): every candidate, and whether a fixed pattern found it."""
-    out = []
+    """(start, end, found): every candidate, and whether a fixed pattern found it or a part of it."""
+    out, at = [], 0
     for m in _candidate.finditer(text):
-        out.append((*m.span(), any(a < m.end() and m.start() < b for a, b, _ in findings)))
+        while at < len(findings) and findings[at][1] <= m.start():
+            at += 1
+        out.append((*m.span(), any(a < m.end() and m.start() < b for a, b, _ in findings[at : at + len(KINDS)])))
+    return out
+
+
+def made_up_keys(rng: np.random.Generator, n: int, formats: dict[str, tuple[str, str, int]]) -> list[str]:
+    """`n` made-up keys of the given formats."""
+    kinds = list(formats.values())
+    return [start + "".join(rng.choice(list(letters), size)) for start, letters, size in (kinds[k % len(kinds)] for k in range(n))]
+
+
+def ordinary_strings(rng: np.random.Generator, n: int) -> list[str]:
+    """`n` made-up strings that look like candidates and are no credentials: numbers, times, paths and names with numbers."""
+
+    def word() -> str:
+        text = "".join(rng.choice(list(part)) for _ in range(rng.integers(1, 4)) for part in ("bcdfghlmnprst", "aeiou"))
+        return text.capitalize() if rng.random() < 0.3 else text
+
+    def number(most: int) -> str:
+        return "".join(rng.choice(list(_digits), rng.integers(1, most + 1)))
+
+    out = []
+    for k in range(n):
+        mark = rng.choice(list("-_/="))
+        if k % 3 == 0:
+            text = number(24).rjust(16, "7")
+        elif k % 3 == 1:
+            text = f"20{rng.integers(10, 40)}{mark}{rng.integers(10, 13)}{mark}{rng.integers(10, 32)}" + mark + word() + number(4)
+        else:
+            text = mark.join(word() if rng.random() < 0.7 else number(4) for _ in range(rng.integers(3, 9))) + mark + number(3)
+        out.append(text if len(text) >= 16 else text + mark + word() + word() + number(2).rjust(8, "0"))
     return out
 
 
+def made_up_findings(surroundings: list[str], formats: dict[str, tuple[str, str, int]], seed: int = 5) -> tuple[list[str], np.ndarray]:
+    """Windows with made-up keys and ordinary strings in the surroundings of the given ones, and which ones are keys."""
+    rng = np.random.default_rng(seed)
+    out, keys = [], []
+    for secret, texts in ((True, made_up_keys(rng, MADE_UP, formats)), (False, ordinary_strings(rng, MADE_UP))):
+        for text in texts:
+            around = surroundings[rng.integers(len(surroundings))] if surroundings else " " * LENGTH
+            own = _windows(around[:BEFORE] + text + around[-AFTER:], BEFORE, BEFORE + len(text))
+            out += own
+            keys += [secret] * len(own)
+    return out, np.array(keys, dtype=bool)
+
+
 def _codes(windows: list[str]) -> np.ndarray:
     points = np.frombuffer("".join(windows).encode("utf-32-le", "surrogatepass"), dtype=np.uint32).astype(np.int64).reshape(-1, LENGTH)
     return np.where(points < 128, _ascii[points & 127], SYMBOLS - 1)
@@ -137,7 +203,7 @@ def _labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text in texts.to_pylist():
             if text:
                 findings = pattern_findings(text)
-                rows += [(_window(text, a, b), found) for a, b, found in _candidates(text, findings)]
+                rows += [(w, found) for a, b, found in _candidates(text, findings) for w in _windows(text, a, b)]
         yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.string()), pa.array([r[1] for r in rows], pa.bool_())], ["window", "secret"])
 
 
@@ -147,26 +213,36 @@ def labelled_findings(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(_labelled, "window string, secret boolean").distinct()
 
 
-def learn_secrets(findings: DataFrame) -> CharacterNetwork:
-    """Train on (window, secret) rows: all, or about SAMPLE_ROWS chosen by a hash if there are more."""
-    found = hash_sample(findings, "window", SAMPLE_ROWS).toArrow().sort_by("window")
-    return fit_network(_codes(found.column("window").to_pylist()), found.column("secret").to_numpy().astype(bool))
+def learn_secrets(findings: DataFrame, formats: dict[str, tuple[str, str, int]] = FORMATS) -> CharacterNetwork:
+    """Train on (window, secret) rows, all or about SAMPLE_ROWS chosen by a hash if there are more, and on made-up findings."""
+    found = hash_sample(findings, "window", SAMPLE_ROWS).toArrow().sort_by([("window", "ascending"), ("secret", "ascending")])
+    windows, secret = found.column("window").to_pylist(), found.column("secret").to_numpy().astype(bool)
+    # Both kinds stand in the same prose, so the network has to look at the strings themselves.
+    more, keys = made_up_findings([w for w, s in zip(windows, secret) if not s], formats)
+    return fit_network(_codes(windows + more), np.concatenate([secret, keys]))
+
 
+def find_secrets(texts: pa.Array, net: CharacterNetwork) -> list[list[tuple[int, int, str, float | None]]]:
+    """(start, end, kind, probability) in code points for each text, by start, then kind; none for a null or empty text.
 
-def find_secrets(texts: pa.Array, net: CharacterNetwork) -> list[list[tuple[int, int, str]]]:
-    """(start, end, kind) in code points for each text, by start, then kind; none for a null or empty text."""
-    out: list[list[tuple[int, int, str]]] = [[] for _ in range(len(texts))]
+    The probability is the network's, the highest one of a candidate's pieces. What a fixed
+    pattern finds stays whatever it is, and has none where it isn't a candidate.
+    """
+    out: list[list] = [[] for _ in range(len(texts))]
     places, windows = [], []
     for row in np.flatnonzero(pc.fill_null(pc.match_substring_regex(texts, _worth_a_look), False).to_numpy(zero_copy_only=False)):
         text = texts[int(row)].as_py()
         out[row] = pattern_findings(text)
         for start, end, found in _candidates(text, out[row]):
-            if not found:
-                places.append((row, start, end))
-                windows.append(_window(text, start, end))
-    for (row, start, end), p in zip(places, net.probability(_codes(windows)) if windows else ()):
-        if p >= net.least:
-            out[row].append((start, end, "learned"))
+            places.append((row, start, end, found, len(windows)))
+            windows += _windows(text, start, end)
+        out[row] = [(*f, None) for f in out[row]]
+    highest = np.maximum.reduceat(net.probability(_codes(windows)), [p[4] for p in places]).tolist() if places else []
+    for (row, start, end, found, _), p in zip(places, highest):
+        if found:
+            out[row] = [(a, b, kind, max(p, q or 0.0) if a < end and start < b else q) for a, b, kind, q in out[row]]
+        elif p >= net.least:
+            out[row].append((start, end, "learned", p))
     for spans in out:
         spans.sort(key=lambda f: (f[0], KINDS.index(f[2])))
     return out
@@ -174,9 +250,10 @@ def find_secrets(texts: pa.Array, net: CharacterNetwork) -> list[list[tuple[int,
 
 def _scan(net: CharacterNetwork) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.string())]))
+        names = ("start", "end", "kind", "probability")
+        kind = pa.list_(pa.struct(list(zip(names, (pa.int64(), pa.int64(), pa.string(), pa.float64())))))
         for batch in batches:
-            spans = [[{"start": a, "end": b, "kind": k} for a, b, k in row] for row in find_secrets(batch.column(1), net)]
+            spans = [[dict(zip(names, span)) for span in row] for row in find_secrets(batch.column(1), net)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])
 
     return run
@@ -185,7 +262,7 @@ def _scan(net: CharacterNetwork) -> Callable:
 def scan_secrets(docs: DataFrame, net: CharacterNetwork) -> DataFrame:
     """(doc_id, spans) for each row of `docs`; a null or empty text has no spans. Ids may be null or repeat."""
     bound_batches(docs.sparkSession)
-    return docs.select("doc_id", "text").mapInArrow(_scan(net), "doc_id long, spans array<struct<start: long, end: long, kind: string>>")
+    return docs.select("doc_id", "text").mapInArrow(_scan(net), "doc_id long, spans array<struct<start: long, end: long, kind: string, probability: double>>")
 
 
 def _mask(net: CharacterNetwork, text_at: int) -> Callable:
@@ -195,7 +272,7 @@ def _mask(net: CharacterNetwork, text_at: int) -> Callable:
             changed: dict[int, str] = {}
             for row, spans in enumerate(find_secrets(texts, net)):
                 text, parts, last = "", [], 0
-                for start, end, _ in spans:
+                for start, end, *_ in spans:
                     text = text or texts[row].as_py()
                     if end > last:
                         parts += [text[last : max(start, last)], MASK if start >= last else ""]

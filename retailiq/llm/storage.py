@@ -10,6 +10,7 @@ from __future__ import annotations
 import uuid
 
 import numpy as np
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,8 +36,9 @@ def bound_batches(spark: SparkSession, rows: int = 1000) -> None:
 class Workspace:
     """A new folder of intermediate Parquet tables for one run of a job.
 
-    The tables that a returned DataFrame reads must outlive the call, so the
-    folder stays; `drop` removes a table of this run once nothing needs it.
+    The tables that a returned DataFrame reads must outlive the call, so the folder
+    stays until the session's process ends; `drop` removes a table of this run once
+    nothing needs it.
     """
 
     def __init__(self, spark: SparkSession, job: str):
@@ -47,18 +49,23 @@ class Workspace:
         """Write `table` and return it as read back from its files."""
         path = f"{self.folder}/{name}"
         table.write.parquet(path)
+        files, folder = self._files("")
+        files.deleteOnExit(folder)
         return self.spark.read.schema(table.schema).parquet(path)
 
+    def _files(self, name: str) -> tuple[JavaObject, JavaObject]:
+        """The file system that holds a table of this run, and the table's path there."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), path
+
     def drop(self, name: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        files, path = self._files(name)
+        files.delete(path, True)
 
     def finish(self, result: DataFrame) -> DataFrame:
         """Write `result` and remove all tables that this run saved before."""
         kept = Workspace(self.spark, self.folder.rpartition("/")[2].rpartition("-")[0]).save(result, "result")
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.folder)
-        path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        self.drop("")
         return kept
 
 

@@ -185,6 +185,7 @@ def test_fixed_patterns_stay_and_secrets_are_masked(spark):
     docs = spark.createDataFrame([*rows, (900, None), (901, "")], "doc_id long, text string")
     net = secret_scan.learn_secrets(secret_scan.labelled_findings(docs))
     assert net.least <= 1
+    assert all(s.probability >= net.least for r in secret_scan.scan_secrets(docs.where("doc_id < 200"), net).collect() for s in r.spans)
     spans = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in secret_scan.scan_secrets(docs, net).collect()}
     assert spans[900] == spans[901] == []
     assert all([s[0] for s in spans[k]] == ["assign", "hex"] for k in range(200))
@@ -192,6 +193,23 @@ def test_fixed_patterns_stay_and_secrets_are_masked(spark):
     assert len(masked) == 202 and not any(key in masked[k] or "end" not in masked[k] for k, key in enumerate(keys))
 
 
+def test_keys_of_an_unknown_format_are_found(spark):
+    # Made-up keys in made-up texts; the network has seen no key of this format, and no pattern knows it.
+    formats = dict(secret_scan.FORMATS)
+    unknown = {"source hosting": formats.pop("source hosting")}
+    rng, prose = np.random.default_rng(8), random.Random(8)
+    keys = secret_scan.made_up_keys(rng, 200, unknown)
+    plain = secret_scan.ordinary_strings(rng, 200)
+    rows = [(k, f"{made_up_text(prose, 6)} {text} {made_up_text(prose, 6)}") for k, text in enumerate([*keys, *plain])]
+    rows.append((900, f"/data/{'some/long/path2/' * 9}{keys[0]}"))  # a key far from the start of its candidate
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    net = secret_scan.learn_secrets(secret_scan.labelled_findings(docs.where("doc_id >= 200 and doc_id < 900")), formats)
+    found = {r.doc_id: [s.kind for s in r.spans] for r in secret_scan.scan_secrets(docs, net).collect()}
+    assert sum("learned" in found[k] for k in range(200)) >= 180
+    assert sum("learned" in found[k] for k in range(200, 400)) <= 4
+    assert "learned" in found[900]
+
+
 def test_main_text_and_minimum_cut():
     page = """<html><head><title>t</title></head><body><nav><a href=/>Home</a></nav><div class="sidebar"><p>A long sidebar with many words that look like content to a reader.</p></div>
     <article><h1>Title</h1><p>First  &amp; second\nline.<p>Of.</article><div id="comments"><p>I liked this article a lot and say so here.</p></div><footer>c</footer></body></html>"""
