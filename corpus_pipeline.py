@@ -25,16 +25,18 @@ def keep_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of similar ones: that with the smallest doc_id.
 
-    Rows that repeat an id and its text are one document. Rows without an id stay.
+    Where ids repeat, a document is an id with its text: rows that repeat both are one, and
+    of a group any one stays. Rows without an id stay.
     """
-    found = similarity_join.similar_components(docs)
-    copies = bounded_broadcast(found.where("doc_id <> component_id").select("doc_id"))
-    kept = docs.join(copies, "doc_id", "left_anti").select(docs.columns)
-    repeated = found.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").unionByName(once).select(docs.columns)
+    if docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").isEmpty():
+        key, keyed = "doc_id", docs
+    else:
+        key = "_document"
+        keyed = docs.withColumn(key, F.when(F.col("doc_id").isNotNull(), F.xxhash64("doc_id", "text")))
+        keyed = keyed.where(F.col(key).isNotNull()).dropDuplicates([key]).unionByName(keyed.where(F.col(key).isNull()))
+    found = similarity_join.similar_components(keyed, id_column=key)
+    copies = bounded_broadcast(found.where(F.col(key) != F.col("component_id")).select(key))
+    return keyed.join(copies, key, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
