@@ -33,12 +33,12 @@ from pyspark.sql import functions as F
 from retailiq.llm.components import connected_components
 from retailiq.llm.shingles import mix, shingle_sets
 from retailiq.llm.storage import Flags, Workspace, bound_batches
-from retailiq.operators.joins import bounded_broadcast
+from retailiq.operators.joins import bounded_broadcast, salted_join, shuffle_partitions, split_hot_keys
 
 COMMON_BITS = 22
 COMMON_SHINGLES = 1 << 17
 INVOLVED_BITS = 24
-COUNTERS = 128
+LEAST_COUNTERS, MOST_COUNTERS = 128, 1 << 15
 COUNTED = 2_000_000
 
 
@@ -52,10 +52,6 @@ def _lists(parts: list[np.ndarray]) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(ends), _long(flat))
 
 
-def _unsigned(column: pa.Array) -> np.ndarray:
-    return column.to_numpy(zero_copy_only=False).view(np.uint64)
-
-
 def _repeated_shingles(width: int) -> Callable:
     """Shingles that occur more than once in COUNTED of them, with their number."""
 
@@ -98,6 +94,21 @@ def _common_shingles(texts: DataFrame, width: int) -> Flags:
     return flags
 
 
+def _counted_by_hash(shingles: np.ndarray) -> bytes:
+    """How many of the shingles fall to each of a number of counters that grows with the set.
+
+    With about four shingles for each counter, different sets of any size have clearly different counts.
+    """
+    counters = min(MOST_COUNTERS, max(LEAST_COUNTERS, 1 << (len(shingles) // 4).bit_length()))
+    return np.minimum(np.bincount((shingles >> np.uint64(40)).astype(np.int64) % counters, minlength=counters), 255).astype(np.uint8).tobytes()
+
+
+def _apart(one: bytes, other: bytes) -> int:
+    """By how much two sets' counts differ; more counters are folded to fewer ones."""
+    s, t = (np.frombuffer(x, np.uint8).astype(np.int32) for x in sorted((one, other), key=len))
+    return int(np.abs(s - t.reshape(-1, len(s)).sum(axis=0)).sum())
+
+
 def _describe(width: int, percent: int, common: Flags) -> Callable:
     """Per document: its size, a 128-bit hash of its set, its prefix, and counts of its shingles by hash."""
 
@@ -111,7 +122,7 @@ def _describe(width: int, percent: int, common: Flags) -> Callable:
                 two.append(np.bitwise_xor.reduce(s * np.uint64(0x9E3779B97F4A7C15)) if n else np.uint64(0))
                 late = common.marked(s)
                 prefixes.append(np.concatenate([s[~late], s[late]])[: n - -(-percent * n // 100) + 1] if n else s)
-                sketches.append(np.minimum(np.bincount((s >> np.uint64(40)).astype(np.int64) % COUNTERS, minlength=COUNTERS), 255).astype(np.uint8).tobytes())
+                sketches.append(_counted_by_hash(s))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(size, pa.int64()), _long(np.array(one, np.uint64)), _long(np.array(two, np.uint64)), _lists(prefixes), pa.array(sketches, pa.binary())],
                 ["id", "n", "h1", "h2", "prefix", "sketch"],
@@ -162,14 +173,24 @@ def _likely(percent: int) -> Callable:
             if not batch.num_rows:
                 continue
             a, b, n_a, n_b = (batch.column(k).to_numpy(zero_copy_only=False) for k in range(4))
-            s, t = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint8).reshape(-1, COUNTERS).astype(np.int16) for k in (4, 5))
-            apart = np.abs(s - t).sum(axis=1, dtype=np.int64)
+            apart = np.fromiter(map(_apart, *(batch.column(k).to_pylist() for k in (4, 5))), np.int64, len(a))
             keep = _fits(percent, n_a, n_b, (n_a + n_b - apart) // 2)
             yield pa.RecordBatch.from_arrays([pa.array(a[keep]), pa.array(b[keep])], ["a", "b"])
 
     return run
 
 
+def _packed(shingles: np.ndarray) -> bytes:
+    """The upper 48 bits of each hash: two different shingles of a pair hardly ever agree in them."""
+    return shingles.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _unpacked(data: bytes) -> np.ndarray:
+    out = np.zeros((len(data) // 6, 8), dtype=np.uint8)
+    out[:, 2:] = np.frombuffer(data, np.uint8).reshape(-1, 6)
+    return out.view("<u8").ravel()
+
+
 def _sets_of(width: int, wanted: Flags) -> Callable:
     """The whole shingle sets of the marked documents."""
 
@@ -177,9 +198,8 @@ def _sets_of(width: int, wanted: Flags) -> Callable:
         for batch in batches:
             ids = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             rows = batch.filter(pa.array(wanted.marked(ids)))
-            sets = list(shingle_sets(rows.column(1), width))
-            for k in range(0, len(sets), 500):
-                yield pa.RecordBatch.from_arrays([rows.column(0).slice(k, 500), _lists(sets[k : k + 500])], ["id", "shingles"])
+            sets = [_packed(s) for s in shingle_sets(rows.column(1), width)]
+            yield pa.RecordBatch.from_arrays([rows.column(0), pa.array(sets, pa.binary())], ["id", "shingles"])
 
     return run
 
@@ -188,9 +208,8 @@ def _verify(percent: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keep = np.zeros(batch.num_rows, dtype=bool)
-            (at, flat), (bt, glat) = ((c.offsets.to_numpy(), _unsigned(c.values)) for c in (batch.column(2), batch.column(3)))
             for k in range(batch.num_rows):
-                s, t = flat[at[k] : at[k + 1]], glat[bt[k] : bt[k + 1]]
+                s, t = (_unpacked(batch.column(c)[k].as_py()) for c in (2, 3))
                 both = np.sort(np.concatenate([s, t]), kind="stable")
                 keep[k] = _fits(percent, len(s), len(t), np.count_nonzero(both[1:] == both[:-1]))
             yield batch.select([0, 1]).filter(pa.array(keep))
@@ -217,6 +236,15 @@ class _Links:
             halves.append(own.join(pairs, end))
         return halves[0].join(halves[1], ["a", "b"])
 
+    @staticmethod
+    def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+        """(a, b) with both sets. A set `a` travels once for all its partners, or once for each part of very many."""
+        sides = [sets.select(F.col("id").alias(end), F.col("shingles").alias(f"shingles_{end}")) for end in "ab"]
+        hot = split_hot_keys(pairs.groupBy("a").count(), pairs.count(), shuffle_partitions(pairs))
+        # Ids may repeat, but a row without a partner would travel for nothing.
+        first = sides[0].join(bounded_broadcast(pairs.select("a").distinct()), "a", "left_semi")
+        return salted_join(sides[1].join(bounded_broadcast(pairs), "b"), first, "a", hot=hot, spread=["b"])
+
     def among(self, pairs: DataFrame, name: str) -> DataFrame:
         work = self.work
         pairs = self._with_both(work.save(pairs, f"{name}-pairs"), self.groups.select("id", "n", "sketch"))
@@ -224,8 +252,8 @@ class _Links:
         likely = work.save(likely, f"{name}-likely")
         work.drop(f"{name}-pairs")
         wanted = Flags(likely.select(F.explode(F.array("a", "b")).alias("id")), INVOLVED_BITS)
-        sets = work.save(self.texts.mapInArrow(_sets_of(self.width, wanted), "id long, shingles array<long>"), f"{name}-sets")
-        found = self._with_both(likely, sets).select("a", "b", "shingles_a", "shingles_b").mapInArrow(_verify(self.percent), "a long, b long")
+        sets = work.save(self.texts.mapInArrow(_sets_of(self.width, wanted), "id long, shingles binary"), f"{name}-sets")
+        found = self._with_sets(likely, sets).select("a", "b", "shingles_a", "shingles_b").mapInArrow(_verify(self.percent), "a long, b long")
         found = work.save(found, name)
         work.drop(f"{name}-sets")
         work.drop(f"{name}-likely")
