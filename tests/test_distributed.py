@@ -13,6 +13,8 @@ from hypothesis import strategies as st
 
 from retailiq.operators import binning, joins, ranking, selection
 from retailiq.operators.sequence import neighbours
+from retailiq.sources.star import ROWS_PER_TASK, sales_lines
+from seed import seed_star
 
 
 @pytest.fixture()
@@ -147,3 +149,9 @@ def test_value_bins_with_heavy_ties_equal_the_rank_formula(spark):
     df = spark.createDataFrame(list(enumerate(values)), "id long, x long")
     got = {r["id"]: r["b"] for r in df.withColumn("b", *binning.quantile_bins(df, ["x"])).collect()}
     assert got == {i: max(1, (5 * sum(v < x for v in values) + 298) // 299) for i, x in enumerate(values)}
+
+
+def test_sales_lines_get_more_tasks_as_the_table_grows(spark):
+    star = seed_star(spark)
+    star.memo["sales_count"] = 100 * ROWS_PER_TASK
+    assert sales_lines(star).rdd.getNumPartitions() == 100
