@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import MICROS_PER_DAY, utc_date, utc_midnight_micros
-from retailiq.operators.joins import null_safe_join, salted_join
+from retailiq.operators.joins import fits_broadcast, salted_join
 from retailiq.operators.ranking import materialize
 from retailiq.plans.sales import dimension, hot_customers
-from retailiq.sources.star import LINE_COLUMNS, PRIMARY_KEYS, SALES_SCHEMA, Star
+from retailiq.sources.star import LINE_COLUMNS, PRIMARY_KEYS, SALES_SCHEMA, Star, by_order, sales_count
 
 
 def key_violations(star: Star) -> DataFrame:
@@ -122,20 +122,28 @@ def _known(keys: DataFrame, key: str) -> DataFrame:
     return keys.select(key).distinct().withColumn(f"_known_{key}", F.lit(True))
 
 
+def _with_unknown_customers(star: Star, rows: DataFrame) -> DataFrame:
+    """Mark sales rows whose customer isn't in the customer table. Few customers are unknown,
+    so they are found first and sent to the rows; only if they are many, the rows are shuffled."""
+    bought = star.sales.select("customer_id").where("customer_id is not null").distinct()
+    unknown = materialize(bought.join(star.customers.select("customer_id"), "customer_id", "left_anti"))
+    unknown = unknown.withColumn("_unknown_customer", F.lit(True))
+    if fits_broadcast(unknown):
+        return rows.join(F.broadcast(unknown), "customer_id", "left")
+    return salted_join(rows, unknown, "customer_id", how="left", hot=hot_customers(star))
+
+
 def sales_quarantine(star: Star) -> DataFrame:
     """Every delivered row with the first failed check as reject_reason (NULL when accepted).
 
-    Identical deliveries (all eight columns equal) are first counted, so a huge
-    group of copies is one row; the per-line earliest arrival then decides which
-    copy passes, and rows are regenerated from the counts.
+    The rows of an order are brought together once. There, identical deliveries (all eight
+    columns equal) are counted, the earliest arrival of each line decides which copy
+    passes, and rows are regenerated from the counts.
     """
-    rows = star.sales.groupBy(*SALES_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("_copies"))
-    # Bounded dimensions are broadcast; the customer check salts the hot accounts.
+    rows = by_order(star.sales, sales_count(star)).groupBy(*SALES_SCHEMA.fieldNames()).agg(F.count(F.lit(1)).alias("_copies"))
     flags = rows.join(_known(dimension(star, "dim_products"), "product_id"), "product_id", "left")
     flags = flags.join(_known(dimension(star, "dim_store"), "store_id"), "store_id", "left")
-    flags = salted_join(
-        flags, _known(star.customers, "customer_id"), "customer_id", how="left", hot=hot_customers(star)
-    )
+    flags = _with_unknown_customers(star, flags)
     basic = (
         F.when(
             F.col("customer_id").isNull()
@@ -144,19 +152,16 @@ def sales_quarantine(star: Star) -> DataFrame:
             | F.col("order_date").isNull(),
             "missing_key",
         )
-        .when(F.col("_known_customer_id").isNull(), "unknown_customer")
+        .when(F.col("_unknown_customer").isNotNull(), "unknown_customer")
         .when(F.col("_known_product_id").isNull(), "unknown_product")
         .when(F.col("_known_store_id").isNull(), "unknown_store")
         .when(F.col("quantity").isNull() | (F.col("quantity") <= 0), "bad_quantity")
         .when(F.col("total_amount").isNull() | (F.col("total_amount") <= 0), "bad_amount")
     )
-    checked = flags.withColumn("_basic", basic).drop(
-        "_known_customer_id", "_known_product_id", "_known_store_id"
-    )
-    passed = checked.where(F.col("_basic").isNull())
-    first = passed.groupBy(*LINE_COLUMNS).agg(F.min("loaded_at").alias("_first_loaded"))
-    with_first = null_safe_join(checked, first, LINE_COLUMNS, "left")
-    expanded = with_first.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
+    # All rows of a line pass or fail these checks alike, so its first arrival is that of the passing ones.
+    first = F.min("loaded_at").over(Window.partitionBy(*LINE_COLUMNS))
+    checked = flags.withColumns({"_basic": basic, "_first_loaded": first})
+    expanded = checked.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
     reason = F.when(F.col("_basic").isNotNull(), F.col("_basic")).when(
         (F.col("loaded_at") == F.col("_first_loaded")) & (F.col("_copy") == 1), F.lit(None)
     ).otherwise(F.lit("duplicate"))

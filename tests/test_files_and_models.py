@@ -85,6 +85,14 @@ def test_quarantine_reasons(spark, scratch_dir):
     assert spark.read.parquet(os.path.join(scratch_dir, "sales_quarantine")).count() == 8
 
 
+def test_quarantine_shuffles_the_sales_once(spark):
+    from retailiq.plans import quality
+
+    plan = quality.sales_quarantine(seed_star(spark))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("RepartitionByExpression") == 1 and plan.count("Join") == 3
+    assert "_r_order_id" not in plan  # no second copy of the sales is joined
+
+
 @pytest.fixture(scope="module")
 def folder():
     return os.path.join(data_root(), "sf0.01")
