@@ -5,12 +5,16 @@ import itertools
 import math
 import os
 from collections import Counter, defaultdict
+from decimal import Decimal
 from fractions import Fraction
 
 import pytest
 from compare import data_root, duck_rows, sql_text
 
+from seed import seed_star
+
 from retailiq import jobs
+from retailiq.plans.baskets import basket_matrix
 
 AS_OF = "2025-01-01"
 SUPPORT = 0.005
@@ -106,6 +110,17 @@ def test_basket_matrix_matches_baskets(spark, folder):
         assert {c for c in items if row[c]} == baskets[row["order_id"]]
 
 
+def test_basket_matrix_with_names_that_differ_in_case_can_be_written(spark, scratch_dir):
+    # Products made up for the test.
+    names = ["Lamp", "LAMP", "lamp", "lamp (2)", "Order_ID"]
+    products = [(101 + k, name, 1, Decimal("5")) for k, name in enumerate(names)]
+    basket_matrix(seed_star(spark, products=products)).write.parquet(f"{scratch_dir}/matrix")
+    matrix = spark.read.parquet(f"{scratch_dir}/matrix")
+    assert matrix.columns == ["order_id", "LAMP", "Lamp (3)", "Order_ID (2)", "lamp (4)", "lamp (2)"]
+    bought = {r[0]: [c for c in matrix.columns[1:] if r[c]] for r in matrix.where("order_id <= 5").collect()}
+    assert bought == {1: ["Lamp (3)"], 2: ["lamp (4)"], 3: ["LAMP"], 4: ["lamp (2)"], 5: ["Order_ID (2)"]}
+
+
 def test_export_rules_round_trip(spark, folder, tmp_path):
     rules = {(", ".join(r["antecedents"]), ", ".join(r["consequents"])): r["lift"]
              for r in jobs.association_rules(spark, folder, SUPPORT, 1.0).collect()}
