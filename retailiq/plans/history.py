@@ -9,7 +9,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import days_between
@@ -21,11 +21,13 @@ from retailiq.plans.sales import clean_lines_by_customer, complete_customers, ho
 from retailiq.sources.star import Star, sales_lines
 
 BINS = 5
+ID_CELLS = 1000  # cells for the customers of one Frequency
+AMOUNT_CELLS = 500  # cells for amounts that differ by a factor of e
 MEASURES = {"F": ("Frequency", "customer_id"), "M": ("cents", None), "R": ("Recency", None)}
 
 
 def monthly_customers(star: Star, first_month: str, last_month: str) -> DataFrame:
-    """Recency, Frequency and Monetary of each customer at the start of every month, from clean sales before it."""
+    """Frequency, Monetary and last purchase of each customer, with the first and last month's start for which they hold."""
     lines = clean_lines_by_customer(star).where(F.col("order_date") < F.lit(last_month).cast("date"))
     orders = lines.groupBy("customer_id", "order_id", F.trunc("order_date", "month").alias("month")).agg(
         F.sum("total_amount").alias("spend"), F.max("order_date").alias("last")
@@ -47,10 +49,42 @@ def monthly_customers(star: Star, first_month: str, last_month: str) -> DataFram
         F.greatest(F.add_months("month", 1), limits[0]).alias("since"),
         F.least(F.lead("month").over(by_month), limits[1]).alias("until"),
     )
-    months = months.where("since <= until").withColumn("as_of", F.explode(F.sequence("since", "until", F.expr("interval 1 month"))))
+    return months.where("since <= until")
+
+
+def at_each_month(months: DataFrame) -> DataFrame:
+    """One row per customer and month's start, with the Recency at that date."""
+    months = months.withColumn("as_of", F.explode(F.sequence("since", "until", F.expr("interval 1 month"))))
     return months.drop("since", "until").withColumn("Recency", days_between("as_of", "last")).drop("last")
 
 
+def _at_positions(customers: DataFrame, positions: DataFrame) -> list[Row]:
+    """The (major, minor) value at each position (as_of, measure, position) of the sorted values.
+
+    Values are first counted in narrow cells, in the same order. Only the few cells that
+    hold a position are then counted value by value, so hardly any rows are shuffled.
+    """
+    low, high = customers.agg(F.min("customer_id"), F.max("customer_id")).first()
+    width = max(1, ((high or 0) - (low or 0)) // ID_CELLS)
+    values = [F.struct(F.lit(m).alias("measure"), F.col(a).cast("long").alias("major"), (F.col(b) if b else F.lit(0)).cast("long").alias("minor")) for m, (a, b) in MEASURES.items()]
+    values = customers.select("as_of", F.inline(F.array(*values)))
+    # Cells of amounts widen with the amount; those of other measures hold one value, and a range of ids.
+    major = F.when(F.col("measure") == "M", F.floor(F.log1p("major") * AMOUNT_CELLS)).otherwise(F.col("major"))
+    values = values.withColumns({"cell": major, "ids": F.floor(F.col("minor") / width)})
+    cell = ["as_of", "measure", "cell", "ids"]
+    counts = values.groupBy(cell).agg(F.count(F.lit(1)).alias("rows"))
+    ranked = value_ranks(counts, *map(F.col, cell))
+    first = ranked.groupBy("as_of", "measure").agg(F.min("rows_before").alias("first"))
+    at = positions.join(first, ["as_of", "measure"]).withColumn("at", F.col("first") + F.col("position"))
+    held = ranked.join(F.broadcast(at), ["as_of", "measure"]).where("rows_before <= at and at < rows_before + rows")
+    held = materialize(held.select(*cell, "position", (F.col("at") - F.col("rows_before")).alias("inside")))
+
+    inner = values.join(F.broadcast(held.select(cell).distinct()), cell).groupBy(*cell, "major", "minor").agg(F.count(F.lit(1)).alias("rows"))
+    upto = F.sum("rows").over(Window.partitionBy(cell).orderBy("major", "minor"))
+    inner = inner.withColumn("upto", upto).join(F.broadcast(held), cell)
+    return inner.where("inside < upto and inside >= upto - rows").select("as_of", "measure", "position", "major", "minor").collect()
+
+
 def _thresholds(customers: DataFrame) -> DataFrame:
     """One row per as_of date with what its scores need: bounds, and the values above which each higher bin starts.
 
@@ -64,15 +98,8 @@ def _thresholds(customers: DataFrame) -> DataFrame:
         edges = [p for pair in edge_positions(row["n"], BINS) for p in pair] if row["n"] > 1 else []
         wanted += [(as_of, m, p) for m in MEASURES for p in {*starts, *(edges if m != "F" else [])}]
     spark = customers.sparkSession
-    values = [F.struct(F.lit(m).alias("measure"), F.col(a).cast("long").alias("major"), (F.col(b) if b else F.lit(0)).cast("long").alias("minor")) for m, (a, b) in MEASURES.items()]
-    order = ["as_of", "measure", "major", "minor"]
-    counts = customers.select("as_of", F.inline(F.array(*values))).groupBy(order).agg(F.count(F.lit(1)).alias("rows"))
-    ranked = value_ranks(counts, *map(F.col, order))
-    first = ranked.groupBy("as_of", "measure").agg(F.min("rows_before").alias("first"))
-    positions = spark.createDataFrame(wanted, "as_of date, measure string, position long").join(first, ["as_of", "measure"])
-    positions = positions.select("as_of", "measure", "position", (F.col("first") + F.col("position")).alias("at"))
-    found = ranked.join(F.broadcast(positions), ["as_of", "measure"]).where("rows_before <= at and at < rows_before + rows")
-    value = {(r["as_of"], r["measure"], r["position"]): (r["major"], r["minor"]) for r in found.collect()}
+    found = _at_positions(customers, spark.createDataFrame(wanted, "as_of date, measure string, position long"))
+    value = {(r["as_of"], r["measure"], r["position"]): (r["major"], r["minor"]) for r in found}
 
     rows = []
     for as_of, row in months.items():
@@ -100,7 +127,7 @@ def _bin(measure: str) -> Column:
 
 def monthly_profiles(star: Star, first_month: str, last_month: str) -> DataFrame:
     """The customer profiles as of the first day of every month from `first_month` to `last_month`, from the sales before it."""
-    customers = materialize(monthly_customers(star, first_month, last_month)).withColumn("cents", (F.col("Monetary") * 100).cast("long"))
+    customers = at_each_month(materialize(monthly_customers(star, first_month, last_month))).withColumn("cents", (F.col("Monetary") * 100).cast("long"))
     scored = customers.join(F.broadcast(_thresholds(customers)), "as_of")  # one row per month
     scored = scored.withColumns({"R": BINS + 1 - _bin("R"), "F": _bin("F"), "M": _bin("M")})
     scored = scored.withColumns({c: F.col(c).cast("int") for c in "RFM"})
@@ -119,7 +146,7 @@ def segment_history(star: Star, first_month: str, last_month: str, output_dir: s
     replaces the months that it covers, also those that have no customers any more.
     """
     spark = star.spark
-    profiles = materialize(monthly_profiles(star, first_month, last_month))
+    profiles = monthly_profiles(star, first_month, last_month)
     profiles.write.partitionBy("as_of").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(output_dir)
     found = {r["as_of"] for r in profiles.select("as_of").distinct().collect()}
     for month in month_starts(first_month, last_month):

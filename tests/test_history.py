@@ -7,9 +7,10 @@ from collections import defaultdict
 
 import pytest
 from compare import duck_rows, scale_folder, sql_text
+from seed import seed_star
 
 from retailiq import jobs
-from retailiq.plans import people
+from retailiq.plans import history, people
 from retailiq.plans.dashboard import profiles_before
 from retailiq.sources.star import read_star
 
@@ -41,6 +42,12 @@ def test_a_later_run_replaces_its_months_only(spark, scratch_dir):
     assert {f for f in os.listdir(scratch_dir) if f.startswith("as_of=2023")} == {f"as_of=2023-0{k}-01" for k in range(1, 7)}
 
 
+def test_months_without_a_purchase_take_no_room(spark):
+    months = history.monthly_customers(seed_star(spark), "2024-02-01", "2034-01-01")
+    assert months.count() <= 10  # ten orders, however many months follow
+    assert history.at_each_month(months).where("as_of = '2034-01-01'").count() == 7
+
+
 def plain(text):
     kept = "".join(c for c in unicodedata.normalize("NFD", text or "") if unicodedata.category(c) != "Mn")
     return re.sub(r"\s+", " ", kept.lower()).strip()
