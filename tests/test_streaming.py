@@ -198,6 +198,25 @@ def test_load_survives_a_stop_between_writes(spark, scratch_dir, monkeypatch, st
     assert {(r["order_id"], r["product_id"]): tuple(r) for r in incremental.read_merged(spark, target).collect()} == latest_per_key(rows)
 
 
+def test_a_window_costs_its_own_rows_only(spark, scratch_dir, monkeypatch):
+    published = []
+    monkeypatch.setattr(incremental, "_publish", lambda *args, own=incremental._publish: (published.append(1), own(*args)))
+    rows = delivered_rows()
+    assert incremental.load_incrementally(spark.createDataFrame(rows, SALES_SCHEMA), scratch_dir, 30) > 3
+    assert len(published) == 1  # the table is rewritten once, not for each window
+    table = spark.read.parquet(f"{scratch_dir}/table").drop("part").collect()
+    assert {(r["order_id"], r["product_id"]): tuple(r) for r in table} == latest_per_key(rows) and len(table) == len(latest_per_key(rows))
+
+
+def test_rows_can_be_read_while_a_load_is_stopped(spark, scratch_dir, monkeypatch):
+    rows = delivered_rows()
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_stage", lambda *args: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            incremental.load_incrementally(spark.createDataFrame(rows, SALES_SCHEMA), scratch_dir, 30)
+    assert {(r["order_id"], r["product_id"]): tuple(r) for r in incremental.read_merged(spark, scratch_dir).collect()} == latest_per_key(rows)
+
+
 def test_a_copy_800_days_late_counts_once(spark, scratch_dir):
     src, out = os.path.join(scratch_dir, "src"), os.path.join(scratch_dir, "totals")
     write_files(spark, [made_up_line(1, T0), made_up_line(1, T0 + dt.timedelta(days=800))], src, 2)
