@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import month_index, round_half_even
-from retailiq.operators.joins import salted_join
 from retailiq.operators.ranking import materialize
-from retailiq.plans.sales import clean_lines_by_customer, complete_customers, hot_customers
+from retailiq.plans.sales import clean_lines_by_customer, complete_customers, join_customers
 from retailiq.sources.files import subfolders
 from retailiq.sources.star import Star
 
@@ -93,7 +92,7 @@ def cohort_revenue(star: Star) -> DataFrame:
     )
     cohorts = orders.groupBy("customer_id").agg(F.min("month").alias("cohort_month"))
     cohorts = cohorts.join(complete_customers(star).select("customer_id"), "customer_id", "left_semi")
-    tagged = salted_join(orders, cohorts, "customer_id", hot=hot_customers(star)).select(
+    tagged = join_customers(star, orders, cohorts).select(
         "cohort_month", _months_since_join("month"), "customer_id", "order_id", "spend"
     )
     cell = ["cohort_month", "months_since_join"]

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import MICROS_PER_DAY, utc_date, utc_midnight_micros
-from retailiq.operators.joins import fits_broadcast, salted_join
+from retailiq.operators.joins import fits_broadcast
 from retailiq.operators.ranking import materialize
-from retailiq.plans.sales import dimension, hot_customers
+from retailiq.plans.sales import dimension, join_customers
 from retailiq.sources.star import LINE_COLUMNS, PRIMARY_KEYS, SALES_SCHEMA, Star, by_order, sales_count
 
 
@@ -130,7 +130,7 @@ def _with_unknown_customers(star: Star, rows: DataFrame) -> DataFrame:
     unknown = unknown.withColumn("_unknown_customer", F.lit(True))
     if fits_broadcast(unknown):
         return rows.join(F.broadcast(unknown), "customer_id", "left")
-    return salted_join(rows, unknown, "customer_id", how="left", hot=hot_customers(star))
+    return join_customers(star, rows, unknown, how="left")
 
 
 def sales_quarantine(star: Star) -> DataFrame:

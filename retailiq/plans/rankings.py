@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retailiq.functions.columns import days_between
-from retailiq.operators.joins import salted_join
+from retailiq.operators.joins import shuffle_partitions
 from retailiq.operators.ranking import attach_ranks, materialize
 from retailiq.operators.sequence import neighbours
 from retailiq.plans.rfm import as_of_date, per_customer
-from retailiq.plans.sales import dimension, hot_customers, join_dimension
-from retailiq.sources.star import Star, sales_lines
+from retailiq.plans.sales import dimension, join_customers, join_dimension
+from retailiq.sources.star import Star, sales_lines, sales_tasks
 
 RANK_COLUMNS = ["total_spent", "total_orders", "spend_rank", "spend_dense_rank", "frequency_rank"]
 
@@ -29,7 +29,7 @@ def customer_rankings(star: Star) -> DataFrame:
         "customer_id", "order_id"
     ).agg(F.sum("total_amount").alias("_spend"))
     names = star.customers.select("customer_id", "customer_name")
-    named = salted_join(orders, names, "customer_id", hot=hot_customers(star))
+    named = join_customers(star, orders, names)
     by_name_order = named.groupBy("customer_name", "order_id").agg(F.sum("_spend").alias("_spend"))
     by_name = by_name_order.groupBy("customer_name").agg(
         F.sum("_spend").cast("decimal(20,2)").alias("total_spent"),
@@ -60,11 +60,11 @@ def order_sequence(star: Star) -> DataFrame:
         .groupBy("customer_id", "order_id", "order_date")
         .agg(F.sum("total_amount").cast("decimal(20,2)").alias("total_amount"))
     )
-    # Both joins are on order rows, where the guest account is a hot key: salted.
-    hot = hot_customers(star)
+    # Orders are joined and sorted over as many tasks as they need, the guest account's too.
     names = star.customers.select("customer_id", "customer_name")
-    orders = salted_join(orders, names, "customer_id", hot=hot)
-    seq = neighbours(orders, "customer_id", ["order_date", "order_id"], ["total_amount", "order_date"])
+    orders = join_customers(star, orders, names)
+    ranges = max(sales_tasks(star), shuffle_partitions(orders))
+    seq = neighbours(orders, "customer_id", ["order_date", "order_id"], ["total_amount", "order_date"], ranges)
     return seq.select(
         "customer_id",
         "customer_name",

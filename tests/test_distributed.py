@@ -10,9 +10,11 @@ import random
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from retailiq.operators import binning, joins, ranking, selection
 from retailiq.operators.sequence import neighbours
+from retailiq.plans import history, rankings
 from retailiq.sources.star import ROWS_PER_TASK, sales_lines
 from seed import seed_star
 
@@ -25,6 +27,14 @@ def tiny_buckets(spark, monkeypatch):
     spark.conf.set("spark.sql.shuffle.partitions", old)
 
 
+@pytest.fixture()
+def no_broadcast(spark):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def competition_rank(values, descending=True):
     """rank(): 1 + rows with a strictly better value; None is below everything."""
     def better(a, b):
@@ -155,3 +165,19 @@ def test_sales_lines_get_more_tasks_as_the_table_grows(spark):
     star = seed_star(spark)
     star.memo["sales_count"] = 100 * ROWS_PER_TASK
     assert sales_lines(star).rdd.getNumPartitions() == 100
+
+
+def test_joins_and_ranges_get_as_many_tasks_as_asked_for(spark, no_broadcast):
+    sales = spark.range(3000).selectExpr("id % 7 as customer_id", "id as order_id")
+    joined = joins.salted_join(sales, spark.range(6).toDF("customer_id"), "customer_id", tasks=90)
+    assert joined.rdd.getNumPartitions() == 90
+    assert joined.count() == sum(i % 7 < 6 for i in range(3000))
+    ranged = ranking.in_ranges(sales, F.col("order_id"), tasks=90)
+    assert ranged.select("_range").distinct().count() > 60
+
+
+@pytest.mark.parametrize("report", [rankings.order_sequence, rankings.customer_rankings, history.customer_timeline])
+def test_reports_on_orders_are_the_same_over_more_tasks(spark, report):
+    few, many = seed_star(spark), seed_star(spark)
+    many.memo["sales_count"] = 40 * ROWS_PER_TASK
+    assert sorted(map(str, report(many).collect())) == sorted(map(str, report(few).collect()))
