@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 
 from retailiq.functions.columns import days_between
 from retailiq.operators.binning import edge_positions, threshold_positions
-from retailiq.operators.joins import salted_join
 from retailiq.operators.ranking import materialize, number_rows, value_ranks
 from retailiq.plans.rfm import profile_columns, with_score_code
-from retailiq.plans.sales import clean_lines_by_customer, complete_customers, hot_customers
-from retailiq.sources.star import Star, sales_lines
+from retailiq.plans.sales import clean_lines_by_customer, complete_customers, join_customers
+from retailiq.sources.star import Star, by_order, sales_count, sales_lines, sales_tasks
 
 BINS = 5
 ID_CELLS = 1000  # cells for the customers of one Frequency
@@ -165,8 +164,8 @@ def customer_timeline(star: Star) -> DataFrame:
     customers = star.customers
     orders = sales_lines(star).where("customer_id is not null").groupBy("customer_id", "order_id", "order_date")
     orders = orders.agg(F.sum("total_amount").cast("decimal(20,2)").alias("amount"))
-    orders = materialize(salted_join(orders, customers.select("customer_id"), "customer_id", "left_semi", hot=hot_customers(star)))
-    buyers = orders.select("order_id", "customer_id").distinct()
+    orders = materialize(join_customers(star, orders, customers.select("customer_id"), "left_semi"))
+    buyers = by_order(orders.select("order_id", "customer_id"), sales_count(star)).distinct()
     kinds = {
         "signup": customers.select("customer_id", F.col("signup_date").alias("event_date")),
         "order": orders.withColumnRenamed("order_date", "event_date"),
@@ -176,5 +175,5 @@ def customer_timeline(star: Star) -> DataFrame:
     for place, (kind, rows) in enumerate(kinds.items()):
         rows = rows.withColumns({"event_type": F.lit(kind), "_kind": F.lit(place)})
         events = rows if events is None else events.unionByName(rows, allowMissingColumns=True)
-    numbered = number_rows(events, "customer_id", ["event_date", "_kind", "order_id", "return_id"], "event_no")
+    numbered = number_rows(events, "customer_id", ["event_date", "_kind", "order_id", "return_id"], "event_no", sales_tasks(star))
     return numbered.select("customer_id", "event_no", "event_date", "event_type", "order_id", "return_id", "amount", "reason")
