@@ -11,7 +11,7 @@ from retailiq.operators.ranking import attach_ranks, materialize
 from retailiq.operators.sequence import neighbours
 from retailiq.plans.rfm import as_of_date, per_customer
 from retailiq.plans.sales import dimension, join_customers, join_dimension
-from retailiq.sources.star import Star, sales_lines, sales_tasks
+from retailiq.sources.star import Star, by_order, sales_count, sales_lines, sales_tasks
 
 RANK_COLUMNS = ["total_spent", "total_orders", "spend_rank", "spend_dense_rank", "frequency_rank"]
 
@@ -29,7 +29,7 @@ def customer_rankings(star: Star) -> DataFrame:
         "customer_id", "order_id"
     ).agg(F.sum("total_amount").alias("_spend"))
     names = star.customers.select("customer_id", "customer_name")
-    named = join_customers(star, orders, names)
+    named = by_order(join_customers(star, orders, names), sales_count(star))
     by_name_order = named.groupBy("customer_name", "order_id").agg(F.sum("_spend").alias("_spend"))
     by_name = by_name_order.groupBy("customer_name").agg(
         F.sum("_spend").cast("decimal(20,2)").alias("total_spent"),
